@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.functions.measures import AS_OF
+from starfold.operators import listings as ls
+from starfold.operators import platform as pf
 from starfold.operators import store_analytics as sa
-from starfold.sources.tables import load_tables
+from starfold.operators import user_analytics as ua
+from starfold.sources.tables import load_tables, read_feed
 
 
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -51,3 +54,134 @@ def store_vs_overall(spark: SparkSession, root: str) -> DataFrame:
 
 def store_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return sa.store_scorecard(load_tables(spark, root), AS_OF)
+
+
+def user_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ua.user_rating_stats(load_tables(spark, root))
+
+
+def user_insights(spark: SparkSession, root: str) -> DataFrame:
+    return ua.user_insights(load_tables(spark, root))
+
+
+def user_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ua.user_daily_trend(load_tables(spark, root), AS_OF, 30)
+
+
+def favorite_stores(spark: SparkSession, root: str) -> DataFrame:
+    return ua.favorite_stores(load_tables(spark, root), k=5)
+
+
+def user_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return ua.user_rating_distribution(load_tables(spark, root))
+
+
+def user_preferences(spark: SparkSession, root: str) -> DataFrame:
+    return ua.user_preferences(load_tables(spark, root))
+
+
+def platform_totals(spark: SparkSession, root: str) -> DataFrame:
+    return pf.platform_totals(load_tables(spark, root), AS_OF, 30)
+
+
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return pf.rating_distribution(load_tables(spark, root))
+
+
+def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    return pf.top_stores(load_tables(spark, root), k=5)
+
+
+def recent_activity(spark: SparkSession, root: str) -> DataFrame:
+    return pf.recent_activity(load_tables(spark, root), AS_OF, 7, 10)
+
+
+def system_health(spark: SparkSession, root: str) -> DataFrame:
+    return pf.system_health(load_tables(spark, root))
+
+
+def platform_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return pf.platform_daily_trend(load_tables(spark, root), AS_OF, 30)
+
+
+def engagement_by_role(spark: SparkSession, root: str) -> DataFrame:
+    return pf.engagement_by_role(load_tables(spark, root))
+
+
+def store_performance(spark: SparkSession, root: str) -> DataFrame:
+    return pf.store_performance(load_tables(spark, root))
+
+
+def location_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return pf.location_distribution(load_tables(spark, root), k=10)
+
+
+def search_stores(spark: SparkSession, root: str, term: str = "m_rk") -> DataFrame:
+    return ls.search_stores(load_tables(spark, root), term)
+
+
+def paginate_stores(spark: SparkSession, root: str, page: int = 3, limit: int = 20) -> DataFrame:
+    return ls.paginate_stores(load_tables(spark, root), "name", "asc", page, limit)
+
+
+def list_stores(spark: SparkSession, root: str, search: str = "bakery") -> DataFrame:
+    return ls.list_stores(load_tables(spark, root), search, "name", "asc")
+
+
+def list_stores_admin(spark: SparkSession, root: str, search: str = "harbor") -> DataFrame:
+    return ls.list_stores_admin(load_tables(spark, root), search, "average_rating", "desc")
+
+
+def list_users(spark: SparkSession, root: str, role: str = "store_owner", search: str = ""
+               ) -> DataFrame:
+    return ls.list_users(load_tables(spark, root), search, role, "email", "asc")
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return ls.user_profiles(load_tables(spark, root))
+
+
+def user_details(spark: SparkSession, root: str) -> DataFrame:
+    return ls.user_details(load_tables(spark, root))
+
+
+def store_details(spark: SparkSession, root: str, viewer_id: int = 4) -> DataFrame:
+    return ls.store_details(load_tables(spark, root), viewer_id=viewer_id)
+
+
+def owner_stores(spark: SparkSession, root: str) -> DataFrame:
+    return ls.owner_stores(load_tables(spark, root))
+
+
+def user_store_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Current rating of every (user, store) pair named by a submission in the request feed."""
+    changes = read_feed(spark, root, "rating_changes")
+    pairs = (changes.filter((changes["action"] == "submit") & changes["store_id"].isNotNull())
+             .select("user_id", "store_id").distinct())
+    return ls.user_store_rating(load_tables(spark, root), pairs)
+
+
+def user_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    return ls.user_rating_history(load_tables(spark, root))
+
+
+def owner_store_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ls.owner_store_ratings(load_tables(spark, root))
+
+
+def recent_store_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ls.recent_store_ratings(load_tables(spark, root), k=50)
+
+
+def recent_user_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ls.recent_user_ratings(load_tables(spark, root), k=5)
+
+
+def rating_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return ls.rating_ledger(load_tables(spark, root))
+
+
+def scope_to_roles(spark: SparkSession, root: str,
+                   roles: tuple[str, ...] = ("store_owner", "system_admin")) -> DataFrame:
+    t = load_tables(spark, root)
+    return ls.scope_to_roles(t, t.ratings, list(roles))
