@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starfold.functions.measures import AS_OF
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
+from starfold.operators import recommend as rc
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
 from starfold.sources.tables import load_tables, read_feed
@@ -185,3 +186,11 @@ def scope_to_roles(spark: SparkSession, root: str,
                    roles: tuple[str, ...] = ("store_owner", "system_admin")) -> DataFrame:
     t = load_tables(spark, root)
     return ls.scope_to_roles(t, t.ratings, list(roles))
+
+
+def recommend_stores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return rc.recommend_stores(load_tables(spark, root), k=k)
+
+
+def trending_stores(spark: SparkSession, root: str) -> DataFrame:
+    return rc.trending_stores(load_tables(spark, root), AS_OF, days=7, k=5)
