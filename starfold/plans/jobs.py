@@ -8,13 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
 from starfold.functions.measures import AS_OF
+from starfold.operators import changes as ch
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
-from starfold.sources.tables import load_tables, read_feed
+from starfold.operators import validation as vd
+from starfold.schemas import SCHEMAS
+from starfold.session import scratch_path
+from starfold.sources.sinks import write_table
+from starfold.sources.tables import load_tables, read_feed, read_table
+
+# End of the two weeks of request feeds that follow the snapshot.
+FEED_END = dt.datetime(2024, 4, 15, 0, 0, 0)
 
 
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -194,3 +204,112 @@ def recommend_stores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def trending_stores(spark: SparkSession, root: str) -> DataFrame:
     return rc.trending_stores(load_tables(spark, root), AS_OF, days=7, k=5)
+
+
+# --- change sets -----------------------------------------------------------------------------
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or scratch_path(spark, name)
+
+
+def _publish(spark: SparkSession, out: str, table: DataFrame, name: str,
+             rejected: DataFrame, rejects_name: str) -> DataFrame:
+    """Write the new table and the refused requests; return the table as written."""
+    path = write_table(table, out, name)
+    write_table(rejected, out, rejects_name)
+    return read_table(spark, out, name) if name in SCHEMAS else spark.read.parquet(path)
+
+
+def apply_signups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Register the account request feed and publish users plus the refused requests."""
+    t = load_tables(spark, root)
+    res = ch.register_users(t, read_feed(spark, root, "signups"))
+    out = _out(spark, out_dir, "apply_signups")
+    return _publish(spark, out, res.table, "users", res.rejected, "signup_rejects")
+
+
+def signup_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return ch.register_users(t, read_feed(spark, root, "signups")).rejected
+
+
+def validate_signups(spark: SparkSession, root: str) -> DataFrame:
+    return vd.validate_signups(read_feed(spark, root, "signups"))
+
+
+def apply_store_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Create stores from the administrators' request feed and publish stores plus refusals."""
+    t = load_tables(spark, root)
+    res = ch.create_stores(t, read_feed(spark, root, "store_requests"))
+    out = _out(spark, out_dir, "apply_store_requests")
+    return _publish(spark, out, res.table, "stores", res.rejected, "store_request_rejects")
+
+
+def store_request_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return ch.create_stores(t, read_feed(spark, root, "store_requests")).rejected
+
+
+def validate_store_requests(spark: SparkSession, root: str) -> DataFrame:
+    return vd.validate_store_requests(read_feed(spark, root, "store_requests"))
+
+
+def apply_profile_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply profile edits and publish users plus the refused edits."""
+    t = load_tables(spark, root)
+    res = ch.update_profiles(t, read_feed(spark, root, "profile_changes"))
+    out = _out(spark, out_dir, "apply_profile_changes")
+    return _publish(spark, out, res.table, "users", res.rejected, "profile_change_rejects")
+
+
+def profile_change_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return ch.update_profiles(t, read_feed(spark, root, "profile_changes")).rejected
+
+
+def validate_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    return vd.validate_rating_changes(read_feed(spark, root, "rating_changes"))
+
+
+def merge_ratings(spark: SparkSession, root: str) -> ch.RatingMerge:
+    """The rating feed merged into the snapshot (not yet written)."""
+    return ch.merge_rating_changes(load_tables(spark, root), read_feed(spark, root, "rating_changes"))
+
+
+def apply_rating_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the rating feed and publish ratings, refusals, inserts and touched stores' figures."""
+    m = merge_ratings(spark, root)
+    out = _out(spark, out_dir, "apply_rating_changes")
+    table = _publish(spark, out, m.table, "ratings", m.rejected, "rating_change_rejects")
+    write_table(m.inserts, out, "rating_inserts")
+    write_table(ch.touched_store_stats(table, m.touched), out, "touched_store_stats")
+    return table
+
+
+def rating_change_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return merge_ratings(spark, root).rejected
+
+
+def touched_store_stats(spark: SparkSession, root: str) -> DataFrame:
+    m = merge_ratings(spark, root)
+    return ch.touched_store_stats(m.table, m.touched)
+
+
+def assign_rating_ids(spark: SparkSession, root: str) -> DataFrame:
+    return merge_ratings(spark, root).inserts
+
+
+def refreshed_store_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store counts and means after the two weeks of rating requests are merged."""
+    t = load_tables(spark, root)
+    m = ch.merge_rating_changes(t, read_feed(spark, root, "rating_changes"))
+    return sa.store_summary(t.replace(ratings=m.table)).select(
+        "id", "name", "total_ratings", "average_rating")
+
+
+def refreshed_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecards two weeks on (as of 2024-04-15), after the rating requests are merged."""
+    t = load_tables(spark, root)
+    m = ch.merge_rating_changes(t, read_feed(spark, root, "rating_changes"))
+    return sa.store_scorecard(t.replace(ratings=m.table), FEED_END)
