@@ -18,6 +18,7 @@ from starfold.operators import recommend as rc
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
 from starfold.operators import validation as vd
+from starfold.plans import reports as rp
 from starfold.schemas import SCHEMAS
 from starfold.session import scratch_path
 from starfold.sources.sinks import write_table
@@ -313,3 +314,38 @@ def refreshed_scorecards(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     m = ch.merge_rating_changes(t, read_feed(spark, root, "rating_changes"))
     return sa.store_scorecard(t.replace(ratings=m.table), FEED_END)
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+
+def owner_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return rp.owner_dashboard(load_tables(spark, root), AS_OF)
+
+
+def owner_analytics(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return rp.owner_analytics(load_tables(spark, root), AS_OF, days)
+
+
+def admin_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return rp.admin_dashboard(load_tables(spark, root), AS_OF)
+
+
+def admin_analytics(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return rp.admin_analytics(load_tables(spark, root), AS_OF, days)
+
+
+def user_insights_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.user_insights_report(load_tables(spark, root), AS_OF)
+
+
+def recommendation_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.recommendation_report(load_tables(spark, root), AS_OF, k=10)
+
+
+def user_stats_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.user_stats_report(load_tables(spark, root))
+
+
+def rating_stats_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.rating_stats_report(load_tables(spark, root))
