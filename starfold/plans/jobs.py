@@ -6,12 +6,16 @@ omitted they write under the cluster's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from starfold.functions.measures import AS_OF
+from starfold.operators import audit as au
 from starfold.operators import changes as ch
+from starfold.operators import feed_analytics as fa
+from starfold.operators import identity as idn
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
@@ -21,8 +25,10 @@ from starfold.operators import validation as vd
 from starfold.plans import reports as rp
 from starfold.schemas import SCHEMAS
 from starfold.session import scratch_path
+from starfold.sources import ingest as ig
 from starfold.sources.sinks import write_table
 from starfold.sources.tables import load_tables, read_feed, read_table
+from starfold.streaming import quota as qt
 
 # End of the two weeks of request feeds that follow the snapshot.
 FEED_END = dt.datetime(2024, 4, 15, 0, 0, 0)
@@ -349,3 +355,74 @@ def user_stats_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_stats_report(spark: SparkSession, root: str) -> DataFrame:
     return rp.rating_stats_report(load_tables(spark, root))
+
+
+# --- sources, audit, identity and feeds ------------------------------------------------------
+
+
+def ingest_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the three exports with their schemas, persist them typed, report row counts."""
+    _, counts = ig.ingest_snapshot(spark, root, _out(spark, out_dir, "ingest_snapshot"))
+    return counts
+
+
+def export_store_summary_json(spark: SparkSession, root: str, out_dir: str | None = None
+                              ) -> DataFrame:
+    """Every store's summary written as JSON documents (nulls kept) and read back."""
+    path = _out(spark, out_dir, "export_store_summary_json") + "/store_summary.json"
+    return ig.export_store_summary_json(sa.store_summary(load_tables(spark, root)), path)
+
+
+def audit_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Constraint breaches of the snapshot, written as a table and read back."""
+    out = _out(spark, out_dir, "audit_snapshot")
+    path = write_table(au.audit_constraints(load_tables(spark, root)), out, "constraint_breaches")
+    return spark.read.parquet(path)
+
+
+def cascade_delete(spark: SparkSession, root: str, out_dir: str | None = None,
+                   user_divisor: int = 97, store_divisor: int = 89) -> DataFrame:
+    """Delete users with ids divisible by 97 and stores with ids divisible by 89 under the
+    restrict rule; write the three tables and report every affected row."""
+    t = load_tables(spark, root)
+    users = t.users.filter(F.col("id") % user_divisor == 0).select("id")
+    stores = t.stores.filter(F.col("id") % store_divisor == 0).select("id")
+    new, report = ch.cascade_delete(t, users, stores, on_owner="restrict")
+    out = _out(spark, out_dir, "cascade_delete")
+    for name in ("users", "stores", "ratings"):
+        write_table(getattr(new, name), out, name)
+    return report
+
+
+def normalize_emails(spark: SparkSession, root: str) -> DataFrame:
+    return idn.normalize_emails(load_tables(spark, root))
+
+
+def email_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return idn.email_collisions(load_tables(spark, root))
+
+
+def resolve_emails(spark: SparkSession, root: str) -> DataFrame:
+    return idn.resolve_emails(load_tables(spark, root), read_feed(spark, root, "signups"))
+
+
+def log_customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return fa.log_customer_segments(load_tables(spark, root), read_feed(spark, root, "rating_changes"))
+
+
+def approx_unique_raters(spark: SparkSession, root: str) -> DataFrame:
+    return fa.approx_unique_raters(read_feed(spark, root, "rating_changes"))
+
+
+def request_quota(spark: SparkSession, root: str) -> DataFrame:
+    return qt.request_quota(read_feed(spark, root, "request_log"))
+
+
+def stream_request_quota(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the streaming quota over the request log until the available files are consumed and
+    return the windows it has emitted (windows still open under the watermark are pending)."""
+    out = _out(spark, out_dir, "stream_request_quota")
+    query = qt.stream_request_quota(spark, root, out + "/quota", out + "/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema("client STRING, window_start TIMESTAMP_NTZ, hits BIGINT, "
+                             "rejected BIGINT").parquet(out + "/quota")
