@@ -328,7 +328,8 @@ def _fold(t: Tables, ev: DataFrame) -> DataFrame:
     )
 
 
-def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20) -> RatingMerge:
+def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
+                         id_base: int | None = None, resolve_new_ids: bool = True) -> RatingMerge:
     """Merge the rating feed into ``ratings``: submits upsert by (user, store) keeping id and
     created_at, edits and deletes act by id on the caller's own current row, delete_by_store
     removes the caller's row of a store. New rows get ids H+1, H+2, ... in (ts, seq) order.
@@ -336,8 +337,12 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20) ->
     Edits and deletes that name ids of rows created in the same run are resolved by fixed-point
     rounds: assume which of them apply, run the pairs, check the assumption against the ids the
     run assigned, repeat until it holds (one round when no request names a new id).
+    ``id_base`` overrides the high-water mark H; ``resolve_new_ids=False`` refuses every request
+    naming an id the snapshot lacks (used when ids are assigned incrementally).
     """
     events, static_rejects, h = _classify(t, changes)
+    if id_base is not None:
+        h = id_base
     events = events.withColumn("assumed_ok", F.lit(None).cast("boolean"))
     base = events.filter(~F.col("new_ref"))
     refs = events.filter(F.col("new_ref")).drop("store_id", "assumed_ok")
@@ -349,7 +354,7 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20) ->
                                  F.col("store_id").alias("t_store"))
         candidates = refs.join(targets, "rating_id").filter(
             F.col("t_user") == F.col("user_id")).withColumnRenamed("t_store", "store_id").drop("t_user")
-        if assumed is None and candidates.isEmpty():
+        if assumed is None and (not resolve_new_ids or candidates.isEmpty()):
             break
         # place every candidate in its pair with the current assumption, then check it
         flags = (assumed.select("seq", "store_id", "assumed_ok") if assumed is not None

@@ -29,6 +29,7 @@ from starfold.sources import ingest as ig
 from starfold.sources.sinks import write_table
 from starfold.sources.tables import load_tables, read_feed, read_table
 from starfold.streaming import quota as qt
+from starfold.streaming import rating_stream as rs
 
 # End of the two weeks of request feeds that follow the snapshot.
 FEED_END = dt.datetime(2024, 4, 15, 0, 0, 0)
@@ -426,3 +427,23 @@ def stream_request_quota(spark: SparkSession, root: str, out_dir: str | None = N
     query.awaitTermination()
     return spark.read.schema("client STRING, window_start TIMESTAMP_NTZ, hits BIGINT, "
                              "rejected BIGINT").parquet(out + "/quota")
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+
+def _run_rating_stream(spark: SparkSession, root: str, out_dir: str | None, name: str):
+    out = _out(spark, out_dir, name)
+    query, state = rs.start_rating_stream(spark, root, root, out + "/state", out + "/checkpoint")
+    query.awaitTermination()
+    return state
+
+
+def stream_rating_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Read the rating feed as a stream on top of the snapshot; return the current table."""
+    return _run_rating_stream(spark, root, out_dir, "stream_rating_changes").current_ratings()
+
+
+def stream_store_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per store touched by the streamed feed, its last emitted mean and count."""
+    return rs.final_store_stats(_run_rating_stream(spark, root, out_dir, "stream_store_stats"))

@@ -68,3 +68,18 @@ def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
     return read_table(spark, root, name, fmt)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, **options: str) -> DataFrame:
+    """Read table ``name`` as a stream of Parquet files with its declared schema.
+
+    A table that is a folder streams its files as they appear; a table stored as one file is
+    streamed from ``root`` restricted to that file name (the file source only watches folders).
+    """
+    path = table_path(root, name)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(struct_type(name)).options(**options)
+    if fs.exists(jvm_path) and not fs.getFileStatus(jvm_path).isDirectory():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

@@ -7,8 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.schemas import struct_type
-from starfold.sources.tables import table_path
+from starfold.sources.tables import stream_table
 
 # The service's rate limit: requests per client and window.
 WINDOW = "15 minutes"
@@ -49,9 +48,8 @@ def stream_request_quota(spark: SparkSession, source_root: str, sink: str, check
     """Start a stream over the request log files: duplicates dropped within the watermark,
     windows emitted once the watermark passes them (append mode) into Parquet at ``sink``.
     Returns the running ``StreamingQuery``."""
-    stream = (spark.readStream.schema(struct_type("request_log"))
-              .parquet(table_path(source_root, "request_log"))
-              .withColumn("event_time", F.col("ts").cast("timestamp")))
+    stream = stream_table(spark, source_root, "request_log").withColumn(
+        "event_time", F.col("ts").cast("timestamp"))
     counted = (stream.withWatermark("event_time", watermark)
                .dropDuplicatesWithinWatermark(["request_id"])
                .groupBy(F.col("client"), F.window("event_time", window))
