@@ -69,7 +69,7 @@ SELECT seq, list_filter([
     CASE WHEN address IS NULL OR length(address) > 400 THEN 'address_length' END,
     CASE WHEN via = 'admin' AND role IS NOT NULL
       AND role NOT IN ('system_admin', 'normal_user', 'store_owner') THEN 'role_invalid' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
 FROM (SELECT DISTINCT * FROM signups)
 """
 
@@ -98,7 +98,7 @@ SELECT seq, list_filter([
       OR starts_with(email, '.') OR contains(email, '..') OR contains(email, '.@')
       THEN 'email_invalid' END,
     CASE WHEN address IS NULL OR length(address) > 400 THEN 'address_length' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
 FROM (SELECT DISTINCT * FROM store_requests)
 """
 

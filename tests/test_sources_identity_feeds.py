@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starfold.operators import audit as au
 from starfold.operators import feed_analytics as fa
 from starfold.operators import identity as idn
+from starfold.operators import validation as vd
 from starfold.plans import jobs
 from starfold.streaming import quota as qt
 from tests import models
@@ -20,7 +21,11 @@ SCALES = ["sf0.01", "odd"]
     (jobs.normalize_emails, idn.NORMALIZE_EMAILS_SQL),
     (jobs.log_customer_segments, fa.LOG_CUSTOMER_SEGMENTS_SQL),
     (jobs.request_quota, qt.REQUEST_QUOTA_SQL),
-], ids=["audit_snapshot", "normalize_emails", "log_customer_segments", "request_quota"])
+    (jobs.validate_signups, vd.VALIDATE_SIGNUPS_SQL),
+    (jobs.validate_store_requests, vd.VALIDATE_STORE_REQUESTS_SQL),
+    (jobs.validate_rating_changes, vd.VALIDATE_RATING_CHANGES_SQL),
+], ids=["audit_snapshot", "normalize_emails", "log_customer_segments", "request_quota",
+        "validate_signups", "validate_store_requests", "validate_rating_changes"])
 def test_matches_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
