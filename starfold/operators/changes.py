@@ -29,6 +29,7 @@ from starfold.operators.validation import (
     user_rule_checks,
     validate_signups,
 )
+from starfold.session import materialize
 from starfold.sources.tables import Tables
 
 
@@ -226,7 +227,9 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int]
         .when(by_id & F.col("row_user").isNotNull() & (F.col("row_user") != F.col("user_id")),
               "not_found")
     )
-    reqs = reqs.withColumn("static_reason", static)
+    # kept once (deterministic, so a lost partition recomputes the same rows): events and
+    # static refusals are both read from it
+    reqs = reqs.withColumn("static_reason", static).persist()
     kind = (F.when(action == "submit", "S").when(action == "delete_by_store", "D")
             .when(action == "edit", "E").otherwise("X"))
     events = reqs.filter(F.col("static_reason").isNull()).select(
@@ -243,7 +246,8 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int]
     return events, rejects, h
 
 
-def _resolve_pairs(t: Tables, events: DataFrame, h: int) -> tuple[DataFrame, DataFrame]:
+def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = False
+                   ) -> tuple[DataFrame, DataFrame]:
     """Closed-form run of each pair's state machine.
 
     Per pair (ordered by ts, seq): a submit always applies (an insert when the pair has no
@@ -251,21 +255,20 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int) -> tuple[DataFrame, Dat
     with that id is the pair's current row. The snapshot row dies at the pair's first delete
     (by store, or by its id), so a by-id request on it applies exactly before that point; after
     it, presence is decided by the last submit or delete. Requests naming ids of rows inserted
-    in this run are attached to their pair by ``merge_rating_changes`` and treated the same way.
+    in this run are attached to their pair by ``merge_rating_changes`` with an assumed outcome.
+    ``with_current`` adds ``current_before``, the id of the pair's row before each request.
     """
-    snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"),
-                            F.col("rating").alias("orig_rating"),
-                            F.col("comment").alias("orig_comment"),
-                            F.col("created_at").alias("orig_created"),
-                            F.col("updated_at").alias("orig_updated"))
-    ev = events.join(snap.select("user_id", "store_id", "orig_id"), ["user_id", "store_id"], "left")
+    snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"))
+    ev = events.join(snap, ["user_id", "store_id"], "left")
     exists0 = F.col("orig_id").isNotNull()
-    pair = Window.partitionBy("user_id", "store_id")
+    ordered = Window.partitionBy("user_id", "store_id").orderBy("ts", "seq")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = ordered.rowsBetween(Window.unboundedPreceding, -1)
     order = _order()
     # the snapshot row's end: the first delete of any kind aimed at it
-    kills = F.min(F.when(exists0 & ((F.col("kind") == "D")
-                                    | ((F.col("kind") == "X") & ~F.col("new_ref"))), order)).over(pair)
-    ev = ev.withColumn("kill", kills)
+    aimed_at_snapshot = exists0 & ((F.col("kind") == "D")
+                                   | ((F.col("kind") == "X") & ~F.col("new_ref")))
+    ev = ev.withColumn("kill", F.min(F.when(aimed_at_snapshot, order)).over(whole))
     is_kill = F.coalesce(order == F.col("kill"), F.lit(False))
     # assumed outcome of requests on rows inserted in this run (verified by the caller)
     new_ok = F.coalesce(F.col("assumed_ok"), F.lit(False))
@@ -273,7 +276,6 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int) -> tuple[DataFrame, Dat
               .when(F.col("kind") == "D", F.lit("D"))
               .when((F.col("kind") == "X") & ~F.col("new_ref") & is_kill, F.lit("D"))
               .when((F.col("kind") == "X") & F.col("new_ref") & new_ok, F.lit("D")))
-    running = pair.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("setter", setter).withColumn(
         "prev_setter", F.last("setter", ignorenulls=True).over(running))
     present = F.when(F.col("prev_setter").isNull(), exists0).otherwise(F.col("prev_setter") == "S")
@@ -286,20 +288,21 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int) -> tuple[DataFrame, Dat
               .otherwise(before_kill))
         .otherwise(new_ok)
     )
+    # deterministic, so a lost partition recomputes the same rows; kept for the several reads
     ev = ev.withColumn("accepted", accepted).withColumn(
-        "is_insert", (F.col("kind") == "S") & ~F.col("present_before"))
+        "is_insert", (F.col("kind") == "S") & ~F.col("present_before")).persist()
     inserts = number_rows(
         ev.filter("is_insert").select("seq", "ts", "user_id", "store_id"),
         [F.col("ts").asc(), F.col("seq").asc()], "id", start=h + 1,
     )
-    ev = ev.join(inserts.select("seq", F.col("id").alias("new_id")), "seq", "left")
-    # the row current before each request: the last insert so far, else the snapshot row
-    ev = ev.withColumn("current_before", F.coalesce(
-        F.last("new_id", ignorenulls=True).over(running), F.col("orig_id")))
+    if with_current:
+        ev = ev.join(inserts.select("seq", F.col("id").alias("new_id")), "seq", "left")
+        ev = ev.withColumn("current_before", F.coalesce(
+            F.last("new_id", ignorenulls=True).over(running), F.col("orig_id")))
     return ev, inserts
 
 
-def _fold(t: Tables, ev: DataFrame) -> DataFrame:
+def _fold(t: Tables, ev: DataFrame, inserts: DataFrame) -> DataFrame:
     """The final row of every pair that had accepted requests (absent when deleted)."""
     ok = ev.filter("accepted")
     order = _order()
@@ -307,23 +310,25 @@ def _fold(t: Tables, ev: DataFrame) -> DataFrame:
     last = ok.groupBy("user_id", "store_id").agg(
         F.max_by(F.col("setter"), F.when(F.col("setter").isNotNull(), order)).alias("last_setter"),
         F.max_by(F.struct("value", "comment", "ts"), F.when(valued, order)).alias("val"),
-        F.max_by(F.struct("new_id", "ts"), F.when(F.col("new_id").isNotNull(), order)).alias("ins"),
+        F.max_by(F.col("seq"), F.when(F.col("is_insert"), order)).alias("insert_seq"),
     )
+    new_ids = inserts.select(F.col("seq").alias("insert_seq"), F.col("id").alias("new_id"),
+                             F.col("ts").alias("inserted_at"))
     snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"),
                             F.col("rating").alias("orig_rating"),
                             F.col("comment").alias("orig_comment"),
                             F.col("created_at").alias("orig_created"),
                             F.col("updated_at").alias("orig_updated"))
-    j = last.join(snap, ["user_id", "store_id"], "left")
+    j = last.join(new_ids, "insert_seq", "left").join(snap, ["user_id", "store_id"], "left")
     present = F.when(F.col("last_setter").isNull(), F.col("orig_id").isNotNull()).otherwise(
         F.col("last_setter") == "S")
     has_val = F.col("val").isNotNull()
     return j.filter(present).select(
-        F.coalesce(F.col("ins.new_id"), F.col("orig_id")).alias("id"),
+        F.coalesce(F.col("new_id"), F.col("orig_id")).alias("id"),
         "user_id", "store_id",
         F.when(has_val, F.col("val.value")).otherwise(F.col("orig_rating")).cast("int").alias("rating"),
         F.when(has_val, F.col("val.comment")).otherwise(F.col("orig_comment")).alias("comment"),
-        F.coalesce(F.col("ins.ts"), F.col("orig_created")).alias("created_at"),
+        F.coalesce(F.col("inserted_at"), F.col("orig_created")).alias("created_at"),
         F.when(has_val, F.col("val.ts")).otherwise(F.col("orig_updated")).alias("updated_at"),
     )
 
@@ -361,12 +366,14 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
                  else candidates.select("seq", "store_id").withColumn("assumed_ok", F.lit(False)))
         trial_in = candidates.join(flags, ["seq", "store_id"], "left").withColumn(
             "assumed_ok", F.coalesce("assumed_ok", F.lit(False)))
-        trial_ev, trial_inserts = _resolve_pairs(t, base.unionByName(trial_in), h)
+        trial_ev, trial_inserts = _resolve_pairs(t, base.unionByName(trial_in), h,
+                                                 with_current=True)
         verdict = trial_ev.filter("new_ref").select(
             "seq", "store_id", "assumed_ok",
             F.coalesce(F.col("present_before") & (F.col("current_before") == F.col("rating_id")),
                        F.lit(False)).alias("ok"),
-        ).checkpoint(eager=True)
+        )
+        verdict = materialize(verdict, "rating-verdict")
         if verdict.filter(F.col("ok") != F.col("assumed_ok")).isEmpty():
             ev, inserts = trial_ev, trial_inserts
             break
@@ -382,7 +389,7 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
     )
     changed_pairs = accepted_ev.select("user_id", "store_id").distinct()
     untouched = t.ratings.join(changed_pairs, ["user_id", "store_id"], "left_anti")
-    table = untouched.unionByName(_fold(t, ev))
+    table = untouched.unionByName(_fold(t, ev, inserts))
     touched = accepted_ev.select("store_id").distinct()
     applied = accepted_ev.select("seq", "user_id", "store_id", "kind")
     new_rows = inserts.select("seq", "user_id", "store_id", "id", F.col("ts").alias("created_at"),

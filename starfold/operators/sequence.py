@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.session import checkpoint_dir
+from starfold.session import checkpoint_dir, materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -36,7 +36,7 @@ def number_rows(
     keys = list(keys or [])
     full_order = [F.col(k).asc() for k in keys] + list(order)
     tagged = df.orderBy(*full_order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "numbered")
     part = F.shiftright("_mid", 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

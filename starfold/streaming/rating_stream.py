@@ -28,6 +28,7 @@ from pyspark.sql.types import LongType
 
 from starfold.operators import changes as ch
 from starfold.operators.validation import distinct_requests
+from starfold.session import materialize
 from starfold.schemas import struct_type
 from starfold.sources.tables import Tables, load_tables, stream_table
 
@@ -157,7 +158,7 @@ class RatingFeedState:
             affected.withColumnRenamed("pair_store", "store_id"), ["user_id", "store_id"], "left_semi")
         merged = ch.merge_rating_changes(snap.replace(ratings=pair_rows), requests,
                                          id_base=hwm, resolve_new_ids=False)
-        recomputed = merged.table.checkpoint(eager=True)
+        recomputed = materialize(merged.table, "stream-pairs")
 
         version = f"{self.state_root}/{_version(batch_id)}"
         current = self.current_ratings()
