@@ -203,10 +203,17 @@ class RatingMerge:
     inserts: DataFrame
     touched: DataFrame
     applied: DataFrame
+    cached: tuple[DataFrame, ...] = ()
 
+    def release(self) -> None:
+        """Drop the cached intermediate frames once every needed output has been written."""
+        for df in self.cached:
+            df.unpersist()
 
-def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Static checks, and each request's pair. Returns (events, static rejects, H)."""
+
+def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int, DataFrame]:
+    """Static checks, and each request's pair. Returns (events, static rejects, H, the cached
+    classified requests)."""
     h = _max_id(t.ratings)
     reqs = distinct_requests(changes).withColumn("value", parse_star(F.col("rating")))
     users = t.users.select(F.col("id").alias("user_id")).distinct().withColumn("known_user", F.lit(True))
@@ -227,8 +234,8 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int]
         .when(by_id & F.col("row_user").isNotNull() & (F.col("row_user") != F.col("user_id")),
               "not_found")
     )
-    # kept once (deterministic, so a lost partition recomputes the same rows): events and
-    # static refusals are both read from it
+    # kept for its two reads (events and static refusals); deterministic, so a lost partition
+    # is recomputed to the same rows. Released by RatingMerge.release().
     reqs = reqs.withColumn("static_reason", static).persist()
     kind = (F.when(action == "submit", "S").when(action == "delete_by_store", "D")
             .when(action == "edit", "E").otherwise("X"))
@@ -243,7 +250,7 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int]
     )
     rejects = reqs.filter(F.col("static_reason").isNotNull()).select(
         "seq", F.col("static_reason").alias("reason"))
-    return events, rejects, h
+    return events, rejects, h, reqs
 
 
 def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = False
@@ -288,7 +295,8 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
               .otherwise(before_kill))
         .otherwise(new_ok)
     )
-    # deterministic, so a lost partition recomputes the same rows; kept for the several reads
+    # kept for its several reads (table, refusals, inserts, touched stores); released by
+    # RatingMerge.release()
     ev = ev.withColumn("accepted", accepted).withColumn(
         "is_insert", (F.col("kind") == "S") & ~F.col("present_before")).persist()
     inserts = number_rows(
@@ -345,7 +353,8 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
     ``id_base`` overrides the high-water mark H; ``resolve_new_ids=False`` refuses every request
     naming an id the snapshot lacks (used when ids are assigned incrementally).
     """
-    events, static_rejects, h = _classify(t, changes)
+    events, static_rejects, h, classified = _classify(t, changes)
+    cached = [classified]
     if id_base is not None:
         h = id_base
     events = events.withColumn("assumed_ok", F.lit(None).cast("boolean"))
@@ -355,6 +364,7 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
     for _ in range(max_rounds):
         attached = base if assumed is None else base.unionByName(assumed)
         ev, inserts = _resolve_pairs(t, attached, h)
+        cached.append(ev)
         targets = inserts.select(F.col("id").alias("rating_id"), F.col("user_id").alias("t_user"),
                                  F.col("store_id").alias("t_store"))
         candidates = refs.join(targets, "rating_id").filter(
@@ -368,6 +378,7 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
             "assumed_ok", F.coalesce("assumed_ok", F.lit(False)))
         trial_ev, trial_inserts = _resolve_pairs(t, base.unionByName(trial_in), h,
                                                  with_current=True)
+        cached.append(trial_ev)
         verdict = trial_ev.filter("new_ref").select(
             "seq", "store_id", "assumed_ok",
             F.coalesce(F.col("present_before") & (F.col("current_before") == F.col("rating_id")),
@@ -394,7 +405,7 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
     applied = accepted_ev.select("seq", "user_id", "store_id", "kind")
     new_rows = inserts.select("seq", "user_id", "store_id", "id", F.col("ts").alias("created_at"),
                               F.col("ts").alias("updated_at"))
-    return RatingMerge(table, rejected, new_rows, touched, applied)
+    return RatingMerge(table, rejected, new_rows, touched, applied, cached=tuple(cached))
 
 
 def touched_store_stats(table: DataFrame, touched: DataFrame) -> DataFrame:

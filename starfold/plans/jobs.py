@@ -292,35 +292,44 @@ def apply_rating_changes(spark: SparkSession, root: str, out_dir: str | None = N
     table = _publish(spark, out, m.table, "ratings", m.rejected, "rating_change_rejects")
     write_table(m.inserts, out, "rating_inserts")
     write_table(ch.touched_store_stats(table, m.touched), out, "touched_store_stats")
+    m.release()
     return table
 
 
+def _merge_output(spark: SparkSession, root: str, name: str, derive) -> DataFrame:
+    """Run the rating merge, write ``derive(merge, tables)`` as table ``name``, release the
+    merge's cached stages and return the written table."""
+    t = load_tables(spark, root)
+    m = ch.merge_rating_changes(t, read_feed(spark, root, "rating_changes"))
+    out = _out(spark, None, name)
+    path = write_table(derive(m, t), out, name)
+    m.release()
+    return spark.read.parquet(path)
+
+
 def rating_change_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return merge_ratings(spark, root).rejected
+    return _merge_output(spark, root, "rating_change_rejects", lambda m, t: m.rejected)
 
 
 def touched_store_stats(spark: SparkSession, root: str) -> DataFrame:
-    m = merge_ratings(spark, root)
-    return ch.touched_store_stats(m.table, m.touched)
+    return _merge_output(spark, root, "touched_store_stats",
+                         lambda m, t: ch.touched_store_stats(m.table, m.touched))
 
 
 def assign_rating_ids(spark: SparkSession, root: str) -> DataFrame:
-    return merge_ratings(spark, root).inserts
+    return _merge_output(spark, root, "rating_inserts", lambda m, t: m.inserts)
 
 
 def refreshed_store_summary(spark: SparkSession, root: str) -> DataFrame:
     """Store counts and means after the two weeks of rating requests are merged."""
-    t = load_tables(spark, root)
-    m = ch.merge_rating_changes(t, read_feed(spark, root, "rating_changes"))
-    return sa.store_summary(t.replace(ratings=m.table)).select(
-        "id", "name", "total_ratings", "average_rating")
+    return _merge_output(spark, root, "refreshed_store_summary", lambda m, t: sa.store_summary(
+        t.replace(ratings=m.table)).select("id", "name", "total_ratings", "average_rating"))
 
 
 def refreshed_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """Scorecards two weeks on (as of 2024-04-15), after the rating requests are merged."""
-    t = load_tables(spark, root)
-    m = ch.merge_rating_changes(t, read_feed(spark, root, "rating_changes"))
-    return sa.store_scorecard(t.replace(ratings=m.table), FEED_END)
+    return _merge_output(spark, root, "refreshed_scorecards", lambda m, t: sa.store_scorecard(
+        t.replace(ratings=m.table), FEED_END))
 
 
 # --- reports ---------------------------------------------------------------------------------
