@@ -469,3 +469,32 @@ def cascade_delete(t: Tables, user_ids: DataFrame, store_ids: DataFrame,
     )
     return new, report
 
+
+
+def insert_ignore(df: DataFrame, requests: DataFrame, keys: list[str]) -> MergeResult:
+    """Idempotent load: add the first request (by ts, seq) of every key value that ``df`` does
+    not hold yet; requests for existing keys are skipped. ``keys=["role"]`` gives "add an
+    administrator only if there is none". ``requests`` carries ``df``'s columns plus ts and seq.
+    """
+    reqs = distinct_requests(requests)
+    existing = df.select(*keys).distinct()
+    fresh = reqs.join(existing, keys, "left_anti")
+    firsts = fresh.groupBy(*keys).agg(F.min(_order()).alias("_first"))
+    winners = fresh.join(firsts, keys).filter(_order() == F.col("_first"))
+    table = df.unionByName(winners.select(*df.columns))
+    skipped = reqs.join(winners.select("seq"), "seq", "left_anti").select(
+        "seq", F.lit("exists").alias("reason"))
+    return MergeResult(table, winners.select("seq"), skipped)
+
+
+def resolve_natural_keys(t: Tables, df: DataFrame, columns: dict[str, tuple[str, str]]
+                         ) -> DataFrame:
+    """Turn email columns into ids: ``columns`` maps an email column of ``df`` to
+    ``(table, id_column)``, e.g. ``{"owner_email": ("users", "owner_id")}``. The match is on the
+    exact stored email; no match (or several rows with that email: the lowest id) gives null."""
+    out = df
+    for email_col, (table, id_col) in columns.items():
+        lookup = getattr(t, table).filter(F.col("email").isNotNull()).groupBy(
+            F.col("email").alias(email_col)).agg(F.min("id").alias(id_col))
+        out = out.join(lookup, email_col, "left")
+    return out
