@@ -316,17 +316,21 @@ GROUP BY r.store_id, r.user_id, u.id, u.name
 
 
 def sentiment_breakdown(t: Tables, store_id: int | None = None) -> DataFrame:
-    """Per store and sentiment class (stars only): count and percentage to 2 places."""
-    hist = star_histogram(t.ratings, "store_id").join(_store_ids(t), "store_id", "left_semi")
-    c = {s: F.coalesce(F.col(f"c{s}"), F.lit(0)) for s in range(1, 6)}
-    total = c[1] + c[2] + c[3] + c[4] + c[5]
+    """Per store and sentiment class (stars only: >= 4 positive, 3 neutral, <= 2 negative):
+    count and percentage of the store's ratings to 2 places; empty classes are absent."""
+    counts = t.ratings.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        count_if(positive()).alias("pos"),
+        count_if(F.col("rating") == 3).alias("neu"),
+        count_if(negative()).alias("neg"),
+    ).join(_store_ids(t), "store_id", "left_semi")
     classes = F.array(
-        F.struct(F.lit("positive").alias("sentiment"), (c[4] + c[5]).alias("count")),
-        F.struct(F.lit("neutral").alias("sentiment"), c[3].alias("count")),
-        F.struct(F.lit("negative").alias("sentiment"), (c[1] + c[2]).alias("count")),
+        F.struct(F.lit("positive").alias("sentiment"), F.col("pos").alias("count")),
+        F.struct(F.lit("neutral").alias("sentiment"), F.col("neu").alias("count")),
+        F.struct(F.lit("negative").alias("sentiment"), F.col("neg").alias("count")),
     )
     out = (
-        hist.select("store_id", total.alias("total"), F.inline(classes))
+        counts.select("store_id", "total", F.inline(classes))
         .filter(F.col("count") > 0)
         .select(
             "store_id", "sentiment", F.col("count").cast("bigint").alias("count"),
@@ -343,7 +347,8 @@ WITH c AS (
               WHEN rating <= 2 THEN 'negative' END AS sentiment,
          count(*) AS n
   FROM ratings WHERE store_id IN (SELECT id FROM stores) GROUP BY 1, 2
-), w AS (SELECT *, sum(n) OVER (PARTITION BY store_id) AS tot FROM c)
+), w AS (SELECT c.*, t.tot FROM c JOIN (SELECT store_id, count(*) AS tot FROM ratings GROUP BY 1) t
+          USING (store_id))
 SELECT store_id, sentiment, n AS count,
        ((2 * n * 10000 + tot) // (2 * tot))::DOUBLE / 100 AS percentage
 FROM w WHERE sentiment IS NOT NULL
