@@ -174,6 +174,7 @@ class RatingFeedState:
             "batch", F.lit(batch_id).cast("bigint"))
         stats.write.mode("overwrite").parquet(f"{self.state_root}/stats/batch={batch_id}")
         new_hwm = max(hwm, int(recomputed.agg(F.max("id")).first()[0] or 0))
+        merged.release()
         self.files.write_text(f"{_version(batch_id)}/{_MARKER}", str(new_hwm))
 
 
