@@ -89,3 +89,12 @@ def top_k_per_key(
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` holds (0, never null)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def with_one_row(df: DataFrame, *one_row: DataFrame) -> DataFrame:
+    """Attach the columns of frames that hold exactly one row (global aggregates) to every row
+    of ``df``. Each is broadcast: its size is one row by construction, so the join never
+    becomes a Cartesian product of shuffled sides."""
+    for other in one_row:
+        df = df.crossJoin(F.broadcast(other))
+    return df

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.functions.measures import mean_or, newest_first, top_k_per_key
+from starfold.functions.measures import mean_or, newest_first, top_k_per_key, with_one_row
 from starfold.functions.text import matches_term
 from starfold.operators.sequence import number_rows
 from starfold.sources.tables import Tables
@@ -80,7 +80,7 @@ def paginate(df: DataFrame, order: list[Column], page: int = 1, limit: int = 20)
         "position", (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("bigint")
     )
     total = df.agg(F.count(F.lit(1)).alias("total_rows"))
-    return rows.crossJoin(total).withColumns({
+    return with_one_row(rows, total).withColumns({
         "current_page": F.lit(page).cast("int"),
         "total_pages": F.ceil(F.col("total_rows") / F.lit(limit)).cast("bigint"),
     })

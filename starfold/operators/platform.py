@@ -1,7 +1,7 @@
 """Platform-wide figures for administrators: totals, distributions, leaders and health.
 
-One-row results are built from one-row aggregates, joined with ``crossJoin`` only when both
-sides are proven to hold a single row.
+One-row results are built from one-row aggregates, attached with ``with_one_row`` (a broadcast
+join of frames proven to hold a single row).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.functions.measures import AS_OF, count_if, in_last_days, mean_or, ratio
+from starfold.functions.measures import AS_OF, count_if, in_last_days, ratio, with_one_row
 from starfold.operators.sequence import number_rows
 from starfold.operators.store_analytics import negative, positive
 from starfold.sources.tables import Tables
@@ -37,7 +37,7 @@ def platform_totals(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30) -> Da
         count_if(in_last_days("created_at", as_of, days)).alias("store_growth"),
     )
     ratings = t.ratings.agg(F.count(F.lit(1)).alias("total_ratings"))
-    return users.crossJoin(stores).crossJoin(ratings).select(
+    return with_one_row(users, stores, ratings).select(
         "total_users", "total_stores", "total_ratings", "user_growth", "store_growth"
     )
 
@@ -148,11 +148,10 @@ def system_health(t: Tables) -> DataFrame:
     def distinct_ids(df: DataFrame, alias: str) -> DataFrame:
         return df.select("id").distinct().agg(F.count("id").alias(alias))
 
-    counts = (distinct_ids(t.users, "u").crossJoin(distinct_ids(t.stores, "s"))
-              .crossJoin(distinct_ids(t.ratings, "r"))
-              .crossJoin(t.users.agg(F.count(F.lit(1)).alias("un")))
-              .crossJoin(t.stores.agg(F.count(F.lit(1)).alias("sn")))
-              .crossJoin(t.ratings.agg(F.count(F.lit(1)).alias("rn"))))
+    counts = with_one_row(
+        distinct_ids(t.users, "u"), distinct_ids(t.stores, "s"), distinct_ids(t.ratings, "r"),
+        t.users.agg(F.count(F.lit(1)).alias("un")), t.stores.agg(F.count(F.lit(1)).alias("sn")),
+        t.ratings.agg(F.count(F.lit(1)).alias("rn")))
     empty = (F.col("un") == 0) | (F.col("sn") == 0) | (F.col("rn") == 0)
     return counts.select(
         F.when(empty, "critical").otherwise(_health(F.col("u"), 100, 50)).alias("user_health"),

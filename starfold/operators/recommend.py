@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.measures import AS_OF, count_if, in_last_days, top_k_per_key
+from starfold.functions.measures import AS_OF, count_if, in_last_days, top_k_per_key, with_one_row
 from starfold.operators.sequence import number_rows
 from starfold.sources.tables import Tables
 
@@ -99,7 +99,7 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10) -> Data
     )
 
     span = F.lit(k) + F.col("d")
-    windows = users.join(below, "preference").crossJoin(F.broadcast(total))
+    windows = with_one_row(users.join(below, "preference"), total)
     down_cands = windows.select(
         "user_id", "un_num", "un_den",
         F.explode(_positions(F.col("S") - F.col("e") + 1,
@@ -168,7 +168,7 @@ def trending_stores(
              F.col("store_id").asc()]
     numbered = number_rows(stores, order, "tpos")
     total = stores.agg(F.count(F.lit(1)).alias("T"))
-    users = _user_figures(t).select("user_id", "d").crossJoin(F.broadcast(total))
+    users = with_one_row(_user_figures(t).select("user_id", "d"), total)
     cands = users.select(
         "user_id",
         F.explode(_positions(F.lit(1).cast("bigint"),

@@ -21,6 +21,7 @@ from starfold.functions.measures import (
     ratio,
     round_ratio,
     top_k_per_key,
+    with_one_row,
 )
 from starfold.sources.tables import Tables
 
@@ -363,7 +364,7 @@ def store_vs_overall(t: Tables, store_id: int | None = None) -> DataFrame:
     own = t.ratings.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
-    per_store = _store_ids(t).join(own, "store_id", "left").crossJoin(F.broadcast(overall))
+    per_store = with_one_row(_store_ids(t).join(own, "store_id", "left"), overall)
     rows = F.array(
         F.struct(F.lit("overall").alias("category"),
                  ratio("all_s", "all_n").alias("avg_rating"),

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.measures import AS_OF, top_k_per_key
+from starfold.functions.measures import AS_OF, top_k_per_key, with_one_row
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
@@ -231,7 +231,7 @@ def admin_dashboard(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
                           "recent_activity")
     health = pf.system_health(t)
     health = health.select(F.struct(*health.columns).alias("health"))
-    return totals.crossJoin(dist).crossJoin(top).crossJoin(recent).crossJoin(health)
+    return with_one_row(totals, dist, top, recent, health)
 
 
 def admin_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
@@ -250,6 +250,6 @@ def admin_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
     count = t.stores.agg(F.count(F.lit(1)).alias("store_count"))
     locations = _global_list(pf.location_distribution(t, 10), ["rank"],
                              ["rank", "location", "store_count", "avg_rating"], "top_locations")
-    return (trend.crossJoin(engagement).crossJoin(count).crossJoin(best).crossJoin(locations)
+    return (with_one_row(trend, engagement, count, best, locations)
             .withColumn("period_days", F.lit(days)))
 
