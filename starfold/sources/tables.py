@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starfold.schemas import SCHEMAS, struct_type
 
@@ -23,6 +25,14 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root}/{name}.parquet" if fmt == "parquet" else f"{root}/{name}"
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame with ``schema``, planned entirely in the JVM (no Python workers)."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.range(0).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema; a missing table is an empty DataFrame."""
     schema = struct_type(name)
@@ -30,7 +40,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         return spark.read.schema(schema).format(fmt).load(table_path(root, name, fmt))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         raise
 
 

@@ -28,9 +28,8 @@ from pyspark.sql.types import LongType
 
 from starfold.operators import changes as ch
 from starfold.operators.validation import distinct_requests
-from starfold.session import materialize
 from starfold.schemas import struct_type
-from starfold.sources.tables import Tables, load_tables, stream_table
+from starfold.sources.tables import Tables, empty_frame, load_tables, stream_table
 
 _MARKER = "_COMMITTED"
 
@@ -105,7 +104,7 @@ class RatingFeedState:
     def current_rejects(self) -> DataFrame:
         v = self.latest()
         if v is None:
-            return self.spark.createDataFrame([], "seq BIGINT, reason STRING")
+            return empty_frame(self.spark, "seq BIGINT, reason STRING")
         return self.spark.read.schema("seq BIGINT, reason STRING").parquet(
             f"{self.state_root}/{_version(v)}/rating_change_rejects.parquet")
 
@@ -113,7 +112,7 @@ class RatingFeedState:
         """Every store figure emitted so far, with the batch that emitted it."""
         schema = "store_id BIGINT, average_rating DOUBLE, total_ratings BIGINT, batch BIGINT"
         if not self.files.exists("stats"):
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         committed = self.latest()
         stats = self.spark.read.schema(schema).parquet(f"{self.state_root}/stats")
         return stats.filter(F.col("batch") <= F.lit(committed if committed is not None else -1))
@@ -121,7 +120,7 @@ class RatingFeedState:
     def _log(self, upto: int) -> DataFrame:
         schema = struct_type("rating_changes").add("pair_store", LongType()).add("batch", LongType())
         if not self.files.exists("log"):
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{self.state_root}/log").filter(
             F.col("batch") <= F.lit(upto))
 
@@ -158,7 +157,7 @@ class RatingFeedState:
             affected.withColumnRenamed("pair_store", "store_id"), ["user_id", "store_id"], "left_semi")
         merged = ch.merge_rating_changes(snap.replace(ratings=pair_rows), requests,
                                          id_base=hwm, resolve_new_ids=False)
-        recomputed = materialize(merged.table, "stream-pairs")
+        recomputed = merged.table
 
         version = f"{self.state_root}/{_version(batch_id)}"
         current = self.current_ratings()
@@ -173,7 +172,7 @@ class RatingFeedState:
         stats = ch.touched_store_stats(published, merged.touched).withColumn(
             "batch", F.lit(batch_id).cast("bigint"))
         stats.write.mode("overwrite").parquet(f"{self.state_root}/stats/batch={batch_id}")
-        new_hwm = max(hwm, int(recomputed.agg(F.max("id")).first()[0] or 0))
+        new_hwm = max(hwm, int(published.agg(F.max("id")).first()[0] or 0))
         merged.release()
         self.files.write_text(f"{_version(batch_id)}/{_MARKER}", str(new_hwm))
 
