@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, registering it with the SparkContext.
 
-    The folder comes from the session setting ``spark.checkpoint.dir``; the library never invents
-    one, because a machine-local folder is useless once executors run on other hosts.
+    The folder comes from the session setting ``spark.checkpoint.dir``. Only in local mode, where
+    every task runs on one machine, is a fresh local folder used when the setting is absent; on a
+    cluster a machine-local folder would be invisible to other hosts, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,9 +23,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
+            )
+        # local mode runs on one machine, so a fresh local folder is shared by all its threads
+        configured = tempfile.mkdtemp(prefix="starfold-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
