@@ -57,6 +57,15 @@ def _first_per(df: DataFrame, key: str, eligible: Column, alias: str) -> DataFra
     return df.filter(eligible).groupBy(key).agg(F.min(_order()).alias(alias))
 
 
+def stamp_rows(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Give ``new`` rows (carrying ``ts`` and ``seq``) the ids a database sequence would:
+    H+1, H+2, ... in (ts, seq) order after the largest id H of ``existing``, with created_at and
+    updated_at set to the request's ts. Numbering is distributed (``number_rows``)."""
+    numbered = number_rows(new, [F.col("ts").asc(), F.col("seq").asc()], "id",
+                           start=_max_id(existing) + 1)
+    return numbered.withColumn("created_at", F.col("ts")).withColumn("updated_at", F.col("ts"))
+
+
 # --- sign-ups --------------------------------------------------------------------------------
 
 
@@ -81,14 +90,10 @@ def register_users(t: Tables, signups: DataFrame) -> MergeResult:
     accepted = judged.filter(F.col("reason").isNull())
     role = F.when(F.col("via") == "self", "normal_user").otherwise(
         F.coalesce(F.col("role"), F.lit("normal_user")))
-    new = number_rows(
-        accepted.select("seq", "ts", "name", "canonical", "address", role.alias("role")),
-        [F.col("ts").asc(), F.col("seq").asc()], "id", start=_max_id(t.users) + 1,
-    )
-    new_rows = new.select(
-        "id", "name", F.col("canonical").alias("email"), "address", "role",
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
-    )
+    new = stamp_rows(t.users, accepted.select("seq", "ts", "name", "canonical", "address",
+                                              role.alias("role")))
+    new_rows = new.select("id", "name", F.col("canonical").alias("email"), "address", "role",
+                          "created_at", "updated_at")
     table = t.users.unionByName(new_rows)
     return MergeResult(table, new.select("seq", "id"),
                        judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
@@ -126,16 +131,12 @@ def create_stores(t: Tables, requests: DataFrame) -> MergeResult:
               .otherwise(F.col("owner_check")))
     judged = judged.withColumn("reason", reason)
     accepted = judged.filter(F.col("reason").isNull())
-    new = number_rows(
-        accepted.select("seq", "ts", "name", "canonical", "address",
-                        F.when(no_owner, None).otherwise(F.col("owner_id")).alias("owner")),
-        [F.col("ts").asc(), F.col("seq").asc()], "id", start=_max_id(t.stores) + 1,
-    )
-    new_rows = new.select(
-        "id", "name", F.col("canonical").alias("email"), "address",
-        F.col("owner").cast("bigint").alias("owner_id"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
-    )
+    new = stamp_rows(t.stores, accepted.select(
+        "seq", "ts", "name", "canonical", "address",
+        F.when(no_owner, None).otherwise(F.col("owner_id")).alias("owner")))
+    new_rows = new.select("id", "name", F.col("canonical").alias("email"), "address",
+                          F.col("owner").cast("bigint").alias("owner_id"), "created_at",
+                          "updated_at")
     return MergeResult(t.stores.unionByName(new_rows), new.select("seq", "id"),
                        judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
 

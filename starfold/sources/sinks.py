@@ -44,3 +44,13 @@ def read_json(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return (spark.read.schema(like.schema)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .json(path))
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", partitions: int | None = None,
+               **options: str) -> None:
+    """Write ``df`` to a relational table over JDBC, ``partitions`` connections in parallel
+    (``numPartitions``; defaults to the frame's partitioning)."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).options(**options)
+    if partitions:
+        writer = writer.option("numPartitions", partitions)
+    writer.mode(mode).save()
