@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.measures import AS_OF
 from starfold.operators import listings as ls
+from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
 from starfold.operators import user_analytics as ua
 from starfold.plans import reports as rp
@@ -57,3 +58,58 @@ def test_user_and_rating_stats_reports(spark, scale):
     dist = rs.select("user_id", F.explode("distribution").alias("rating", "count"))
     assert rows_of_spark(dist) == rows_of_spark(ua.user_rating_distribution(t))
     assert rs.filter(F.col("recent").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_owner_dashboard_sections(spark, scale):
+    from starfold.operators import store_analytics as sa
+    t = load_tables(spark, data_dir(scale))
+    rep = rp.owner_dashboard(t, AS_OF)
+    owned = ls.owner_stores(t)
+    assert rows_of_spark(rep.select("owner_id", "store_id")) == rows_of_spark(owned.select("owner_id", "id"))
+    ids = owned.select(F.col("id").alias("store_id"))
+    assert rows_of_spark(flat(rep, "store_id", "trend")) == rows_of_spark(
+        sa.store_daily_trend(t, AS_OF).join(ids, "store_id", "left_semi"))
+    assert rows_of_spark(flat(rep, "store_id", "top_customers")) == rows_of_spark(
+        sa.top_customers(t).join(ids, "store_id", "left_semi"))
+    assert rows_of_spark(rep.select("store_id", "scorecard.*")) == rows_of_spark(
+        sa.store_scorecard(t, AS_OF).join(ids, "store_id", "left_semi"))
+    hist = rep.select("store_id", F.explode("histogram").alias("rating", "count"))
+    assert rows_of_spark(hist) == rows_of_spark(
+        sa.store_rating_distribution(t).join(ids, "store_id", "left_semi"))
+    assert rep.filter(F.size("recent_ratings") > 15).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_owner_analytics_sections(spark, scale):
+    from starfold.operators import store_analytics as sa
+    t = load_tables(spark, data_dir(scale))
+    rep = rp.owner_analytics(t, AS_OF, 30, max_items=5)
+    ids = ls.owner_stores(t).select(F.col("id").alias("store_id"))
+    assert rows_of_spark(flat(rep, "store_id", "daily_analytics")) == rows_of_spark(
+        sa.store_daily_analytics(t, AS_OF).join(ids, "store_id", "left_semi"))
+    assert rows_of_spark(flat(rep, "store_id", "sentiment")) == rows_of_spark(
+        sa.sentiment_breakdown(t).join(ids, "store_id", "left_semi"))
+    segs = sa.customer_segments(t).join(ids, "store_id", "left_semi").groupBy("store_id").count()
+    got = rep.filter(F.col("segment_counts").isNotNull()).select("store_id", "segment_counts.customers")
+    assert rows_of_spark(got) == rows_of_spark(segs)
+    assert rep.filter(F.size("customer_segments") > 5).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_admin_reports_sections(spark, scale):
+    t = load_tables(spark, data_dir(scale))
+    dash = rp.admin_dashboard(t, AS_OF)
+    assert dash.count() == 1
+    assert rows_of_spark(dash.select(F.inline("top_stores"))) == rows_of_spark(pf.top_stores(t))
+    assert rows_of_spark(dash.select(F.inline("recent_activity"))) == rows_of_spark(
+        pf.recent_activity(t, AS_OF))
+    assert rows_of_spark(dash.select("health.*")) == rows_of_spark(pf.system_health(t))
+    ana = rp.admin_analytics(t, AS_OF, 30, max_items=10)
+    assert rows_of_spark(ana.select(F.inline("daily_trend"))) == rows_of_spark(
+        pf.platform_daily_trend(t, AS_OF))
+    assert rows_of_spark(ana.select(F.inline("top_locations"))) == rows_of_spark(
+        pf.location_distribution(t))
+    best = pf.store_performance(t).filter(F.col("position") <= 10)
+    assert rows_of_spark(ana.select(F.inline("store_performance"))) == rows_of_spark(best)
+    assert ana.first()["store_count"] == t.stores.count()
