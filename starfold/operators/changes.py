@@ -110,15 +110,15 @@ def create_stores(t: Tables, requests: DataFrame) -> MergeResult:
     reqs = reqs.withColumn("canonical", canonical_email("email")).withColumn(
         "valid", F.size("errors") == 0
     )
-    owners = t.users.select(F.col("id").alias("owner_id"), F.col("role").alias("owner_role"))
+    owners = t.users.groupBy(F.col("id").alias("owner_id")).agg(
+        F.max(F.coalesce(F.col("role") == "store_owner", F.lit(False))).alias("is_store_owner"))
     no_owner = F.col("owner_id").isNull() | (F.col("owner_id") == 0)
     reqs = reqs.join(owners, "owner_id", "left").withColumn(
         "owner_check",
         F.when(no_owner, None)
-        .when(F.col("owner_role").isNull(), "unknown_owner")
-        .when(F.col("owner_role") != "store_owner", "owner_not_store_owner"),
+        .when(F.col("is_store_owner").isNull(), "unknown_owner")
+        .when(~F.col("is_store_owner"), "owner_not_store_owner"),
     )
-    # a null owner_role for an existing user is not a store owner either
     taken = t.stores.select(canonical_email("email").alias("canonical")).filter(
         F.col("canonical").isNotNull()
     ).distinct().withColumn("taken", F.lit(True))
