@@ -77,11 +77,15 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10) -> Data
 
     up = number_rows(stores, [F.col("average_rating").asc(), F.col("total_ratings").desc(),
                               F.col("store_id").asc()], "up_pos")
-    down = number_rows(stores.select("store_id", "average_rating", "total_ratings"),
-                       [F.col("average_rating").desc(), F.col("total_ratings").desc(),
-                        F.col("store_id").asc()], "down_pos").select("store_id", "down_pos")
-    ranked_stores = up.join(down, "store_id")
-    total = stores.agg(F.count(F.lit(1)).alias("S"))
+    total = stores.agg(F.count(F.lit(1)).alias("n_stores"))
+    # Descending order by mean keeps each group of equal means contiguous and ordered inside by
+    # (count desc, id) exactly as ascending order does, so a store's descending position is
+    # S - (last ascending position of its group) + (its offset inside the group) + 1.
+    groups = up.groupBy("average_rating").agg(F.min("up_pos").alias("first_up"),
+                                              F.max("up_pos").alias("last_up"))
+    ranked_stores = with_one_row(up.join(groups, "average_rating"), total).withColumn(
+        "down_pos", F.col("n_stores") - F.col("last_up") + (F.col("up_pos") - F.col("first_up")) + 1
+    ).drop("first_up", "last_up", "n_stores")
 
     # e = number of stores whose mean is at or below each distinct user preference: number the
     # union of store means and preferences (stores first on equal values) and subtract the
@@ -102,12 +106,14 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10) -> Data
     windows = with_one_row(users.join(below, "preference"), total)
     down_cands = windows.select(
         "user_id", "un_num", "un_den",
-        F.explode(_positions(F.col("S") - F.col("e") + 1,
-                             F.least(F.col("S"), F.col("S") - F.col("e") + span))).alias("down_pos"),
+        F.explode(_positions(F.col("n_stores") - F.col("e") + 1,
+                             F.least(F.col("n_stores"), F.col("n_stores") - F.col("e") + span)))
+        .alias("down_pos"),
     ).join(ranked_stores, "down_pos")
     up_cands = windows.select(
         "user_id", "un_num", "un_den",
-        F.explode(_positions(F.col("e") + 1, F.least(F.col("S"), F.col("e") + span))).alias("up_pos"),
+        F.explode(_positions(F.col("e") + 1, F.least(F.col("n_stores"), F.col("e") + span)))
+        .alias("up_pos"),
     ).join(ranked_stores, "up_pos")
     cols = ["user_id", "un_num", "un_den", "store_id", "name", "address", "average_rating",
             "total_ratings", "s", "den"]
