@@ -18,6 +18,20 @@ from starfold.session import checkpoint_dir, materialize
 
 _LOW_BITS = (1 << 33) - 1
 
+# Inputs whose optimizer size estimate is at most this many bytes are numbered by one window in
+# a single task, like a broadcast below Spark's broadcast threshold; larger ones take the
+# distributed path. The estimate of a filter or projection never shrinks below its input's, so
+# the check errs toward the distributed path.
+LOCAL_NUMBERING_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
 
 def number_rows(
     df: DataFrame,
@@ -25,15 +39,21 @@ def number_rows(
     column: str = "position",
     start: int = 1,
     keys: list[str] | None = None,
+    local_bytes: int = LOCAL_NUMBERING_BYTES,
 ) -> DataFrame:
     """Add ``column``: start, start+1, ... in ``order`` (within each of ``keys`` if given).
 
     ``order`` must be a total order (end it with a unique column) for the numbers to be
-    deterministic. The result is materialised in the checkpoint folder, which also cuts
-    the lineage of whatever computed ``df``.
+    deterministic. Inputs estimated at no more than ``local_bytes`` are numbered with one
+    window; larger ones are range-sorted and materialised in the checkpoint folder, which also
+    cuts the lineage of whatever computed ``df``.
     """
-    checkpoint_dir(df.sparkSession)
     keys = list(keys or [])
+    size = estimated_bytes(df)
+    if size is not None and size <= local_bytes:
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.withColumn(column, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
+    checkpoint_dir(df.sparkSession)
     full_order = [F.col(k).asc() for k in keys] + list(order)
     tagged = df.orderBy(*full_order).withColumn("_mid", F.monotonically_increasing_id())
     tagged = materialize(tagged, "numbered")
