@@ -152,22 +152,6 @@ def test_email_rules(spark):
     assert got == [True] * len(ok) + [False] * len(bad)
 
 
-@pytest.mark.parametrize("local_bytes", [0, 1 << 40])
-def test_numbering_paths_agree(spark, local_bytes):
-    from starfold.operators.sequence import number_rows
-    rows = [(i % 5, (i * 7) % 11, i) for i in range(200)]
-    df = spark.createDataFrame(rows, "k long, v long, id long").repartition(7)
-    got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], "pos", start=10, keys=["k"],
-                      local_bytes=local_bytes)
-    want = {}
-    for k in range(5):
-        members = sorted((r for r in rows if r[0] == k), key=lambda r: (-r[1], r[2]))
-        want.update({r[2]: 10 + i for i, r in enumerate(members)})
-    assert {r["id"]: r["pos"] for r in got.collect()} == want
-    flat = number_rows(df, [F.col("id").asc()], "pos", local_bytes=local_bytes)
-    assert sorted(r["pos"] for r in flat.collect()) == list(range(1, 201))
-
-
 def test_numbering_within_keys_and_globally(spark):
     from starfold.operators.sequence import number_rows
     rows = [(i % 5, (i * 7) % 11, i) for i in range(200)]
