@@ -43,10 +43,12 @@ GROUP BY s.store_id, s.user_id, u.id, u.name
 """
 
 
-def approx_unique_raters(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_raters(changes: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per store named by a submit: a HyperLogLog++ estimate of its distinct submitters.
 
-    Sketches merge map-side, so the busiest store costs one small sketch per task. Repeated
+    Sketches merge map-side, so the busiest store costs one fixed-size sketch per task (about
+    50 KB at the default relative standard deviation of 0.5%, which keeps every store well
+    inside a 5% error). Repeated
     deliveries are not removed first: a copy names the same user and cannot change a distinct
     count, so the shuffle that removing them would need is skipped.
     """
