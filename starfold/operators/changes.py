@@ -26,7 +26,6 @@ from starfold.operators.sequence import number_rows
 from starfold.operators.validation import (
     distinct_requests,
     store_rule_checks,
-    user_rule_checks,
     validate_signups,
 )
 from starfold.session import materialize

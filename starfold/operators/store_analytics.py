@@ -17,7 +17,6 @@ from starfold.functions.measures import (
     count_if,
     in_last_days,
     mean_or,
-    newest_first,
     ratio,
     round_ratio,
     top_k_per_key,
@@ -136,7 +135,7 @@ LEFT JOIN (SELECT store_id, count(*) n, sum(rating) s, count(DISTINCT user_id) u
 """
 
 
-def _daily(ratings: DataFrame, key: str, as_of: dt.datetime, days: int) -> DataFrame:
+def _daily(ratings: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
     return ratings.filter(in_last_days("created_at", as_of, days)).withColumn(
         "date", F.to_date("created_at")
     )
@@ -147,7 +146,7 @@ def store_daily_trend(
 ) -> DataFrame:
     """Per store and calendar date of the last N days: avg_rating and daily_ratings."""
     agg = (
-        _daily(t.ratings, "store_id", as_of, days)
+        _daily(t.ratings, as_of, days)
         .groupBy("store_id", "date")
         .agg(F.count(F.lit(1)).alias("daily_ratings"), F.sum("rating").alias("s"))
         .join(_store_ids(t), "store_id", "left_semi")
@@ -173,7 +172,7 @@ def store_daily_analytics(
     """Daily mean, count, positive, negative and spread (``rating_variance`` is the sample
     standard deviation, null for a single rating) per store over the last N days."""
     agg = (
-        _daily(t.ratings, "store_id", as_of, days)
+        _daily(t.ratings, as_of, days)
         .groupBy("store_id", "date")
         .agg(
             F.count(F.lit(1)).alias("total_ratings"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starfold.schemas import struct_type
 from starfold.sources.sinks import export_json, read_json, write_table
-from starfold.sources.tables import SNAPSHOT_TABLES, Tables, load_tables, read_table
+from starfold.sources.tables import SNAPSHOT_TABLES, Tables, load_tables
 
 
 def ingest_snapshot(spark: SparkSession, source_root: str, target_root: str,
@@ -65,8 +65,3 @@ def export_store_summary_json(summary: DataFrame, path: str) -> DataFrame:
     docs = summary.select(*cols)
     export_json(docs, path)
     return read_json(docs.sparkSession, path, docs)
-
-
-def read_snapshot_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One typed snapshot table (empty when missing)."""
-    return read_table(spark, root, name)
