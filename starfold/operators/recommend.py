@@ -27,11 +27,33 @@ from starfold.sources.tables import Tables
 NEUTRAL_NUM, NEUTRAL_DEN = 7, 2
 
 
+# Candidate positions are generated in chunks of at most this many, so a user who rated a large
+# share of all stores never builds one huge array in one task.
+POSITION_CHUNK = 4096
+
+
 def _positions(lo: Column, hi: Column) -> Column:
     """Positions lo..hi, empty when lo > hi."""
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
+def explode_positions(df: DataFrame, lo: Column, hi: Column, name: str,
+                      chunk: int = POSITION_CHUNK) -> DataFrame:
+    """One row per position in [lo, hi] for every row of ``df`` (none when lo > hi).
+
+    Ranges are first cut into chunks of at most ``chunk`` positions and the chunk rows are
+    shuffled, so the positions of a very long range are produced by many tasks.
+    """
+    span = F.greatest(hi - lo + 1, F.lit(0))
+    chunks = df.withColumn("_lo", lo).withColumn("_hi", hi).withColumn(
+        "_c", F.explode(_positions(F.lit(0).cast("bigint"),
+                                   F.ceil(span / F.lit(chunk)).cast("bigint") - 1)))
+    chunks = chunks.repartition("_c", *[c for c in df.columns if c == "user_id"])
+    start = F.col("_lo") + F.col("_c") * F.lit(chunk)
+    end = F.least(F.col("_hi"), start + F.lit(chunk - 1))
+    return chunks.withColumn(name, F.explode(_positions(start, end))).drop("_lo", "_hi", "_c")
+
+
 def _store_figures(t: Tables) -> DataFrame:
     agg = t.ratings.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
@@ -67,7 +89,8 @@ def _rated_pairs(t: Tables) -> DataFrame:
     return t.ratings.select("user_id", "store_id").distinct()
 
 
-def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10) -> DataFrame:
+def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10,
+                     chunk: int = POSITION_CHUNK) -> DataFrame:
     """Per user, the k unrated stores whose mean is closest to the user's mean (3.5 if none);
     ties by more ratings, then lower id. Unrated stores take part with mean 0."""
     if k < 1:
@@ -104,16 +127,15 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10) -> Data
 
     span = F.lit(k) + F.col("d")
     windows = with_one_row(users.join(below, "preference"), total)
-    down_cands = windows.select(
-        "user_id", "un_num", "un_den",
-        F.explode(_positions(F.col("n_stores") - F.col("e") + 1,
-                             F.least(F.col("n_stores"), F.col("n_stores") - F.col("e") + span)))
-        .alias("down_pos"),
+    keep = windows.select("user_id", "un_num", "un_den", "n_stores", "e", "d")
+    down_cands = explode_positions(
+        keep, F.col("n_stores") - F.col("e") + 1,
+        F.least(F.col("n_stores"), F.col("n_stores") - F.col("e") + span), "down_pos",
+        chunk=chunk,
     ).join(ranked_stores, "down_pos")
-    up_cands = windows.select(
-        "user_id", "un_num", "un_den",
-        F.explode(_positions(F.col("e") + 1, F.least(F.col("n_stores"), F.col("e") + span)))
-        .alias("up_pos"),
+    up_cands = explode_positions(
+        keep, F.col("e") + 1, F.least(F.col("n_stores"), F.col("e") + span), "up_pos",
+        chunk=chunk,
     ).join(ranked_stores, "up_pos")
     cols = ["user_id", "un_num", "un_den", "store_id", "name", "address", "average_rating",
             "total_ratings", "s", "den"]
@@ -157,7 +179,8 @@ FROM r WHERE rk <= 10
 
 
 def trending_stores(
-    t: Tables, as_of: dt.datetime = AS_OF, user_id: int | None = None, days: int = 7, k: int = 5
+    t: Tables, as_of: dt.datetime = AS_OF, user_id: int | None = None, days: int = 7, k: int = 5,
+    chunk: int = POSITION_CHUNK,
 ) -> DataFrame:
     """Per user, the k stores with the most ratings in the last N days that the user has not
     rated; ties by all-time mean descending, then lower id."""
@@ -175,11 +198,11 @@ def trending_stores(
     numbered = number_rows(stores, order, "tpos")
     total = stores.agg(F.count(F.lit(1)).alias("T"))
     users = with_one_row(_user_figures(t).select("user_id", "d"), total)
-    cands = users.select(
-        "user_id",
-        F.explode(_positions(F.lit(1).cast("bigint"),
-                             F.least(F.col("T"), F.lit(k) + F.col("d")))).alias("tpos"),
-    ).join(numbered, "tpos").join(_rated_pairs(t), ["user_id", "store_id"], "left_anti")
+    cands = explode_positions(
+        users, F.lit(1).cast("bigint"), F.least(F.col("T"), F.lit(k) + F.col("d")), "tpos",
+        chunk=chunk,
+    ).select("user_id", "tpos").join(numbered, "tpos").join(
+        _rated_pairs(t), ["user_id", "store_id"], "left_anti")
     top = top_k_per_key(cands, ["user_id"], [F.col("tpos").asc()], k)
     out = top.select("user_id", F.col("rank").cast("int").alias("rank"), "store_id", "name",
                      "address", "average_rating", "total_ratings", "recent_ratings")

@@ -17,3 +17,11 @@ def test_recommend_equals_brute_force(spark, scale):
 def test_trending_equals_brute_force(spark, scale):
     root = data_dir(scale)
     assert_same_rows(jobs.trending_stores(spark, root), duck(root), rc.TRENDING_STORES_SQL)
+
+
+def test_small_chunks_give_the_same_answer(spark):
+    from starfold.sources.tables import load_tables
+    from tests.conftest import rows_of_spark
+    t = load_tables(spark, data_dir("sf0.001"))
+    assert rows_of_spark(rc.recommend_stores(t, chunk=3)) == rows_of_spark(rc.recommend_stores(t))
+    assert rows_of_spark(rc.trending_stores(t, chunk=2)) == rows_of_spark(rc.trending_stores(t))
