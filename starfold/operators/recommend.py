@@ -6,6 +6,8 @@ descending order of mean, a user whose mean has ``e`` stores at or below it and
 stores finds their top k among the ``k + d`` stores just below (descending order, from position
 ``S - e + 1``) and the ``k + d`` just above (ascending order, from ``e + 1``). Each user gets at
 most ``2 (k + d)`` candidates, equi-joined on position, so the work is ``O(k * users + ratings)``.
+Positions are generated in bounded chunks that are shuffled before expansion, so a user who
+rated a large share of all stores is expanded by many tasks.
 
 ``trending_stores`` has one order for all users; the first ``k + d`` positions suffice.
 
