@@ -164,3 +164,12 @@ def test_numbering_within_keys_and_globally(spark):
     assert {r["id"]: r["pos"] for r in got.collect()} == want
     flat = number_rows(df, [F.col("id").asc()], "pos")
     assert sorted(r["pos"] for r in flat.collect()) == list(range(1, 201))
+
+
+def test_deep_pages_use_numbering_with_the_same_result(spark, monkeypatch):
+    from starfold.operators import listings
+    t = tables(spark, stores=[store(i, name=f"Shop {i % 7}") for i in range(1, 42)])
+    shallow = [tuple(r) for r in listings.paginate_stores(t, page=2, limit=20).collect()]
+    monkeypatch.setattr(listings, "TOP_N_PAGE_ROWS", 1)
+    deep = [tuple(r) for r in listings.paginate_stores(t, page=2, limit=20).collect()]
+    assert sorted(shallow) == sorted(deep) and len(deep) == 20
