@@ -215,7 +215,10 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int,
     """Static checks, and each request's pair. Returns (events, static rejects, H, the cached
     classified requests)."""
     h = _max_id(t.ratings)
-    reqs = distinct_requests(changes).withColumn("value", parse_star(F.col("rating")))
+    # Repeated deliveries are identical rows, so they classify alike and target the same pair;
+    # they are dropped inside the pair window (adjacent in (ts, seq) order) rather than by a
+    # separate shuffle of the whole feed on seq. Only the refused subset is deduplicated here.
+    reqs = changes.withColumn("value", parse_star(F.col("rating")))
     users = t.users.select(F.col("id").alias("user_id")).distinct().withColumn("known_user", F.lit(True))
     stores = t.stores.select(F.col("id").alias("store_id")).distinct().withColumn("known_store", F.lit(True))
     rows = t.ratings.select(F.col("id").alias("rating_id"), F.col("user_id").alias("row_user"),
@@ -249,7 +252,7 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int,
         F.when(F.length("comment") > 0, F.col("comment")).alias("comment"),
     )
     rejects = reqs.filter(F.col("static_reason").isNotNull()).select(
-        "seq", F.col("static_reason").alias("reason"))
+        "seq", F.col("static_reason").alias("reason")).dropDuplicates(["seq"])
     return events, rejects, h, reqs
 
 
@@ -269,6 +272,10 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
     ev = events.join(snap, ["user_id", "store_id"], "left")
     exists0 = F.col("orig_id").isNotNull()
     ordered = Window.partitionBy("user_id", "store_id").orderBy("ts", "seq")
+    # copies of one request share (pair, ts, seq), so they sit next to each other: keep the first
+    previous = F.lag("seq").over(ordered)
+    ev = ev.withColumn("_prev_seq", previous).filter(
+        F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))).drop("_prev_seq")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = ordered.rowsBetween(Window.unboundedPreceding, -1)
     order = _order()
@@ -359,7 +366,7 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
         h = id_base
     events = events.withColumn("assumed_ok", F.lit(None).cast("boolean"))
     base = events.filter(~F.col("new_ref"))
-    refs = events.filter(F.col("new_ref")).drop("store_id", "assumed_ok")
+    refs = events.filter(F.col("new_ref")).drop("store_id", "assumed_ok").dropDuplicates(["seq"])
     assumed = None
     for _ in range(max_rounds):
         attached = base if assumed is None else base.unionByName(assumed)
