@@ -43,16 +43,17 @@ GROUP BY s.store_id, s.user_id, u.id, u.name
 """
 
 
-def approx_unique_raters(changes: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per store named by a submit: a HyperLogLog++ estimate of its distinct submitters.
-
-    Sketches merge map-side, so the busiest store costs one fixed-size sketch per task (about
-    50 KB at the default relative standard deviation of 0.5%, which keeps every store well
-    inside a 5% error). Repeated
-    deliveries are not removed first: a copy names the same user and cannot change a distinct
-    count, so the shuffle that removing them would need is skipped.
+def approx_unique_raters(changes: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per store named by a submit: an HLL sketch estimate of its distinct submitters.
+
+    Uses Spark's DataSketches HLL (``hll_sketch_agg``): a store with few raters keeps a compact,
+    practically exact list of hashes, and a busy store a bounded sketch (2**lg_config_k buckets,
+    about 0.8% relative standard error at 14). Sketches merge map-side, so the busiest store
+    costs one small sketch per task, and many small stores cost little. Repeated deliveries are
+    not removed first: a copy names the same user and cannot change a distinct count, so the
+    shuffle that removing them would need is skipped.
     """
     subs = changes.filter((F.col("action") == "submit") & F.col("store_id").isNotNull())
     return subs.groupBy("store_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("double")
-        .alias("approx_raters"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)), F.lit(1))
+        .cast("double").alias("approx_raters"))
