@@ -26,9 +26,10 @@ def window_start(as_of: dt.datetime, days: int) -> Column:
 
 
 def in_last_days(ts: Column | str, as_of: dt.datetime, days: int) -> Column:
-    """True when ``ts >= as_of - days``; null timestamps are never inside."""
+    """``ts >= as_of - days``. A null timestamp gives null, which a filter, ``when`` or
+    ``count_if`` treats as outside; the plain comparison is kept so filters reach the scan."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(ts >= window_start(as_of, days), F.lit(False))
+    return ts >= window_start(as_of, days)
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:
