@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from starfold.llm import byte_bpe as bb
 from starfold.llm import decontamination as dc
+from starfold.llm import html_text as ht
+from starfold.llm import jaccard_join as jj
 from starfold.llm import licenses as lc
+from starfold.llm import line_dedup as ld
 from starfold.llm import quality_rules as qr
 from starfold.llm import secrets as sc
 from starfold.llm import token_counts as tc
+from starfold.llm import token_files as tf
 from starfold.sources.tables import table_path
 
 
@@ -101,3 +105,29 @@ def token_budget(spark: SparkSession, root: str, tokenizers: str | None = None,
     counts = tc.count_tokens(read(spark, root, "documents"),
                              _tokenizer("piece_bpe_32k.model", tokenizers))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the files."""
+    manifest = tf.write_token_files(read(spark, root, "documents"),
+                                    _tokenizer("word_bpe_49k.json", tokenizers))
+    return tf.read_token_files(manifest).select(
+        "doc_id", "start", F.expr("cast(octet_length(data) / 4 as bigint)").alias("n_tokens"),
+        F.crc32("data").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return ht.extract(read(spark, root, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jj.similar_documents(read(spark, root, "documents"), size=3, num=90, den=100)
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that keeps text of its own, without passages that stand in earlier ones."""
+    return ld.dedup_lines(read(spark, root, "documents"), removed="n_removed_lines").select(
+        "doc_id", "text", "n_removed_lines")

@@ -17,14 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.llm.uneven import join_facts
 from starfold.llm.words import running_end
 from starfold.session import materialize
 
 # A value held by more owners than this is a published example.
 MAX_OWNERS = 2
-# Values on at least this share of all candidates are few (at most 1 / share), so they are
-# broadcast instead of being gathered by a shuffle.
-HOT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -99,21 +97,11 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def _with_ownership(found: DataFrame) -> DataFrame:
-    """Add ``live`` to each match. Values on many rows are joined by broadcast, so that no task
-    gathers them; the others by a shuffle on the value."""
+    """Add ``live`` to each match, and ``live`` null to the documents' own rows."""
     live = materialize(ownership(found).select(
         "value", "n", (F.col("owners") <= MAX_OWNERS).alias("live")), "secret-owners")
-    total = live.agg(F.sum("n")).first()[0] or 0
-    hot = F.col("n") >= max(2, total * HOT_SHARE)
-    often = live.filter(hot).select("value", F.col("live").alias("often_live"))
-    seldom = live.filter(~hot).select(F.col("value").alias("key"), F.col("live").alias("rest_live"))
-    # Rows already answered get keys of their own, which match nothing and spread evenly.
-    key = F.when(F.col("often_live").isNull() & F.col("kind").isNotNull(), F.col("value")).otherwise(
-        F.concat(F.lit("-"), F.xxhash64("doc", "start").cast("string")))
-    return (found.join(F.broadcast(often), "value", "left").withColumn("key", key)
-            .join(seldom, "key", "left")
-            .withColumn("live", F.coalesce("often_live", "rest_live"))
-            .drop("often_live", "rest_live", "key"))
+    return join_facts(found.filter("kind is not null"), live, ["value"], "n").unionByName(
+        found.filter("kind is null").withColumn("live", F.lit(None).cast("boolean")))
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
