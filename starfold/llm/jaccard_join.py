@@ -121,7 +121,9 @@ class Similarity:
                     spare = math.ceil((differ + 1 + spare) * (1 + fill) * math.exp(-fill))
                 segments += spare
             fill = low / segments
-            chance = segments * math.exp(-2 * fill) * (fill ** 4 if spare else 1)
+            # Unrelated sets meet in a segment that both leave empty or, once the emptiest are
+            # left out, in one where both hold only the same few common tokens.
+            chance = math.exp(-2 * fill) * (fill ** 2 / segments if spare else segments)
             options.append((segments - spare + loose * fill + CHANCE_COST * chance, loose,
                             Allocation(segments, loose, spare)))
         return min(options)[2]

@@ -125,7 +125,10 @@ def passes(mask: int, failures: str = "failures") -> Column:
 
 def keep_passing(docs: DataFrame, version: str = CURRENT, text: str = "text") -> DataFrame:
     """The documents that pass a policy version, with their own columns only."""
-    return rule_ledger(docs, text).filter(passes(POLICIES[version])).select("doc.*")
+    # A filter that needs the partition's number stays above the ledger. Otherwise the optimizer
+    # would push it below and repeat every measurement wherever a rule mentions it.
+    judged = rule_ledger(docs, text).withColumn("partition", F.spark_partition_id())
+    return judged.filter(passes(POLICIES[version]) & (F.col("partition") >= 0)).select("doc.*")
 
 
 def ablations(ledger: DataFrame, mask: int) -> DataFrame:
