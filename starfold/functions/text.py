@@ -36,7 +36,8 @@ def like_regex(term: str) -> str:
     character, as the matched text is.
     """
     out, i = [], 0
-    term = term.lower()
+    # Two capitals do not map to one small letter wherever they stand; see ``small_letters``.
+    term = "".join({"İ": "i", "Σ": "σ"}.get(ch) or ch.lower() for ch in term)
     while i < len(term):
         ch = term[i]
         if ch == "\\" and i + 1 < len(term):
@@ -48,12 +49,21 @@ def like_regex(term: str) -> str:
     return "(?s).*" + "".join(out) + ".*"
 
 
+def small_letters(col: Column | str) -> Column:
+    """Lower case character by character, so that every character stays one character.
+
+    Lower-casing a whole text turns a capital sigma at a word's end into another letter than
+    elsewhere, and a dotted capital I into two characters; both are replaced beforehand.
+    """
+    return F.lower(F.translate(_c(col), "İΣ", "iσ"))
+
+
 def matches_term(columns: list[str], term: str | None) -> Column:
     """True when any column matches ``%term%`` case-insensitively; an empty term keeps all."""
     if not term:
         return F.lit(True)
     pattern = "^" + like_regex(term) + r"\z"
-    conds = [F.coalesce(F.lower(F.col(c)).rlike(pattern), F.lit(False)) for c in columns]
+    conds = [F.coalesce(small_letters(c).rlike(pattern), F.lit(False)) for c in columns]
     out = conds[0]
     for c in conds[1:]:
         out = out | c

@@ -26,7 +26,7 @@ from starfold.operators.sequence import number_rows
 from starfold.operators.validation import (
     distinct_requests,
     store_rule_checks,
-    validate_signups,
+    with_signup_errors,
 )
 from starfold.session import materialize
 from starfold.sources.tables import Tables
@@ -72,7 +72,7 @@ def register_users(t: Tables, signups: DataFrame) -> MergeResult:
     """Register account requests: valid, and canonical email unused by existing users and by
     earlier accepted requests. Self-registration is always ``normal_user``; an administrator's
     request keeps its role (``normal_user`` when null). Emails are stored canonical."""
-    reqs = distinct_requests(signups).join(validate_signups(signups), "seq")
+    reqs = with_signup_errors(distinct_requests(signups))
     reqs = reqs.withColumn("canonical", canonical_email("email")).withColumn(
         "valid", F.size("errors") == 0
     )
@@ -257,7 +257,7 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int,
 
 
 def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = False
-                   ) -> tuple[DataFrame, DataFrame]:
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Closed-form run of each pair's state machine.
 
     Per pair (ordered by ts, seq): a submit always applies (an insert when the pair has no
@@ -267,6 +267,7 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
     it, presence is decided by the last submit or delete. Requests naming ids of rows inserted
     in this run are attached to their pair by ``merge_rating_changes`` with an assumed outcome.
     ``with_current`` adds ``current_before``, the id of the pair's row before each request.
+    Returns the judged requests, the inserted rows, and the cached frame behind both.
     """
     snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"))
     ev = events.join(snap, ["user_id", "store_id"], "left")
@@ -306,6 +307,7 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
     # RatingMerge.release()
     ev = ev.withColumn("accepted", accepted).withColumn(
         "is_insert", (F.col("kind") == "S") & ~F.col("present_before")).persist()
+    kept = ev
     inserts = number_rows(
         ev.filter("is_insert").select("seq", "ts", "user_id", "store_id"),
         [F.col("ts").asc(), F.col("seq").asc()], "id", start=h + 1,
@@ -314,7 +316,7 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
         ev = ev.join(inserts.select("seq", F.col("id").alias("new_id")), "seq", "left")
         ev = ev.withColumn("current_before", F.coalesce(
             F.last("new_id", ignorenulls=True).over(running), F.col("orig_id")))
-    return ev, inserts
+    return ev, inserts, kept
 
 
 def _fold(t: Tables, ev: DataFrame, inserts: DataFrame) -> DataFrame:
@@ -348,15 +350,17 @@ def _fold(t: Tables, ev: DataFrame, inserts: DataFrame) -> DataFrame:
     )
 
 
-def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
+def merge_rating_changes(t: Tables, changes: DataFrame,
                          id_base: int | None = None, resolve_new_ids: bool = True) -> RatingMerge:
     """Merge the rating feed into ``ratings``: submits upsert by (user, store) keeping id and
     created_at, edits and deletes act by id on the caller's own current row, delete_by_store
     removes the caller's row of a store. New rows get ids H+1, H+2, ... in (ts, seq) order.
 
-    Edits and deletes that name ids of rows created in the same run are resolved by fixed-point
-    rounds: assume which of them apply, run the pairs, check the assumption against the ids the
-    run assigned, repeat until it holds (one round when no request names a new id).
+    Edits and deletes that name ids of rows created in the same run are resolved by rounds:
+    assume which of them apply, run the pairs, check the assumption against the ids the run
+    assigned, and repeat until it holds. A request depends on earlier ones only, so each round
+    settles at least the earliest one still open. Each round's verdicts are written out, which
+    keeps the plan as small in the last round as in the first.
     ``id_base`` overrides the high-water mark H; ``resolve_new_ids=False`` refuses every request
     naming an id the snapshot lacks (used when ids are assigned incrementally).
     """
@@ -367,38 +371,32 @@ def merge_rating_changes(t: Tables, changes: DataFrame, max_rounds: int = 20,
     events = events.withColumn("assumed_ok", F.lit(None).cast("boolean"))
     base = events.filter(~F.col("new_ref"))
     refs = events.filter(F.col("new_ref")).drop("store_id", "assumed_ok").dropDuplicates(["seq"])
-    assumed = None
-    for _ in range(max_rounds):
-        attached = base if assumed is None else base.unionByName(assumed)
-        ev, inserts = _resolve_pairs(t, attached, h)
-        cached.append(ev)
-        targets = inserts.select(F.col("id").alias("rating_id"), F.col("user_id").alias("t_user"),
-                                 F.col("store_id").alias("t_store"))
-        candidates = refs.join(targets, "rating_id").filter(
-            F.col("t_user") == F.col("user_id")).withColumnRenamed("t_store", "store_id").drop("t_user")
-        if assumed is None and (not resolve_new_ids or candidates.isEmpty()):
-            break
-        # place every candidate in its pair with the current assumption, then check it
-        flags = (assumed.select("seq", "store_id", "assumed_ok") if assumed is not None
-                 else candidates.select("seq", "store_id").withColumn("assumed_ok", F.lit(False)))
-        trial_in = candidates.join(flags, ["seq", "store_id"], "left").withColumn(
-            "assumed_ok", F.coalesce("assumed_ok", F.lit(False)))
-        trial_ev, trial_inserts = _resolve_pairs(t, base.unionByName(trial_in), h,
-                                                 with_current=True)
-        cached.append(trial_ev)
-        verdict = trial_ev.filter("new_ref").select(
-            "seq", "store_id", "assumed_ok",
-            F.coalesce(F.col("present_before") & (F.col("current_before") == F.col("rating_id")),
-                       F.lit(False)).alias("ok"),
-        )
-        verdict = materialize(verdict, "rating-verdict")
-        if verdict.filter(F.col("ok") != F.col("assumed_ok")).isEmpty():
-            ev, inserts = trial_ev, trial_inserts
-            break
-        assumed = trial_in.drop("assumed_ok").join(
-            verdict.select("seq", "store_id", F.col("ok").alias("assumed_ok")), ["seq", "store_id"])
-    else:
-        raise RuntimeError("rating merge did not settle; requests on new ids form a cycle")
+
+    def on_own_rows(inserts: DataFrame) -> DataFrame:
+        """Requests that name a row their caller inserted in this run, in that row's pair."""
+        rows = inserts.select(F.col("id").alias("rating_id"), "user_id", "store_id")
+        return refs.join(rows, ["rating_id", "user_id"])
+
+    ev, inserts, kept = _resolve_pairs(t, base, h)
+    if resolve_new_ids:
+        assumed = materialize(
+            on_own_rows(inserts).withColumn("assumed_ok", F.lit(False)), "rating-verdict")
+        settled = assumed.isEmpty()
+        while not settled:
+            kept.unpersist()
+            ev, inserts, kept = _resolve_pairs(t, base.unionByName(assumed), h, with_current=True)
+            applies = F.col("present_before") & (F.col("current_before") == F.col("rating_id"))
+            verdict = ev.filter("new_ref").select(
+                "seq", "store_id", F.coalesce(applies, F.lit(False)).alias("ok"))
+            found = materialize(
+                on_own_rows(inserts).join(verdict, ["seq", "store_id"], "left")
+                .withColumn("assumed_ok", F.coalesce("ok", F.lit(False))).drop("ok"),
+                "rating-verdict")
+            state = [df.select("seq", "store_id", "assumed_ok") for df in (assumed, found)]
+            settled = (state[0].exceptAll(state[1]).isEmpty()
+                       and state[1].exceptAll(state[0]).isEmpty())
+            assumed = found
+    cached.append(kept)
     accepted_ev = ev.filter("accepted")
     rejected = static_rejects.unionByName(
         ev.filter(~F.col("accepted")).select("seq", F.lit("not_found").alias("reason"))

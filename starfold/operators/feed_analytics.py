@@ -14,7 +14,7 @@ from starfold.sources.tables import Tables
 
 def log_customer_segments(t: Tables, changes: DataFrame) -> DataFrame:
     """Segment each store's customers by their valid submits in the feed (not the folded table)."""
-    subs = distinct_requests(changes).filter(F.col("action") == "submit").withColumn(
+    subs = distinct_requests(changes.filter(F.col("action") == "submit")).withColumn(
         "value", parse_star(F.col("rating"))).filter(F.col("value").isNotNull())
     pairs = subs.groupBy("store_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"),

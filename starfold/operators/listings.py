@@ -66,28 +66,16 @@ WHERE lower(name) LIKE '%m_rk%' ESCAPE '\' OR lower(address) LIKE '%m_rk%' ESCAP
 """
 
 
-# Pages ending within this many rows are cut with a top-N; deeper pages number the whole order.
-TOP_N_PAGE_ROWS = 100_000
-
-
 def paginate(df: DataFrame, order: list[Column], page: int = 1, limit: int = 20) -> DataFrame:
     """One page of ``df`` in ``order`` with position, current_page, total_rows and total_pages.
 
-    A page within the first ``TOP_N_PAGE_ROWS`` rows is cut with a per-partition top-N and an
-    offset (only page * limit rows per task are kept); a deeper page numbers the whole order
-    with the distributed ``number_rows`` and keeps its range of positions. total_rows is a
-    separate one-row count.
+    The order is numbered by the distributed ``number_rows`` and the page is a range of positions,
+    so the first page and the millionth take the same work. total_rows is a one-row count.
     """
     if page < 1 or limit < 1:
         raise ValueError("page and limit must be at least 1")
     skip = (page - 1) * limit
-    if skip + limit <= TOP_N_PAGE_ROWS:
-        rows = df.orderBy(*order).offset(skip).limit(limit)
-        rows = rows.withColumn(
-            "position", (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("bigint")
-        )
-    else:
-        rows = number_rows(df, order).filter(F.col("position").between(skip + 1, skip + limit))
+    rows = number_rows(df, order).filter(F.col("position").between(skip + 1, skip + limit))
     total = df.agg(F.count(F.lit(1)).alias("total_rows"))
     return with_one_row(rows, total).withColumns({
         "current_page": F.lit(page).cast("int"),

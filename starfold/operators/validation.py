@@ -46,14 +46,17 @@ def user_rule_checks(name: str = "name", email: str = "email", password: str | N
     return _rules(*pairs)
 
 
-def validate_signups(signups: DataFrame) -> DataFrame:
-    """Per distinct account request: ``errors``, every failed rule in order (empty if valid).
+def with_signup_errors(reqs: DataFrame) -> DataFrame:
+    """Add ``errors`` to account requests: every failed rule in order (empty if valid).
     An administrator's request may name a role, which must be one of the three roles."""
-    reqs = distinct_requests(signups)
     bad_role = ((F.col("via") == "admin") & F.col("role").isNotNull()
                 & ~F.col("role").isin(*ROLES))
-    return reqs.select("seq", user_rule_checks(role=F.coalesce(bad_role, F.lit(False)))
-                       .alias("errors"))
+    return reqs.withColumn("errors", user_rule_checks(role=F.coalesce(bad_role, F.lit(False))))
+
+
+def validate_signups(signups: DataFrame) -> DataFrame:
+    """Per distinct account request: its failed rules (see ``with_signup_errors``)."""
+    return with_signup_errors(distinct_requests(signups)).select("seq", "errors")
 
 
 VALIDATE_SIGNUPS_SQL = r"""
@@ -105,7 +108,8 @@ FROM (SELECT DISTINCT * FROM store_requests)
 
 def validate_rating_changes(changes: DataFrame) -> DataFrame:
     """Per distinct submit or edit: whether the raw star text is valid and its value."""
-    reqs = distinct_requests(changes).filter(F.col("action").isin("submit", "edit"))
+    # Copies of a request are identical, so filtering first loses nothing and reaches the scan.
+    reqs = distinct_requests(changes.filter(F.col("action").isin("submit", "edit")))
     value = parse_star(F.col("rating"))
     return reqs.select("seq", value.isNotNull().alias("valid"), value.alias("rating_value"))
 

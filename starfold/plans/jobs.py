@@ -430,12 +430,11 @@ def request_quota(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_request_quota(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the streaming quota over the request log until the available files are consumed and
-    return the windows it has emitted (windows still open under the watermark are pending)."""
+    return the count of every window."""
     out = _out(spark, out_dir, "stream_request_quota")
     query = qt.stream_request_quota(spark, root, out + "/quota", out + "/checkpoint")
     query.awaitTermination()
-    return spark.read.schema("client STRING, window_start TIMESTAMP_NTZ, hits BIGINT, "
-                             "rejected BIGINT").parquet(out + "/quota")
+    return qt.current_quota(spark, out + "/quota")
 
 
 # --- streams ---------------------------------------------------------------------------------

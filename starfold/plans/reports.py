@@ -4,7 +4,7 @@ Lists are built on executors with an ordered collect (``array_sort`` of ``collec
 structs whose first field is the order) and are empty, never null. Every list here is bounded
 per key (top k, a 30-day trend, five stars, three sentiments); the two unbounded sections, a
 store's customer segments and the platform's store performance, are given as complete counts
-plus their first ``max_items`` entries, while the flat operators remain the complete form.
+and sums over all entries; the flat operators hold the entries themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.measures import AS_OF, top_k_per_key, with_one_row
+from starfold.functions.measures import AS_OF, with_one_row
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
@@ -168,10 +168,11 @@ def sa_recent(t: Tables, store_ids: DataFrame, k: int) -> DataFrame:
 
 
 def owner_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
-                    owner_id: int | None = None, max_items: int = 100) -> DataFrame:
+                    owner_id: int | None = None) -> DataFrame:
     """Per owned store, for a period: daily analytics over the period, customer segments
-    (complete counts per segment plus the ``max_items`` most frequent customers), sentiment split
-    and comparison with the platform. Only the daily analytics obey the period."""
+    (customers, visits and mean rating of each segment), sentiment split and comparison with the
+    platform. Only the daily analytics obey the period. The customers themselves, of whom a store
+    may have any number, are the rows of ``store_analytics.customer_segments``."""
     stores = ls.owner_stores(t).select("owner_id", F.col("id").alias("store_id"), "name")
     store_ids = stores.select("store_id")
     daily = ordered_list(
@@ -179,31 +180,25 @@ def owner_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
         "store_id", ["date"], ["date", "avg_rating", "total_ratings", "positive_ratings",
                                "negative_ratings", "rating_variance"], "daily_analytics")
     segments = sa.customer_segments(t).join(store_ids, "store_id", "left_semi")
-    seg_counts = segments.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("customer_type") == "loyal", 1)).alias("loyal"),
-        F.count(F.when(F.col("customer_type") == "regular", 1)).alias("regular"),
-        F.count(F.when(F.col("customer_type") == "occasional", 1)).alias("occasional"),
-    ).select("store_id", F.struct("customers", "loyal", "regular", "occasional").alias("segment_counts"))
-    top_segments = top_k_per_key(
-        segments, ["store_id"],
-        [F.col("visit_frequency").desc(), F.col("avg_rating").desc(), F.col("user_id").asc()],
-        max_items)
-    seg_list = ordered_list(top_segments, "store_id", ["rank"],
-                            ["rank", "user_id", "customer_name", "visit_frequency", "avg_rating",
-                             "first_visit", "last_visit", "customer_type"], "customer_segments")
+    visits = F.col("visit_frequency")
+    by_type = segments.groupBy("store_id", "customer_type").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(visits).alias("visits"),
+        (F.sum(visits * F.col("avg_rating")) / F.sum(visits)).alias("avg_rating"))
+    seg_list = ordered_list(by_type, "store_id", ["customer_type"],
+                            ["customer_type", "customers", "visits", "avg_rating"],
+                            "customer_segments")
     sentiment = sa.sentiment_breakdown(t).join(store_ids, "store_id", "left_semi")
     sentiment = ordered_list(sentiment.withColumn("_o", -F.col("count")), "store_id",
                              ["_o", "sentiment"], ["sentiment", "count", "percentage"], "sentiment")
     compare = ordered_list(sa.store_vs_overall(t).join(store_ids, "store_id", "left_semi"),
                            "store_id", ["category"], ["category", "avg_rating", "total_ratings"],
                            "comparison")
-    out = stores.withColumn("period_days", F.lit(days)).join(seg_counts, "store_id", "left")
+    out = stores.withColumn("period_days", F.lit(days))
     for name, lst in (("daily_analytics", daily), ("customer_segments", seg_list),
                       ("sentiment", sentiment), ("comparison", compare)):
         out = attach_list(out, "store_id", lst, name)
     out = out.select("owner_id", "store_id", "name", "period_days", "daily_analytics",
-                     "segment_counts", "customer_segments", "sentiment", "comparison")
+                     "customer_segments", "sentiment", "comparison")
     return out if owner_id is None else out.filter(F.col("owner_id") == F.lit(owner_id))
 
 
@@ -234,19 +229,19 @@ def admin_dashboard(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     return with_one_row(totals, dist, top, recent, health)
 
 
-def admin_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
-                    max_items: int = 100) -> DataFrame:
-    """One row for a period: daily trend, engagement by role, store performance (the store count
-    and the ``max_items`` best stores) and the 10 top locations. Only the trend obeys the period."""
+def admin_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+    """One row for a period: daily trend, engagement by role, store performance (all stores, by
+    the whole stars of their mean) and the 10 top locations. Only the trend obeys the period. The
+    stores themselves are the rows of ``platform.store_performance``."""
     trend = _global_list(pf.platform_daily_trend(t, as_of, days), ["date"],
                          ["date", "avg_rating", "total_ratings"], "daily_trend")
     engagement = _global_list(pf.engagement_by_role(t), ["role"],
                               ["role", "total_users", "total_ratings", "avg_rating"], "engagement")
     perf = pf.store_performance(t)
-    best = _global_list(perf.filter(F.col("position") <= max_items), ["position"],
-                        ["position", "id", "name", "address", "total_ratings", "avg_rating",
-                         "min_rating", "max_rating", "positive_ratings", "negative_ratings"],
-                        "store_performance")
+    by_star = perf.groupBy(F.floor("avg_rating").cast("int").alias("stars")).agg(
+        F.count(F.lit(1)).alias("stores"), *[
+            F.sum(c).alias(c) for c in ("total_ratings", "positive_ratings", "negative_ratings")])
+    best = _global_list(by_star, ["stars"], by_star.columns, "store_performance")
     count = t.stores.agg(F.count(F.lit(1)).alias("store_count"))
     locations = _global_list(pf.location_distribution(t, 10), ["rank"],
                              ["rank", "location", "store_count", "avg_rating"], "top_locations")

@@ -43,11 +43,14 @@ FROM w GROUP BY 1, 2
 
 
 def stream_request_quota(spark: SparkSession, source_root: str, sink: str, checkpoint: str,
-                         watermark: str = "1 hour", window: str = WINDOW, limit: int = LIMIT,
+                         watermark: str = "7 days", window: str = WINDOW, limit: int = LIMIT,
                          available_now: bool = True):
-    """Start a stream over the request log files: duplicates dropped within the watermark,
-    windows emitted once the watermark passes them (append mode) into Parquet at ``sink``.
-    Returns the running ``StreamingQuery``."""
+    """Start a stream over the request log files that keeps the counts of all windows current.
+
+    Each micro-batch writes the windows it changed, open ones included, to a folder of its own
+    under ``sink``; a repeated batch replaces its folder. ``current_quota`` reads the latest
+    counts. The watermark bounds the state and is how late a request may still arrive. Returns
+    the running ``StreamingQuery``."""
     stream = stream_table(spark, source_root, "request_log").withColumn(
         "event_time", F.col("ts").cast("timestamp"))
     counted = (stream.withWatermark("event_time", watermark)
@@ -55,8 +58,21 @@ def stream_request_quota(spark: SparkSession, source_root: str, sink: str, check
                .groupBy(F.col("client"), F.window("event_time", window))
                .agg(F.count(F.lit(1)).alias("hits"))
                .select(*_quota_columns(window, limit)))
-    writer = (counted.writeStream.outputMode("append").format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+
+    def publish(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={number}")
+
+    writer = (counted.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
+
+
+def current_quota(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest count of every window that the stream has written to ``sink``."""
+    written = spark.read.schema("client STRING, window_start TIMESTAMP_NTZ, hits BIGINT, "
+                                "rejected BIGINT, batch INT").parquet(sink)
+    # Counts only grow, so the largest is the latest.
+    return written.groupBy("client", "window_start").agg(
+        F.max("hits").alias("hits"), F.max("rejected").alias("rejected"))

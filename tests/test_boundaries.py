@@ -166,10 +166,21 @@ def test_numbering_within_keys_and_globally(spark):
     assert sorted(r["pos"] for r in flat.collect()) == list(range(1, 201))
 
 
-def test_deep_pages_use_numbering_with_the_same_result(spark, monkeypatch):
+def test_pages_follow_each_other(spark):
     from starfold.operators import listings
     t = tables(spark, stores=[store(i, name=f"Shop {i % 7}") for i in range(1, 42)])
-    shallow = [tuple(r) for r in listings.paginate_stores(t, page=2, limit=20).collect()]
-    monkeypatch.setattr(listings, "TOP_N_PAGE_ROWS", 1)
-    deep = [tuple(r) for r in listings.paginate_stores(t, page=2, limit=20).collect()]
-    assert sorted(shallow) == sorted(deep) and len(deep) == 20
+    pages = [listings.paginate_stores(t, page=p, limit=20).orderBy("position").collect()
+             for p in (1, 2, 3, 4)]
+    assert [len(p) for p in pages] == [20, 20, 1, 0]
+    rows = [(r["name"], r["id"]) for p in pages for r in p]
+    assert rows == sorted(rows)
+
+
+def test_search_lowers_letters_one_by_one(spark):
+    from starfold.operators import listings
+    t = tables(spark, stores=[store(1, name="MİRK"), store(2, name="ΟΔΟΣ"), store(3, name="Mork")])
+    def find(term):
+        return {r["id"] for r in listings.search_stores(t, term).collect()}
+
+    assert find("m_rk") == {1, 3} and find("οδοσ") == {2} and find("ΟΔΟΣ") == {2}
+    assert find("mirk") == {1}

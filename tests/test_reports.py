@@ -84,16 +84,19 @@ def test_owner_dashboard_sections(spark, scale):
 def test_owner_analytics_sections(spark, scale):
     from starfold.operators import store_analytics as sa
     t = load_tables(spark, data_dir(scale))
-    rep = rp.owner_analytics(t, AS_OF, 30, max_items=5)
+    rep = rp.owner_analytics(t, AS_OF, 30)
     ids = ls.owner_stores(t).select(F.col("id").alias("store_id"))
     assert rows_of_spark(flat(rep, "store_id", "daily_analytics")) == rows_of_spark(
         sa.store_daily_analytics(t, AS_OF).join(ids, "store_id", "left_semi"))
     assert rows_of_spark(flat(rep, "store_id", "sentiment")) == rows_of_spark(
         sa.sentiment_breakdown(t).join(ids, "store_id", "left_semi"))
-    segs = sa.customer_segments(t).join(ids, "store_id", "left_semi").groupBy("store_id").count()
-    got = rep.filter(F.col("segment_counts").isNotNull()).select("store_id", "segment_counts.customers")
+    segs = sa.customer_segments(t).join(ids, "store_id", "left_semi").groupBy(
+        "store_id", "customer_type").agg(F.count("*").alias("n"), F.sum("visit_frequency").alias("v"))
+    got = flat(rep, "store_id", "customer_segments").select(
+        "store_id", "customer_type", "customers", "visits")
     assert rows_of_spark(got) == rows_of_spark(segs)
-    assert rep.filter(F.size("customer_segments") > 5).count() == 0
+    assert rows_of_spark(flat(rep, "store_id", "comparison")) == rows_of_spark(
+        sa.store_vs_overall(t).join(ids, "store_id", "left_semi"))
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -105,11 +108,12 @@ def test_admin_reports_sections(spark, scale):
     assert rows_of_spark(dash.select(F.inline("recent_activity"))) == rows_of_spark(
         pf.recent_activity(t, AS_OF))
     assert rows_of_spark(dash.select("health.*")) == rows_of_spark(pf.system_health(t))
-    ana = rp.admin_analytics(t, AS_OF, 30, max_items=10)
+    ana = rp.admin_analytics(t, AS_OF, 30)
     assert rows_of_spark(ana.select(F.inline("daily_trend"))) == rows_of_spark(
         pf.platform_daily_trend(t, AS_OF))
     assert rows_of_spark(ana.select(F.inline("top_locations"))) == rows_of_spark(
         pf.location_distribution(t))
-    best = pf.store_performance(t).filter(F.col("position") <= 10)
-    assert rows_of_spark(ana.select(F.inline("store_performance"))) == rows_of_spark(best)
+    every = ana.select(F.inline("store_performance")).agg(F.sum("stores"), F.sum("total_ratings"))
+    flat_rows = pf.store_performance(t).agg(F.count("*"), F.sum("total_ratings"))
+    assert rows_of_spark(every) == rows_of_spark(flat_rows)
     assert ana.first()["store_count"] == t.stores.count()

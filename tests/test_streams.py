@@ -66,10 +66,14 @@ def test_stream_equals_batch_across_restart(spark, scale, scratch_dir):
     assert rows_of_spark(stats) == rows_of_spark(want.select(stats.columns))
 
 
-def test_stream_quota_matches_batch_for_closed_windows(spark, scratch_dir):
-    root = data_dir("sf0.001")
-    streamed = jobs.stream_request_quota(spark, root, scratch_dir)
-    batch = qt.request_quota(spark.read.parquet(os.path.join(root, "request_log.parquet")))
-    got = rows_of_spark(streamed)
-    assert got, "closed windows are emitted"
-    assert set(got) <= set(rows_of_spark(batch))
+def test_stream_quota_equals_batch_with_late_files(spark, scratch_dir):
+    log = pq.read_table(os.path.join(data_dir("sf0.001"), "request_log.parquet")).sort_by("ts")
+    folder = os.path.join(scratch_dir, "request_log.parquet")
+    os.makedirs(folder)
+    step = -(-log.num_rows // 4)
+    # The second quarter arrives after the third.
+    for name, part in zip("acbd", range(4)):
+        pq.write_table(log.slice(part * step, step), f"{folder}/{name}.parquet")
+    streamed = jobs.stream_request_quota(spark, scratch_dir, scratch_dir + "/out")
+    batch = qt.request_quota(spark.read.parquet(folder))
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
