@@ -18,6 +18,8 @@ from starfold.sources.tables import Tables
 STORE_SORTS = ("name", "address", "created_at")
 ADMIN_STORE_SORTS = ("name", "email", "address", "created_at", "average_rating", "total_ratings")
 USER_SORTS = ("name", "email", "address", "role", "created_at")
+USER_RATING_SORTS = ("rating", "created_at", "store_name")
+STORE_RATING_SORTS = ("rating", "created_at", "user_name")
 
 
 def _rating_figures(t: Tables) -> DataFrame:
@@ -373,6 +375,86 @@ WHERE s.owner_id IN (SELECT id FROM users WHERE role = 'store_owner')
 """
 
 
+def _page_per_key(rows: DataFrame, every: DataFrame, key: str, order: list[Column], page: int,
+                  limit: int) -> DataFrame:
+    """One page of each ``key``'s rows; the page counts cover all of its rows in ``every``."""
+    if page < 1 or limit < 1:
+        raise ValueError("page and limit must be at least 1")
+    skip = (page - 1) * limit
+    shown = number_rows(rows, order, keys=[key]).filter(
+        F.col("position").between(skip + 1, skip + limit))
+    totals = every.groupBy(key).agg(F.count(F.lit(1)).alias("total_ratings"))
+    return shown.join(totals, key).withColumns({
+        "current_page": F.lit(page).cast("int"),
+        "total_pages": F.ceil(F.col("total_ratings") / F.lit(limit)).cast("bigint"),
+    })
+
+
+def user_ratings_page(t: Tables, sort_by: str = "created_at", sort_order: str = "desc",
+                      page: int = 1, limit: int = 20, user_id: int | None = None) -> DataFrame:
+    """One page of every user's ratings of known stores, or of one user's.
+
+    Only the sort key travels through the numbering; names and addresses are joined to the page.
+    """
+    order = order_by_field(sort_by, sort_order, USER_RATING_SORTS, "created_at", "desc")
+    ratings = t.ratings if user_id is None else t.ratings.filter(F.col("user_id") == user_id)
+    stores = t.stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"),
+                             F.col("address").alias("store_address"))
+    known = ratings.join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi").select(
+        "user_id", "id", "rating", "created_at", "updated_at", "store_id")
+    by_name = ["store_name"] if sort_by == "store_name" else []
+    rows = known.join(stores.select("store_id", *by_name), "store_id")
+    shown = _page_per_key(rows, ratings, "user_id", order, page, limit).drop("store_name")
+    return shown.join(stores, "store_id").select(
+        "user_id", "position", "id", "rating", "created_at", "updated_at", "store_id", "store_name",
+        "store_address", "current_page", "total_ratings", "total_pages")
+
+
+USER_RATINGS_PAGE_SQL = """
+WITH n AS (SELECT user_id, count(*) AS total FROM ratings GROUP BY 1),
+p AS (
+  SELECT r.*, s.name AS store_name, s.address AS store_address,
+         row_number() OVER (PARTITION BY r.user_id ORDER BY s.name ASC NULLS LAST, r.id) AS position
+  FROM ratings r JOIN stores s ON s.id = r.store_id WHERE r.user_id IN (SELECT id FROM users)
+)
+SELECT p.user_id, position, p.id, rating, created_at, updated_at, store_id, store_name, store_address,
+       2 AS current_page, total AS total_ratings, CAST(ceil(total / 20.0) AS BIGINT) AS total_pages
+FROM p JOIN n ON n.user_id = p.user_id WHERE position BETWEEN 21 AND 40
+"""
+
+
+def store_ratings_page(t: Tables, sort_by: str = "created_at", sort_order: str = "desc",
+                       page: int = 1, limit: int = 20, store_id: int | None = None) -> DataFrame:
+    """One page of the ratings by known users of every owned store, or of one store's."""
+    order = order_by_field(sort_by, sort_order, STORE_RATING_SORTS, "created_at", "desc")
+    ratings = t.ratings if store_id is None else t.ratings.filter(F.col("store_id") == store_id)
+    owned = t.stores.join(_owners(t), "owner_id", "left_semi").select(
+        "owner_id", F.col("id").alias("store_id"))
+    raters = t.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"),
+                            F.col("email").alias("user_email"))
+    by_name = ["user_name"] if sort_by == "user_name" else []
+    rows = ratings.select("store_id", "id", "rating", "created_at", "user_id").join(
+        owned, "store_id").join(raters.select("user_id", *by_name), "user_id")
+    shown = _page_per_key(rows, ratings, "store_id", order, page, limit).drop("user_name")
+    return shown.join(raters, "user_id").select(
+        "owner_id", "store_id", "position", "id", "rating", "created_at", "user_name", "user_email",
+        "current_page", "total_ratings", "total_pages")
+
+
+STORE_RATINGS_PAGE_SQL = """
+WITH n AS (SELECT store_id, count(*) AS total FROM ratings GROUP BY 1),
+p AS (
+  SELECT s.owner_id, r.*, u.name AS user_name, u.email AS user_email,
+         row_number() OVER (PARTITION BY r.store_id ORDER BY r.rating DESC NULLS FIRST, r.id) AS position
+  FROM ratings r JOIN stores s ON s.id = r.store_id JOIN users u ON u.id = r.user_id
+  WHERE s.owner_id IN (SELECT id FROM users WHERE role = 'store_owner')
+)
+SELECT owner_id, p.store_id, position, id, rating, created_at, user_name, user_email,
+       2 AS current_page, total AS total_ratings, CAST(ceil(total / 20.0) AS BIGINT) AS total_pages
+FROM p JOIN n ON n.store_id = p.store_id WHERE position BETWEEN 21 AND 40
+"""
+
+
 def recent_store_ratings(t: Tables, store_id: int | None = None, k: int = 50,
                          with_email: bool = False) -> DataFrame:
     """Each store's k newest ratings by known users, with the rater's name."""

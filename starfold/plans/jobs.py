@@ -16,15 +16,17 @@ from starfold.operators import audit as au
 from starfold.operators import changes as ch
 from starfold.operators import feed_analytics as fa
 from starfold.operators import identity as idn
+from starfold.operators import imports as im
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
 from starfold.operators import validation as vd
+from starfold.operators import visits as vs
 from starfold.plans import reports as rp
 from starfold.schemas import SCHEMAS
-from starfold.session import scratch_path
+from starfold.session import materialize, scratch_path
 from starfold.sources import ingest as ig
 from starfold.sources.sinks import write_table
 from starfold.sources.tables import load_tables, read_feed, read_table
@@ -404,6 +406,18 @@ def cascade_delete(spark: SparkSession, root: str, out_dir: str | None = None,
     return report
 
 
+def import_ratings(spark: SparkSession, root: str, lines: DataFrame,
+                   out_dir: str | None = None) -> DataFrame:
+    """Load ratings that name user and store by email; write the ratings table and a quarantine of
+    the lines that could not be loaded, and report what became of every line."""
+    t = load_tables(spark, root)
+    judged = materialize(im.judge_lines(t, lines), "import-lines")
+    out = _out(spark, out_dir, "import_ratings")
+    write_table(im.with_imported(t, judged), out, "ratings")
+    judged.filter("outcome in ('unknown', 'invalid')").write.parquet(f"{out}/quarantine.parquet")
+    return judged.select("seq", "user_id", "store_id", "outcome")
+
+
 def normalize_emails(spark: SparkSession, root: str) -> DataFrame:
     return idn.normalize_emails(load_tables(spark, root))
 
@@ -424,6 +438,24 @@ def approx_unique_raters(spark: SparkSession, root: str) -> DataFrame:
     return fa.approx_unique_raters(read_feed(spark, root, "rating_changes"))
 
 
+def store_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return vs.store_conversion(load_tables(spark, root).stores, read_feed(spark, root, "request_log"))
+
+
+def search_demand(spark: SparkSession, root: str) -> DataFrame:
+    return vs.search_demand(load_tables(spark, root).stores, read_feed(spark, root, "request_log"))
+
+
+def user_ratings_page(spark: SparkSession, root: str) -> DataFrame:
+    """Second page of every user's history by store name."""
+    return ls.user_ratings_page(load_tables(spark, root), "store_name", "asc", page=2, limit=20)
+
+
+def store_ratings_page(spark: SparkSession, root: str) -> DataFrame:
+    """Second page of every owned store's ratings, best first."""
+    return ls.store_ratings_page(load_tables(spark, root), "rating", "desc", page=2, limit=20)
+
+
 def request_quota(spark: SparkSession, root: str) -> DataFrame:
     return qt.request_quota(read_feed(spark, root, "request_log"))
 

@@ -5,6 +5,7 @@ import pytest
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import user_analytics as ua
+from starfold.operators import visits as vs
 from starfold.plans import jobs
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -40,6 +41,9 @@ CASES = [
     (jobs.recent_user_ratings, ls.RECENT_USER_RATINGS_SQL),
     (jobs.rating_ledger, ls.RATING_LEDGER_SQL),
     (jobs.scope_to_roles, ls.SCOPE_TO_ROLES_SQL),
+    (jobs.user_ratings_page, ls.USER_RATINGS_PAGE_SQL),
+    (jobs.store_ratings_page, ls.STORE_RATINGS_PAGE_SQL),
+    (jobs.store_conversion, vs.STORE_CONVERSION_SQL),
 ]
 
 
