@@ -305,7 +305,9 @@ WHERE s.owner_id IN (SELECT id FROM users WHERE role = 'store_owner')
 
 def user_store_rating(t: Tables, pairs: DataFrame) -> DataFrame:
     """For each (user_id, store_id) pair, the current rating (lowest id if several) or nulls."""
-    current = t.ratings.groupBy("user_id", "store_id").agg(
+    wanted = pairs.select("user_id", "store_id").distinct()
+    current = t.ratings.join(wanted, ["user_id", "store_id"], "left_semi").groupBy(
+        "user_id", "store_id").agg(
         F.min_by(F.struct(F.col("id").alias("rating_id"), "rating", "comment", "created_at",
                           "updated_at"), F.col("id")).alias("r")
     )
@@ -329,15 +331,15 @@ def user_rating_history(t: Tables, user_id: int | None = None, detailed: bool =
     """Each user's ratings of known stores, numbered newest first within the user."""
     stores = t.stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"),
                              F.col("address").alias("store_address"))
-    rows = (t.ratings.join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-            .join(stores, "store_id"))
-    numbered = number_rows(rows, newest_first(), keys=["user_id"])
+    ratings = t.ratings if user_id is None else t.ratings.filter(F.col("user_id") == user_id)
+    rows = (ratings.join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+            .join(stores.select("store_id"), "store_id", "left_semi"))
+    numbered = number_rows(rows, newest_first(), keys=["user_id"]).join(stores, "store_id")
     cols = ["user_id", "position", "id", "rating", "comment", "created_at", "updated_at",
             "store_id", "store_name", "store_address"]
     if not detailed:
         cols = [c for c in cols if c not in ("id", "comment")]
-    out = numbered.select(*cols)
-    return out if user_id is None else out.filter(F.col("user_id") == F.lit(user_id))
+    return numbered.select(*cols)
 
 
 USER_RATING_HISTORY_SQL = """
@@ -355,15 +357,17 @@ def owner_store_ratings(t: Tables, owner_id: int | None = None,
     owned = t.stores.join(_owners(t), "owner_id", "left_semi").select(
         "owner_id", F.col("id").alias("store_id")
     )
+    if owner_id is not None:
+        owned = owned.filter(F.col("owner_id") == owner_id)
+    if store_id is not None:
+        owned = owned.filter(F.col("store_id") == store_id)
     raters = t.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"),
                             F.col("email").alias("user_email"))
-    rows = t.ratings.join(owned, "store_id").join(raters, "user_id")
-    numbered = number_rows(rows, newest_first(), keys=["store_id"])
-    out = numbered.select("owner_id", "store_id", "position", "id", "rating", "created_at",
-                          "user_name", "user_email")
-    if owner_id is not None:
-        out = out.filter(F.col("owner_id") == F.lit(owner_id))
-    return out if store_id is None else out.filter(F.col("store_id") == F.lit(store_id))
+    rows = t.ratings.select("id", "user_id", "store_id", "rating", "created_at").join(
+        owned, "store_id").join(raters.select("user_id"), "user_id", "left_semi")
+    numbered = number_rows(rows, newest_first(), keys=["store_id"]).join(raters, "user_id")
+    return numbered.select("owner_id", "store_id", "position", "id", "rating", "created_at",
+                           "user_name", "user_email")
 
 
 OWNER_STORE_RATINGS_SQL = """
@@ -508,8 +512,9 @@ def rating_ledger(t: Tables) -> DataFrame:
     """Every rating of known users and stores with both names, numbered newest first."""
     users = t.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
     stores = t.stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"))
-    rows = t.ratings.join(users, "user_id").join(stores, "store_id")
-    numbered = number_rows(rows, newest_first())
+    rows = t.ratings.join(users.select("user_id"), "user_id", "left_semi").join(
+        stores.select("store_id"), "store_id", "left_semi")
+    numbered = number_rows(rows, newest_first()).join(users, "user_id").join(stores, "store_id")
     return numbered.select("position", "id", "rating", "comment", "user_id", "store_id",
                            "created_at", "user_name", "store_name")
 
