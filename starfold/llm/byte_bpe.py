@@ -35,7 +35,8 @@ from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, Str
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 BLOCK_CHARS = 64_000_000
-DOCS_PER_ROW = 1_000
+# Documents handled at a time; gathering their bytes takes about 24 times as much memory.
+DOCS_PER_ROW = 250
 # Words travel in this many hash buckets per shuffle partition.
 BUCKETS_PER_PARTITION = 4
 
@@ -250,18 +251,20 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids", into: str = "decode
     """Add the bytes that the token ids stand for, by the table of token bytes."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, lengths, table = _byte_table(ranks)
-        for batch in batches:
-            column = batch.column(ids)
-            flat = column.flatten().to_numpy()
-            sizes = lengths[flat]
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            # An encoded document without ids decodes to nothing, as does a null.
-            counts = np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False))
-            ends = ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [
-                None, pa.py_buffer(ends.astype(np.int64)),
-                pa.py_buffer(_gather(starts[flat], sizes, table))])
-            yield pa.record_batch([*batch.columns, texts.cast(pa.binary())],
-                                  names=[*batch.schema.names, into])
+        for whole in batches:
+            for start in range(0, whole.num_rows, DOCS_PER_ROW):
+                batch = whole.slice(start, DOCS_PER_ROW)
+                column = batch.column(ids)
+                flat = column.flatten().to_numpy()
+                sizes = lengths[flat]
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                # An encoded document without ids decodes to nothing, as does a null.
+                counts = np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False))
+                ends = ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [
+                    None, pa.py_buffer(ends.astype(np.int64)),
+                    pa.py_buffer(_gather(starts[flat], sizes, table))])
+                yield pa.record_batch([*batch.columns, texts.cast(pa.binary())],
+                                      names=[*batch.schema.names, into])
     return encoded.mapInArrow(run, StructType(
         [*encoded.schema.fields, StructField(into, BinaryType())]))
