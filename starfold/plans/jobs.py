@@ -28,7 +28,7 @@ from starfold.plans import reports as rp
 from starfold.schemas import SCHEMAS
 from starfold.session import materialize, scratch_path
 from starfold.sources import ingest as ig
-from starfold.sources.sinks import write_table
+from starfold.sources.sinks import read_written, write_table
 from starfold.sources.tables import load_tables, read_feed, read_table
 from starfold.streaming import quota as qt
 from starfold.streaming import rating_stream as rs
@@ -341,16 +341,39 @@ def owner_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return rp.owner_dashboard(load_tables(spark, root), AS_OF)
 
 
-def owner_analytics(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
-    return rp.owner_analytics(load_tables(spark, root), AS_OF, days)
+def _with_entries(spark: SparkSession, out: str, name: str, entries: DataFrame, entries_name: str,
+                  section: str, report) -> DataFrame:
+    """Write ``entries``, a folder for each value of ``section``, and beside them the report that
+    ``report(entries)`` sums up from them; return the report as written."""
+    path = write_table(entries, out, entries_name, partition_by=(section,))
+    result = report(read_written(spark, path, entries))
+    return read_written(spark, write_table(result, out, name), result)
+
+
+def owner_analytics(spark: SparkSession, root: str, days: int = 30,
+                    out_dir: str | None = None) -> DataFrame:
+    """The owners' report, written as table ``owner_analytics`` with every store's customers beside
+    it as table ``customer_segments``."""
+    t = load_tables(spark, root)
+    return _with_entries(
+        spark, _out(spark, out_dir, "owner_analytics"), "owner_analytics", sa.customer_segments(t),
+        "customer_segments", "customer_type",
+        lambda segments: rp.owner_analytics(t, AS_OF, days, segments=segments))
 
 
 def admin_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return rp.admin_dashboard(load_tables(spark, root), AS_OF)
 
 
-def admin_analytics(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
-    return rp.admin_analytics(load_tables(spark, root), AS_OF, days)
+def admin_analytics(spark: SparkSession, root: str, days: int = 30,
+                    out_dir: str | None = None) -> DataFrame:
+    """The administrators' report, written as table ``admin_analytics`` with every store's
+    performance beside it as table ``store_performance``."""
+    t = load_tables(spark, root)
+    return _with_entries(
+        spark, _out(spark, out_dir, "admin_analytics"), "admin_analytics", rp.performance_by_star(t),
+        "store_performance", "stars",
+        lambda performance: rp.admin_analytics(t, AS_OF, days, performance))
 
 
 def user_insights_report(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Lists are built on executors with an ordered collect (``array_sort`` of ``collec
 structs whose first field is the order) and are empty, never null. Every list here is bounded
 per key (top k, a 30-day trend, five stars, three sentiments); the two unbounded sections, a
 store's customer segments and the platform's store performance, are given as complete counts
-and sums over all entries; the flat operators hold the entries themselves.
+and sums over all entries. ``plans.jobs`` writes the entries themselves as tables beside the report.
 """
 
 from __future__ import annotations
@@ -168,18 +168,20 @@ def sa_recent(t: Tables, store_ids: DataFrame, k: int) -> DataFrame:
 
 
 def owner_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
-                    owner_id: int | None = None) -> DataFrame:
+                    owner_id: int | None = None, segments: DataFrame | None = None) -> DataFrame:
     """Per owned store, for a period: daily analytics over the period, customer segments
     (customers, visits and mean rating of each segment), sentiment split and comparison with the
     platform. Only the daily analytics obey the period. The customers themselves, of whom a store
-    may have any number, are the rows of ``store_analytics.customer_segments``."""
+    may have any number, are the rows of ``store_analytics.customer_segments``; pass them as
+    ``segments`` if they are already written."""
     stores = ls.owner_stores(t).select("owner_id", F.col("id").alias("store_id"), "name")
     store_ids = stores.select("store_id")
     daily = ordered_list(
         sa.store_daily_analytics(t, as_of, days).join(store_ids, "store_id", "left_semi"),
         "store_id", ["date"], ["date", "avg_rating", "total_ratings", "positive_ratings",
                                "negative_ratings", "rating_variance"], "daily_analytics")
-    segments = sa.customer_segments(t).join(store_ids, "store_id", "left_semi")
+    segments = sa.customer_segments(t) if segments is None else segments
+    segments = segments.join(store_ids, "store_id", "left_semi")
     visits = F.col("visit_frequency")
     by_type = segments.groupBy("store_id", "customer_type").agg(
         F.count(F.lit(1)).alias("customers"), F.sum(visits).alias("visits"),
@@ -229,16 +231,23 @@ def admin_dashboard(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     return with_one_row(totals, dist, top, recent, health)
 
 
-def admin_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+def performance_by_star(t: Tables) -> DataFrame:
+    """Every store's performance and the whole ``stars`` of its mean (null when unrated)."""
+    return pf.store_performance(t).withColumn("stars", F.floor("avg_rating").cast("int"))
+
+
+def admin_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,
+                    performance: DataFrame | None = None) -> DataFrame:
     """One row for a period: daily trend, engagement by role, store performance (all stores, by
     the whole stars of their mean) and the 10 top locations. Only the trend obeys the period. The
-    stores themselves are the rows of ``platform.store_performance``."""
+    stores themselves are the rows of ``performance_by_star``; pass them as ``performance`` if they
+    are already written."""
     trend = _global_list(pf.platform_daily_trend(t, as_of, days), ["date"],
                          ["date", "avg_rating", "total_ratings"], "daily_trend")
     engagement = _global_list(pf.engagement_by_role(t), ["role"],
                               ["role", "total_users", "total_ratings", "avg_rating"], "engagement")
-    perf = pf.store_performance(t)
-    by_star = perf.groupBy(F.floor("avg_rating").cast("int").alias("stars")).agg(
+    perf = performance_by_star(t) if performance is None else performance
+    by_star = perf.groupBy("stars").agg(
         F.count(F.lit(1)).alias("stores"), *[
             F.sum(c).alias(c) for c in ("total_ratings", "positive_ratings", "negative_ratings")])
     best = _global_list(by_star, ["stars"], by_star.columns, "store_performance")

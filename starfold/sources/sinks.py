@@ -9,8 +9,9 @@ from starfold.sources.tables import table_path
 
 
 def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
-                mode: str = "errorifexists") -> str:
-    """Write ``df`` as table ``name`` under ``root`` and return its path.
+                mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as table ``name`` under ``root``, with a folder for each value of the columns
+    ``partition_by``, and return its path.
 
     Known tables are cast to their declared schema first, so a merge can never publish a
     drifted type. The default mode refuses to replace an existing table: publish a new ``root``
@@ -20,7 +21,7 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
         schema = struct_type(name)
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     path = table_path(root, name, fmt)
-    df.write.mode(mode).format(fmt).save(path)
+    df.write.mode(mode).format(fmt).save(path, partitionBy=list(partition_by) or None)
     return path
 
 

@@ -8,6 +8,7 @@ from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
 from starfold.operators import user_analytics as ua
+from starfold.plans import jobs
 from starfold.plans import reports as rp
 from starfold.sources.tables import load_tables
 from tests.conftest import data_dir, rows_of_spark
@@ -117,3 +118,16 @@ def test_admin_reports_sections(spark, scale):
     flat_rows = pf.store_performance(t).agg(F.count("*"), F.sum("total_ratings"))
     assert rows_of_spark(every) == rows_of_spark(flat_rows)
     assert ana.first()["store_count"] == t.stores.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("report, entries", [
+    ("admin_analytics", "store_performance"), ("owner_analytics", "customer_segments")])
+def test_every_entry_is_written_beside_the_report(spark, scratch_dir, scale, report, entries):
+    root = data_dir(scale)
+    got = getattr(jobs, report)(spark, root, out_dir=scratch_dir)
+    want = getattr(jobs, entries)(spark, root)
+    written = spark.read.parquet(f"{scratch_dir}/{entries}.parquet")
+    assert rows_of_spark(written.select(want.columns)) == rows_of_spark(want)
+    assert rows_of_spark(got) == rows_of_spark(getattr(rp, report)(load_tables(spark, root)))
+    assert rows_of_spark(spark.read.parquet(f"{scratch_dir}/{report}.parquet")) == rows_of_spark(got)
