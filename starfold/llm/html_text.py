@@ -2,9 +2,14 @@
 
 A streaming parser turns a page into lines, one per block element, and counts the characters and
 tags of each. Their ratio, smoothed by a Gaussian along the page, is high over running text and low
-over menus and lists of links. The lines above the page's threshold show which region holds the
-article; all lines of that region are kept, short ones too. Elements that never hold article text
-(navigation, forms, scripts, adverts, reader comments and so on) are left out wherever they stand.
+over menus and lists of links. The lines above the page's threshold show which regions hold the
+article; all lines of these regions and of the regions beside them are kept, short ones too. On pages
+without regions the text is all of the innermost container around the lines above the threshold.
+
+Elements that never hold article text (navigation, forms, scripts and so on) are left out wherever
+they stand. So are elements whose class, id or role names an advert, reader comments or the like,
+unless an article stands inside: then the name belongs to the layout. Comments and teasers that are
+articles themselves are therefore kept, since nothing tells them from the page's own for sure.
 
 Null and empty pages have an empty text. Pages are read one by one: repeated rows and repeated or
 null ids give a row each. Unclosed and misnested tags are closed by the elements around them.
@@ -33,6 +38,7 @@ SKIPPED = frozenset(
 # An element that a new element of the same kind closes if it was left open.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 REGIONS = frozenset(("article", "main"))
+CONTAINERS = frozenset(("body", "div", "section"))
 # Words in class, id or role that mark an element as something beside the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|"
@@ -47,24 +53,30 @@ GAUSSIAN /= GAUSSIAN.sum()
 
 
 class PageLines(HTMLParser):
-    """The lines of a page: text, number of tags, and the region each stands in."""
+    """The lines of a page: text, number of tags, and the outermost region each stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[str] = []
-        self.regions: list[tuple[int, int]] = []  # depth and number of each open region
+        self.region = 0  # depth of the outermost open region, or 0
         self.n_regions = 0
         self.skip = 0  # depth of the skipped element that is open, or 0
+        # Open marked elements: depth, lines and containers before them, and the text they interrupt.
+        self.marked: list[tuple[int, int, int, list[str]]] = []
+        self.around: list[list[int]] = []  # open containers: depth, first line, lines of their own
+        self.containers: list[tuple[int, int]] = []  # first line and end of each closed container
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            region = self.regions[-1][1] if self.regions else 0
-            self.lines.append((text, self.tags, region))
+            self.lines.append((text, self.tags, self.n_regions if self.region else 0))
             self.tags = 0
+            block = next((i for i in range(len(self.open), 0, -1) if self.open[i - 1] not in INLINE), 0)
+            if self.around and self.around[-1][0] == block:
+                self.around[-1][2] += 1
         self.text = []
 
     def close_to(self, depth: int) -> None:
@@ -72,8 +84,23 @@ class PageLines(HTMLParser):
         del self.open[depth:]
         if self.skip > depth:
             self.skip = 0
-        while self.regions and self.regions[-1][0] > depth:
-            self.regions.pop()
+        if self.region > depth:
+            self.region = 0
+        while self.around and self.around[-1][0] > depth:
+            _, first, own = self.around.pop()
+            # A container that is a single paragraph itself has its neighbours in the next one.
+            if len(self.lines) - first > own or own > 1:
+                self.containers.append((first, len(self.lines)))
+        while self.marked and self.marked[-1][0] > depth:
+            _, n_lines, n_containers, self.text = self.marked.pop()
+            self.tags += sum(tags for _, tags, _ in self.lines[n_lines:])
+            del self.lines[n_lines:], self.containers[n_containers:]
+
+    def keep_marked(self) -> None:
+        """An article begins: the marked elements around it are layout."""
+        self.text = [piece for *_, text in self.marked for piece in text]
+        self.marked.clear()
+        self.end_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -90,12 +117,20 @@ class PageLines(HTMLParser):
         self.open.append(tag)
         if self.skip:
             return
-        if tag in SKIPPED or (tag == "header" and not self.regions) or (
-                tag not in ("html", "body", "main") and self.is_marked(attrs)):
+        if tag in SKIPPED:
             self.skip = len(self.open)
-        elif tag in REGIONS or ("role", "main") in attrs:
-            self.n_regions += 1
-            self.regions.append((len(self.open), self.n_regions))
+        elif tag in REGIONS or ("role", "main") in attrs or ("role", "article") in attrs:
+            if self.marked:
+                self.keep_marked()
+            if not self.region:
+                self.n_regions += 1
+                self.region = len(self.open)
+        elif (tag == "header" and not self.region) or (
+                tag not in ("html", "body") and self.is_marked(attrs)):
+            self.marked.append((len(self.open), len(self.lines), len(self.containers), self.text))
+            self.text = []
+        if tag in CONTAINERS and not self.region:
+            self.around.append([len(self.open), len(self.lines), 0])
 
     @staticmethod
     def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
@@ -138,6 +173,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
+    page.close_to(0)
     return "\n".join(content_lines(page.lines))
 
 

@@ -53,6 +53,22 @@ def test_html_keeps_the_article_only():
     assert html_text.main_text(None) == html_text.main_text("<p> </p>") == ""
 
 
+LONG = "A long paragraph of running text that goes on for quite a while without any tag. " * 4
+WHOLE = f"Title\n{LONG.strip()}\nShort end."
+BODY = f"<h1>Title</h1><p>{LONG}</p><p>Short end.</p>"
+MENU = '<nav><a href="/">Home</a></nav><div class="sidebar"><p>Aside</p></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="site has-sidebar">{MENU}<article>{BODY}</article></div>',
+    f'<article class="post category-social tag-search">{BODY}</article>',
+    f'<div class="layout sidebar"><div class="widget">{MENU}<main>{BODY}</main></div></div>',
+    f'<div id="search"><div role="main" class="menu">{BODY}</div></div><div class="ad">Buy</div>',
+])
+def test_html_layout_names_do_not_hide_an_article(page):
+    assert html_text.main_text(f"<body>{page}<footer>Us</footer></body>") == WHOLE
+
+
 @pytest.mark.parametrize("num", [80, 90])
 def test_similar_sets_share_a_signature(num):
     like, rng = jaccard_join.Similarity(num, 100), np.random.default_rng(0)
