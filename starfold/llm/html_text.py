@@ -150,8 +150,8 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
-def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
-    """The lines of the region that holds most of the text above the page's threshold."""
+def content_lines(lines: list[tuple[str, int, int]], containers: list[tuple[int, int]]) -> list[str]:
+    """The lines of the regions, or else of the container, with the text above the threshold."""
     if not lines:
         return []
     sizes = np.array([len(text) for text, _, _ in lines], float)
@@ -159,12 +159,12 @@ def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
     smooth = np.convolve(ratios, GAUSSIAN, "full")[3:-3]
     dense = smooth >= min(smooth.std(), smooth.max())
     regions = np.array([region for _, _, region in lines])
-    best = int(np.bincount(regions, sizes * dense).argmax())
-    if best:
-        return [text for text, _, region in lines if region == best]
-    # A page without an article element: from the first dense line to the last.
-    first, last = np.flatnonzero(dense & (regions == 0))[[0, -1]]
-    return [text for text, _, _ in lines[first:last + 1]]
+    weights = sizes * dense
+    in_regions = weights[regions > 0].sum() >= weights[regions == 0].sum()
+    first, last = np.flatnonzero(dense & (regions > 0) if in_regions else dense)[[0, -1]]
+    start, end = min(((a, b) for a, b in containers if a <= first and last < b),
+                     key=lambda c: c[1] - c[0], default=(0, len(lines)))
+    return [text for text, _, region in lines[start:end] if region or not in_regions]
 
 
 def main_text(html: str | None) -> str:
@@ -174,7 +174,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     page.close_to(0)
-    return "\n".join(content_lines(page.lines))
+    return "\n".join(content_lines(page.lines, page.containers))
 
 
 def extract(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url"),

@@ -69,6 +69,21 @@ def test_html_layout_names_do_not_hide_an_article(page):
     assert html_text.main_text(f"<body>{page}<footer>Us</footer></body>") == WHOLE
 
 
+PARTS = "".join(f"<p>Part {i}.</p>" for i in range(9))
+
+
+@pytest.mark.parametrize("page", [
+    f"<main><h1>Title</h1><p>Intro</p><article><p>{LONG}</p>{PARTS}</article></main>",
+    f"<article><h1>Title</h1><p>Intro</p></article><article><div><p>{LONG}</p></div></article>"
+    f"<article>{PARTS}</article>",
+    f"<div><a href=/>Home</a></div><div><h1>Title</h1><p>Intro</p><p>{LONG}</p>{PARTS}</div>",
+])
+def test_html_keeps_every_part_of_the_text(page):
+    parts = [f"Part {i}." for i in range(9)]
+    assert html_text.main_text(f"<body>{page}</body>").split("\n") == [
+        "Title", "Intro", LONG.strip(), *parts]
+
+
 @pytest.mark.parametrize("num", [80, 90])
 def test_similar_sets_share_a_signature(num):
     like, rng = jaccard_join.Similarity(num, 100), np.random.default_rng(0)
