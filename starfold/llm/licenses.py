@@ -118,7 +118,7 @@ RULE_SCHEMA = StructType([
 
 # One of these occurs wherever some rule can match.
 GATE = (r"licen[cs]|copyright|rights reserved|cc by|spdx|public domain|warranty|permission is|"
-        r"redistribution and| (?:mit|bsd|isc|a?gpl|lgpl|[me]pl|cc0|zlib|wtfpl|odbl|eupl|cddl|"
+        r"redistribution and| (?:mit|bsd|isc|(?:a|l)?gplv?[0-9]?|[me]pl|cc0|zlib|wtfpl|odbl|eupl|cddl|"
         r"apache|creative commons) ")
 
 

@@ -1,9 +1,12 @@
 """Line dedup, HTML text, signatures, components, policies and the pipeline's stages."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 
-from starfold.llm import html_text, jaccard_join, line_dedup, quality_rules
+from starfold.llm import html_text, jaccard_join, licenses, line_dedup, quality_rules
 from tests.llm.conftest import PASSAGE
 
 
@@ -84,6 +87,28 @@ def test_html_keeps_every_part_of_the_text(page):
         "Title", "Intro", LONG.strip(), *parts]
 
 
+def example(pattern, rng):
+    """A text that ``pattern`` matches, with its options and alternatives drawn at random."""
+    pattern = re.sub(r"\(\?<!.*?\)", "", pattern)
+    pattern = re.sub(r"\[0-9\]\{2\}", "11", pattern)
+    pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern)
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        words = rng.choice(group[1].split("|")) if not group[2] or rng.random() < 0.5 else ""
+        # An option within the group is settled before the group itself may go.
+        words = re.sub(r"(.)\?", lambda m: rng.choice((m[1], "")), words)
+        pattern = pattern[:group.start()] + words + pattern[group.end():]
+    return re.sub(r"(.)\?", lambda m: rng.choice((m[1], "")), pattern)
+
+
+def test_every_license_rule_is_tried_on_its_own_examples():
+    rng = random.Random(3)
+    for rule in licenses.signatures():
+        for _ in range(20):
+            text = f" {example(rule.pattern, rng)} "
+            assert re.search(rf"(?<= ){rule.pattern}(?= )", text), (rule, text)
+            assert re.search(licenses.GATE, text) and rule.keyword in text, (rule, text)
+
+
 @pytest.mark.parametrize("num", [80, 90])
 def test_similar_sets_share_a_signature(num):
     like, rng = jaccard_join.Similarity(num, 100), np.random.default_rng(0)
