@@ -28,7 +28,7 @@ BASE_PHRASES = {
 
 # How a family is written, as a regular expression over words joined by single spaces.
 FAMILIES = {
-    "apache-2.0": r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?",
+    "apache-2.0": r"apache(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?",
     "mit": r"mit",
     "bsd-2-clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd-3-clause": r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
@@ -64,6 +64,13 @@ FAMILIES = {
     "cddl": r"(?:common development and distribution license|cddl)",
 }
 
+# Families named without their version; every detection of a version around them suppresses theirs.
+UNVERSIONED = {
+    "apache": r"apache(?: software)?(?: licen[cs]e)?",
+    "mpl": r"(?:mozilla public licen[cs]e|mpl)",
+    "epl": r"(?:eclipse public licen[cs]e|epl)",
+}
+
 # How a license is applied: pattern around the family, keyword that must occur, priority (a higher
 # one suppresses what lies inside it) and how sure the detection is.
 PHRASES = (
@@ -75,10 +82,39 @@ PHRASES = (
     (r"licen[cs]e {}", "licen", 2, 0.7),
     (r"licencia {}", "licencia", 2, 0.7),
     (r"{} licen[cs]ed?", "licen", 2, 0.7),
-    (r"subject to (?:the )?{}", "subject to", 2, 0.7),
+    (r"subject to (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}", "subject to", 2, 0.7),
     (r"see (?:the )?{} (?:for|file|text)", "see", 2, 0.6),
 )
+# Families whose name alone is a title, and the words that spell it out.
+TITLES = {
+    "apache-2.0": "apache", "mpl-1.1": "mozilla public", "mpl-2.0": "mozilla public",
+    "epl-1.0": "eclipse public", "epl-2.0": "eclipse public", "agpl-3.0": "affero general public",
+    "lgpl-2.1": "lesser general public", "lgpl-3.0": "lesser general public",
+    "gpl-2.0": "general public", "gpl-3.0": "general public", "cc-by-sa": "creative commons",
+    "cc-by-nc": "creative commons", "cc-by-nd": "creative commons", "cc-by": "creative commons",
+    "cc0": "cc0", "artistic-2.0": "artistic license", "boost-1.0": "boost software",
+    "wtfpl": "public license", "ofl-1.1": "open font license", "odbl": "open database license",
+    "eupl": "european union public", "postgresql": "postgresql licen",
+    "python-2.0": "python software foundation", "cddl": "common development",
+}
+# The general license's name also ends the names of its sisters.
+NOT_SISTER = r"(?<!lesser )(?<!library )(?<!affero )"
+PUBLISHED = r" general public license as published by the free software foundation(?: inc)? "
 NOTICES = (
+    (r"gnu" + PUBLISHED + r"(?:either )?version 2", "published by", "gpl-2.0", 4, 0.95),
+    (r"gnu" + PUBLISHED + r"(?:either )?version 3", "published by", "gpl-3.0", 4, 0.95),
+    (r"lesser" + PUBLISHED + r"(?:either )?version 2 1", "published by", "lgpl-2.1", 4, 0.95),
+    (r"lesser" + PUBLISHED + r"(?:either )?version 3", "published by", "lgpl-3.0", 4, 0.95),
+    (r"apache(?: software)? licen[cs]e", "apache", "apache", 1, 0.5),
+    (r"mozilla public licen[cs]e", "mozilla public", "mpl", 1, 0.5),
+    (r"eclipse public licen[cs]e", "eclipse public", "epl", 1, 0.5),
+    (r"permission to use copy modify and(?: or)? distribute this software for any purpose",
+     "permission", "isc", 4, 0.9),
+    (r"permission is hereby granted free of charge to any person or organization", "permission",
+     "boost-1.0", 5, 0.95),
+    (r"this is free and unencumbered software released into the public domain", "unencumbered",
+     "unlicense", 4, 0.95),
+    (r"in no event will the authors be held liable for any damages", "held liable", "zlib", 4, 0.9),
     (r"copyright (?:c )?(?:19|20)[0-9]{2}", "copyright", "copyright", 2, 0.5),
     (r"permission is hereby granted free of charge to any person", "permission", "mit", 4, 0.95),
     (r"redistribution and use in source and binary forms", "redistribution", "bsd", 4, 0.95),
@@ -101,9 +137,13 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """Every rule in order of priority: each family in each phrase, notices and base phrases."""
+    """Every rule in order of priority: each family in each phrase, titles, notices and base phrases."""
     rules = [Signature(word, phrase.format(family), label, rank, sure)
              for label, family in FAMILIES.items() for phrase, word, rank, sure in PHRASES]
+    rules += [Signature(word, phrase.format(family), label, 1, min(sure, 0.6))
+              for label, family in UNVERSIONED.items() for phrase, word, _, sure in PHRASES]
+    rules += [Signature(word, (NOT_SISTER if label.startswith("gpl") else "") + FAMILIES[label],
+                        label, 2, 0.7) for label, word in TITLES.items()]
     rules += [Signature(word, pattern, label, rank, sure)
               for pattern, word, label, rank, sure in NOTICES]
     rules += [Signature(phrase, phrase, label, 0, 0.5, True)
@@ -117,7 +157,7 @@ RULE_SCHEMA = StructType([
     StructField("confidence", DoubleType()), StructField("base", StringType())])
 
 # One of these occurs wherever some rule can match.
-GATE = (r"licen[cs]|copyright|rights reserved|cc by|spdx|public domain|warranty|permission is|"
+GATE = (r"licen[cs]|copyright|rights reserved|cc by|spdx|public domain|warranty|permission (?:is|to)|held liable|"
         r"redistribution and| (?:mit|bsd|isc|(?:a|l)?gplv?[0-9]?|[me]pl|cc0|zlib|wtfpl|odbl|eupl|cddl|"
         r"apache|creative commons) ")
 

@@ -106,7 +106,29 @@ def test_every_license_rule_is_tried_on_its_own_examples():
         for _ in range(20):
             text = f" {example(rule.pattern, rng)} "
             assert re.search(rf"(?<= ){rule.pattern}(?= )", text), (rule, text)
-            assert re.search(licenses.GATE, text) and rule.keyword in text, (rule, text)
+            assert re.search(licenses.GATE, text), (rule, text)
+            # Titles are tried only where the name is spelled out.
+            title = rule.label in licenses.TITLES and rule.keyword == licenses.TITLES[rule.label]
+            assert title or rule.keyword in text, (rule, text)
+
+
+def test_license_headers_and_titles(spark):
+    notices = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "Apache License, Version 2.0, January 2004": "apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0",
+        "Licensed under the Apache License.": "apache", "Released under the MPL.": "mpl",
+        "Available under the Eclipse Public License": "epl", "Released under the GPLv3": "gpl-3.0",
+        "distributed under LGPLv3": "lgpl-3.0", "Eclipse Public License - v 2.0": "epl-2.0",
+        "GNU Lesser General Public License, Version 3, 29 June 2007": "lgpl-3.0",
+        "GNU General Public License as published by the Free Software Foundation; either version 2":
+            "gpl-2.0",
+        "Apache helicopters fly; see the map for more.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")
+    found = {r["doc_id"]: {d["label"] for d in r["detections"] if not d["base"]}
+             for r in licenses.detect(docs).collect()}
+    assert found == {i: {label} - {None} for i, label in enumerate(notices.values())}
 
 
 @pytest.mark.parametrize("num", [80, 90])
