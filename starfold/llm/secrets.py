@@ -97,18 +97,19 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def _with_ownership(found: DataFrame) -> DataFrame:
-    """Add ``live`` to each match, and ``live`` null to the documents' own rows."""
-    live = materialize(ownership(found).select(
-        "value", "n", (F.col("owners") <= MAX_OWNERS).alias("live")), "secret-owners")
-    return join_facts(found.filter("kind is not null"), live, ["value"], "n").unionByName(
-        found.filter("kind is null").withColumn("live", F.lit(None).cast("boolean")))
+    """Add ``repositories``, ``owners`` and ``live`` to each match; the documents' own rows have none."""
+    counts = materialize(ownership(found).withColumn(
+        "live", F.col("owners") <= MAX_OWNERS), "secret-owners")
+    return join_facts(found.filter("kind is not null"), counts, ["value"], "n").unionByName(
+        found.filter("kind is null"), allowMissingColumns=True)
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
          repository: Column | None = None, owner: Column | None = None,
          kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """Per document: ``doc_id`` and ``secrets``, sorted structs of ``start``, ``rank`` (place of
-    the kind in ``kinds``), ``end`` (exclusive), ``kind`` and ``live``."""
+    the kind in ``kinds``), ``end`` (exclusive), ``kind``, ``live``, and the numbers of distinct
+    ``repositories`` and ``owners`` that hold the value."""
     found = materialize(candidates(
         docs, doc_id, text, repository if repository is not None else F.lit(""),
         owner if owner is not None else F.lit(""), kinds), "secrets")
@@ -117,6 +118,6 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     always = F.col("kind").isin([n for n, k in enumerate(kinds) if k.always])
     secret = F.when(always | F.col("live"), F.struct(
         "start", F.col("kind").alias("rank"), "end", F.get(names, F.col("kind")).alias("kind"),
-        "live"))
+        "live", "repositories", "owners"))
     return judged.groupBy("doc").agg(F.sort_array(F.collect_set(secret)).alias("secrets")).select(
         F.col("doc.id").alias(doc_id), "secrets")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from starfold.llm import html_text, jaccard_join, licenses, line_dedup, quality_rules
+from starfold.llm import html_text, jaccard_join, licenses, line_dedup, quality_rules, secrets
 from tests.llm.conftest import PASSAGE
 
 
@@ -131,6 +131,19 @@ def test_license_headers_and_titles(spark):
     assert found == {i: {label} - {None} for i, label in enumerate(notices.values())}
 
 
+def test_secrets_tell_how_many_repositories_and_owners_hold_them(spark):
+    # Made-up credentials that open nothing.
+    rows = [(i, "password=copied-by-one-owner", "ann", f"ann/{i}") for i in range(4)]
+    rows += [(4, "password=in-a-single-place", "ann", "ann/0")]
+    rows += [(5 + i, "password=published-example", f"owner{i}", f"owner{i}/a") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, owner string, repository string")
+    found = secrets.scan(docs, repository=docs.repository, owner=docs.owner).collect()
+    got = {r["doc_id"]: [(s["repositories"], s["owners"], s["live"]) for s in r["secrets"]]
+           for r in found}
+    assert got == {**{i: [(4, 1, True)] for i in range(4)}, 4: [(1, 1, True)],
+                   **{i: [(3, 3, False)] for i in range(5, 8)}}
+
+
 @pytest.mark.parametrize("num", [80, 90])
 def test_similar_sets_share_a_signature(num):
     like, rng = jaccard_join.Similarity(num, 100), np.random.default_rng(0)
