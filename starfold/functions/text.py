@@ -14,10 +14,11 @@ DASH_TAG_DOMAINS = ("yahoo.com",)
 
 # Local part: 1-64 letters of any script, ASCII digits or . _ % + - ' ; no leading, trailing or
 # doubled dot. Domain: two or more dot-separated labels of ASCII letters, digits and inner
-# hyphens, the last one at least two letters. One @ only; whitespace never matches.
+# hyphens, the last one at least two letters. One @ only; whitespace never matches. Labels are taken
+# possessively: a plain repeated group would need a stack frame for each of them.
 EMAIL_PATTERN = (
     r"^(?!\.)(?!.*\.\.)[\p{L}0-9._%+'\-]{1,64}(?<!\.)@"
-    r"(?:[A-Za-z0-9](?:[A-Za-z0-9\-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}\z"
+    r"(?:[A-Za-z0-9](?:[A-Za-z0-9\-]*[A-Za-z0-9])?\.)++[A-Za-z]{2,}\z"
 )
 
 # A star value as sent: optional sign, ASCII digits only, valued 1 to 5 (leading zeros allowed).

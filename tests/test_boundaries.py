@@ -47,6 +47,15 @@ def test_round_half_away_on_exact_fraction(spark):
     assert df.select(round_ratio(F.col("n"), F.col("d"), 2)).collect()[4][0] == 0.33
 
 
+def test_very_long_emails_get_a_verdict(spark):
+    # Made-up addresses of 10 MB, far beyond what a mail server takes.
+    labels = "ab." * 3_300_000
+    emails = [f"a@{labels}com", f"a@{labels}c", f"a@{'a-' * 5_000_000}b.com", "a" * 10_000_000 + "@b.com"]
+    df = spark.createDataFrame(list(enumerate(emails)), "i int, email string")
+    got = {r["i"]: r["ok"] for r in df.select("i", is_valid_email("email").alias("ok")).collect()}
+    assert got == {0: True, 1: False, 2: True, 3: False}
+
+
 @pytest.mark.parametrize("n,label", [(4, "low"), (5, "medium"), (9, "medium"), (10, "high")])
 def test_confidence_thresholds(spark, n, label):
     t = tables(spark, [user(i) for i in range(1, n + 1)], [store(1)],
