@@ -43,7 +43,7 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 KINDS = BASE_KINDS + (
-    Kind("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
+    Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
     Kind("prefixed", r"\b(?:gh[pousr]_|xox[abprs]-|sk_live_|glpat-|npm_)[A-Za-z0-9_-]{16,}", 0, 1),
     Kind("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
     # Upper case, lower case and a digit in one run: a random string rather than a word.

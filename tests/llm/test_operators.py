@@ -1,12 +1,13 @@
 """Line dedup, HTML text, signatures, components, policies and the pipeline's stages."""
 
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 
-from starfold.llm import html_text, jaccard_join, licenses, line_dedup, quality_rules, secrets
+from starfold.llm import html_text, jaccard_join, licenses, line_dedup, quality_rules, secrets, token_files
 from tests.llm.conftest import PASSAGE
 
 
@@ -144,6 +145,37 @@ def test_secrets_tell_how_many_repositories_and_owners_hold_them(spark):
                    **{i: [(3, 3, False)] for i in range(5, 8)}}
 
 
+def test_secrets_in_very_long_texts(spark):
+    # Made-up key headers and values, repeated far beyond any real text.
+    texts = ["-----BEGIN " + "AB " * 3_000_000 + "PRIVATE KEY-----", "-----BEGIN " + "AB " * 3_000_000,
+             "password=" + "a1B" * 3_000_000, "-----BEGIN RSA PRIVATE KEY-----"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: [(s["kind"], s["end"]) for s in r["secrets"]] for r in secrets.scan(docs).collect()}
+    assert found[0] == [("private_key", len(texts[0]))] and found[1] == []
+    assert found[2][0] == ("assign", len(texts[2])) and found[3] == [("private_key", 31)]
+
+
+def test_marks_after_any_letter_are_encoded_like_the_library():
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [f"{start}{chr(c)}{mark}" for c in range(0x3100) if chr(c).isalpha()
+             for start in ("", "al") for mark in ".,!"]
+    want = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [words.encode(t) for t in texts] == [np.array(w.ids, "<u4").tobytes() for w in want]
+
+
+def test_token_files_keep_the_type_of_ids_and_read_single_documents(spark):
+    docs = spark.createDataFrame([("b", "two words"), ("a", "one"), ("c", None)],
+                                 "doc_id string, text string")
+    manifest = token_files.write_token_files(
+        docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    every = {r["doc_id"]: bytes(r["data"]) for r in token_files.read_token_files(manifest).collect()}
+    assert sorted(every) == ["a", "b", "c"] and every["c"] == np.array([2], "<u4").tobytes()
+    for row in manifest.collect():
+        file = token_files.TokenFile(row["path"])
+        assert file.docs[0].as_py() == row["first"]
+        assert all(file.data(i) == every[file.docs[i].as_py()] for i in reversed(range(len(file))))
+
+
 @pytest.mark.parametrize("num", [80, 90])
 def test_similar_sets_share_a_signature(num):
     like, rng = jaccard_join.Similarity(num, 100), np.random.default_rng(0)
