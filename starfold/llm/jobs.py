@@ -15,8 +15,11 @@ from starfold.llm import html_text as ht
 from starfold.llm import jaccard_join as jj
 from starfold.llm import licenses as lc
 from starfold.llm import line_dedup as ld
+from starfold.llm import minhash_dedup as md
 from starfold.llm import quality_rules as qr
+from starfold.llm import ranked_search as rk
 from starfold.llm import secrets as sc
+from starfold.llm import spelling as sp
 from starfold.llm import token_counts as tc
 from starfold.llm import token_files as tf
 from starfold.sources.tables import table_path
@@ -131,3 +134,18 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document that keeps text of its own, without passages that stand in earlier ones."""
     return ld.dedup_lines(read(spark, root, "documents"), removed="n_removed_lines").select(
         "doc_id", "text", "n_removed_lines")
+
+
+def minhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 three-word shingles, and the one of each to keep."""
+    return md.near_duplicates(read(spark, root, "documents"), size=3, num=85, den=100)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each item of the evaluation set best."""
+    return rk.search(read(spark, root, "documents"), read(spark, root, "benchmark"), k=20)
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the documents with their near words and the form that is written most often."""
+    return sp.spelling_variants(sp.letter_runs(read(spark, root, "documents")))
