@@ -44,6 +44,14 @@ def mean_or(total: Column | str, count: Column | str, default: float | None) ->
     return m if default is None else F.coalesce(m, F.lit(float(default)))
 
 
+def fraction_order(num: Column, den: Column) -> Column:
+    """A value that orders fractions of 0 to 1 exactly, for whole numbers below 2^31: two digits of the
+    quotient to the base 2^31. Doubles would make close fractions of large numbers equal."""
+    base = F.lit(1 << 31)
+    digit, rest = F.floor((num * base - F.pmod(num * base, den)) / den), F.pmod(num * base, den)
+    return F.struct(digit.alias("high"), F.floor((rest * base - F.pmod(rest * base, den)) / den).alias("low"))
+
+
 def _dec(c: Column) -> Column:
     return c.cast("decimal(20,0)")
 

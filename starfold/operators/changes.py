@@ -21,7 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfold.functions.measures import mean_or, ts_ntz
 from starfold.functions.text import canonical_email, parse_star
+from starfold.operators.new_rows import find_targets
 from starfold.operators.sequence import number_rows
 from starfold.operators.validation import (
     distinct_requests,
@@ -51,6 +53,25 @@ def _max_id(df: DataFrame) -> int:
     return int(value or 0)
 
 
+def _known_since(df: DataFrame, key: str, since: str) -> DataFrame:
+    """Distinct ids of ``df`` as ``key``, and ``since``, from when on they exist. Rows that an earlier
+    feed added carry it in a column ``born``; all others have always been there."""
+    always = ts_ntz("0001-01-01 00:00:00")
+    born = F.coalesce("born", always) if "born" in df.columns else always
+    return df.groupBy(F.col("id").alias(key)).agg(F.min(born).alias(since))
+
+
+def _unknown(since: str) -> Column:
+    """True if the request's row did not exist at its ``ts``."""
+    return F.coalesce(F.col(since) > F.col("ts"), F.col(since).isNull())
+
+
+def with_birth(table: DataFrame, before: DataFrame) -> DataFrame:
+    """Mark the rows of ``table`` that ``before`` lacks with the time they were added (``born``), so
+    that requests of other feeds see them from then on only."""
+    return table.withColumn("born", F.when(F.col("id") > _max_id(before), F.col("created_at")))
+
+
 def _first_per(df: DataFrame, key: str, eligible: Column, alias: str) -> DataFrame:
     """Per ``key``, the smallest (ts, seq) among eligible rows (partially aggregated)."""
     return df.filter(eligible).groupBy(key).agg(F.min(_order()).alias(alias))
@@ -110,12 +131,13 @@ def create_stores(t: Tables, requests: DataFrame) -> MergeResult:
         "valid", F.size("errors") == 0
     )
     owners = t.users.groupBy(F.col("id").alias("owner_id")).agg(
-        F.max(F.coalesce(F.col("role") == "store_owner", F.lit(False))).alias("is_store_owner"))
+        F.max(F.coalesce(F.col("role") == "store_owner", F.lit(False))).alias("is_store_owner")
+    ).join(_known_since(t.users, "owner_id", "owner_since"), "owner_id")
     no_owner = F.col("owner_id").isNull() | (F.col("owner_id") == 0)
     reqs = reqs.join(owners, "owner_id", "left").withColumn(
         "owner_check",
         F.when(no_owner, None)
-        .when(F.col("is_store_owner").isNull(), "unknown_owner")
+        .when(_unknown("owner_since"), "unknown_owner")
         .when(~F.col("is_store_owner"), "owner_not_store_owner"),
     )
     taken = t.stores.select(canonical_email("email").alias("canonical")).filter(
@@ -152,13 +174,12 @@ def update_profiles(t: Tables, changes: DataFrame) -> MergeResult:
     Checks never depend on earlier edits, so each field ends as its last accepted value and
     updated_at as the last accepted request's ts."""
     reqs = distinct_requests(changes)
-    known = t.users.select(F.col("id").alias("user_id")).distinct().withColumn("known", F.lit(True))
-    reqs = reqs.join(known, "user_id", "left")
+    reqs = reqs.join(_known_since(t.users, "user_id", "user_since"), "user_id", "left")
     name_bad = _given("name") & ((F.length("name") < 20) | (F.length("name") > 60))
     addr_bad = _given("address") & (F.length("address") > 400)
     mode = F.col("mode")
     reason = (
-        F.when(F.col("known").isNull(), "unknown_user")
+        F.when(_unknown("user_since"), "unknown_user")
         .when(mode == "patch",
               F.when(~_given("name") & ~_given("address"), "nothing_to_update")
               .when(name_bad, "name_length").when(addr_bad, "address_length"))
@@ -219,19 +240,23 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int,
     # they are dropped inside the pair window (adjacent in (ts, seq) order) rather than by a
     # separate shuffle of the whole feed on seq. Only the refused subset is deduplicated here.
     reqs = changes.withColumn("value", parse_star(F.col("rating")))
-    users = t.users.select(F.col("id").alias("user_id")).distinct().withColumn("known_user", F.lit(True))
-    stores = t.stores.select(F.col("id").alias("store_id")).distinct().withColumn("known_store", F.lit(True))
+    users = _known_since(t.users, "user_id", "user_since")
+    stores = _known_since(t.stores, "store_id", "store_since")
     rows = t.ratings.select(F.col("id").alias("rating_id"), F.col("user_id").alias("row_user"),
                             F.col("store_id").alias("row_store"))
-    reqs = (reqs.join(users, "user_id", "left").join(stores, "store_id", "left")
-            .join(rows, "rating_id", "left"))
     action = F.col("action")
-    by_id = action.isin("edit", "delete")
+    by_id = F.coalesce(action.isin("edit", "delete"), F.lit(False))
+    # Only requests that name a rating look for it; the null ids of the rest would meet in one task.
+    # The same holds for stores.
+    named = reqs.filter(by_id).join(rows, "rating_id", "left").withColumn(
+        "store_since", F.lit(None).cast("timestamp_ntz"))
+    stored = reqs.filter(~by_id).join(stores, "store_id", "left")
+    reqs = named.unionByName(stored, allowMissingColumns=True).join(users, "user_id", "left")
     static = (
         F.when(~F.coalesce(action.isin(*ACTIONS), F.lit(False)), "unknown_action")
-        .when(F.col("known_user").isNull(), "unknown_user")
+        .when(_unknown("user_since"), "unknown_user")
         .when(action.isin("submit", "edit") & F.col("value").isNull(), "invalid_rating")
-        .when((action == "submit") & F.col("known_store").isNull(), "unknown_store")
+        .when((action == "submit") & _unknown("store_since"), "unknown_store")
         .when((action == "delete_by_store") & F.col("store_id").isNull(), "not_found")
         .when(by_id & F.col("rating_id").isNull(), "not_found")
         .when(by_id & F.col("row_user").isNotNull() & (F.col("row_user") != F.col("user_id")),
@@ -256,8 +281,7 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int,
     return events, rejects, h, reqs
 
 
-def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = False
-                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _resolve_pairs(t: Tables, events: DataFrame, h: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Closed-form run of each pair's state machine.
 
     Per pair (ordered by ts, seq): a submit always applies (an insert when the pair has no
@@ -265,11 +289,11 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
     with that id is the pair's current row. The snapshot row dies at the pair's first delete
     (by store, or by its id), so a by-id request on it applies exactly before that point; after
     it, presence is decided by the last submit or delete. Requests naming ids of rows inserted
-    in this run are attached to their pair by ``merge_rating_changes`` with an assumed outcome.
-    ``with_current`` adds ``current_before``, the id of the pair's row before each request.
+    in this run are attached to their pair by ``merge_rating_changes``, which knows that they apply.
     Returns the judged requests, the inserted rows, and the cached frame behind both.
     """
-    snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"))
+    snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"),
+                            F.col("rating").alias("orig_rating"))
     ev = events.join(snap, ["user_id", "store_id"], "left")
     exists0 = F.col("orig_id").isNotNull()
     ordered = Window.partitionBy("user_id", "store_id").orderBy("ts", "seq")
@@ -285,12 +309,10 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
                                    | ((F.col("kind") == "X") & ~F.col("new_ref")))
     ev = ev.withColumn("kill", F.min(F.when(aimed_at_snapshot, order)).over(whole))
     is_kill = F.coalesce(order == F.col("kill"), F.lit(False))
-    # assumed outcome of requests on rows inserted in this run (verified by the caller)
-    new_ok = F.coalesce(F.col("assumed_ok"), F.lit(False))
     setter = (F.when(F.col("kind") == "S", F.lit("S"))
               .when(F.col("kind") == "D", F.lit("D"))
               .when((F.col("kind") == "X") & ~F.col("new_ref") & is_kill, F.lit("D"))
-              .when((F.col("kind") == "X") & F.col("new_ref") & new_ok, F.lit("D")))
+              .when((F.col("kind") == "X") & F.col("new_ref"), F.lit("D")))
     ev = ev.withColumn("setter", setter).withColumn(
         "prev_setter", F.last("setter", ignorenulls=True).over(running))
     present = F.when(F.col("prev_setter").isNull(), exists0).otherwise(F.col("prev_setter") == "S")
@@ -301,7 +323,7 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
         .when(F.col("kind") == "D", F.col("present_before"))
         .when(~F.col("new_ref"), exists0 & F.when(F.col("kind") == "X", is_kill)
               .otherwise(before_kill))
-        .otherwise(new_ok)
+        .otherwise(True)
     )
     # kept for its several reads (table, refusals, inserts, touched stores); released by
     # RatingMerge.release()
@@ -312,10 +334,6 @@ def _resolve_pairs(t: Tables, events: DataFrame, h: int, with_current: bool = Fa
         ev.filter("is_insert").select("seq", "ts", "user_id", "store_id"),
         [F.col("ts").asc(), F.col("seq").asc()], "id", start=h + 1,
     )
-    if with_current:
-        ev = ev.join(inserts.select("seq", F.col("id").alias("new_id")), "seq", "left")
-        ev = ev.withColumn("current_before", F.coalesce(
-            F.last("new_id", ignorenulls=True).over(running), F.col("orig_id")))
     return ev, inserts, kept
 
 
@@ -350,52 +368,28 @@ def _fold(t: Tables, ev: DataFrame, inserts: DataFrame) -> DataFrame:
     )
 
 
-def merge_rating_changes(t: Tables, changes: DataFrame,
-                         id_base: int | None = None, resolve_new_ids: bool = True) -> RatingMerge:
+def merge_rating_changes(t: Tables, changes: DataFrame, id_base: int | None = None,
+                         last_id: int | None = None, others: DataFrame | None = None) -> RatingMerge:
     """Merge the rating feed into ``ratings``: submits upsert by (user, store) keeping id and
     created_at, edits and deletes act by id on the caller's own current row, delete_by_store
     removes the caller's row of a store. New rows get ids H+1, H+2, ... in (ts, seq) order.
 
-    Edits and deletes that name ids of rows created in the same run are resolved by rounds:
-    assume which of them apply, run the pairs, check the assumption against the ids the run
-    assigned, and repeat until it holds. A request depends on earlier ones only, so each round
-    settles at least the earliest one still open. Each round's verdicts are written out, which
-    keeps the plan as small in the last round as in the first.
-    ``id_base`` overrides the high-water mark H; ``resolve_new_ids=False`` refuses every request
-    naming an id the snapshot lacks (used when ids are assigned incrementally).
+    Edits and deletes may name ids of rows inserted in the same run (see ``new_rows``).
+
+    When only some pairs are merged, ``last_id`` is H of the whole table, ``others`` are the inserts
+    (``ts``, ``seq``) of all other pairs, and new rows are stored with ids after ``id_base``.
     """
     events, static_rejects, h, classified = _classify(t, changes)
     cached = [classified]
-    if id_base is not None:
-        h = id_base
-    events = events.withColumn("assumed_ok", F.lit(None).cast("boolean"))
+    last_id = h if last_id is None else last_id
+    first = last_id if id_base is None else id_base
     base = events.filter(~F.col("new_ref"))
-    refs = events.filter(F.col("new_ref")).drop("store_id", "assumed_ok").dropDuplicates(["seq"])
-
-    def on_own_rows(inserts: DataFrame) -> DataFrame:
-        """Requests that name a row their caller inserted in this run, in that row's pair."""
-        rows = inserts.select(F.col("id").alias("rating_id"), "user_id", "store_id")
-        return refs.join(rows, ["rating_id", "user_id"])
-
-    ev, inserts, kept = _resolve_pairs(t, base, h)
-    if resolve_new_ids:
-        assumed = materialize(
-            on_own_rows(inserts).withColumn("assumed_ok", F.lit(False)), "rating-verdict")
-        settled = assumed.isEmpty()
-        while not settled:
-            kept.unpersist()
-            ev, inserts, kept = _resolve_pairs(t, base.unionByName(assumed), h, with_current=True)
-            applies = F.col("present_before") & (F.col("current_before") == F.col("rating_id"))
-            verdict = ev.filter("new_ref").select(
-                "seq", "store_id", F.coalesce(applies, F.lit(False)).alias("ok"))
-            found = materialize(
-                on_own_rows(inserts).join(verdict, ["seq", "store_id"], "left")
-                .withColumn("assumed_ok", F.coalesce("ok", F.lit(False))).drop("ok"),
-                "rating-verdict")
-            state = [df.select("seq", "store_id", "assumed_ok") for df in (assumed, found)]
-            settled = (state[0].exceptAll(state[1]).isEmpty()
-                       and state[1].exceptAll(state[0]).isEmpty())
-            assumed = found
+    refs = events.filter(F.col("new_ref")).drop("store_id").dropDuplicates(["seq"])
+    ev, inserts, kept = _resolve_pairs(t, base, first)
+    targets = find_targets(ev, refs, last_id, others)
+    if targets is not None:
+        kept.unpersist()
+        ev, inserts, kept = _resolve_pairs(t, base.unionByName(refs.join(targets, "seq")), first)
     cached.append(kept)
     accepted_ev = ev.filter("accepted")
     rejected = static_rejects.unionByName(
@@ -407,21 +401,60 @@ def merge_rating_changes(t: Tables, changes: DataFrame,
     untouched = t.ratings.join(changed_pairs, ["user_id", "store_id"], "left_anti")
     table = untouched.unionByName(_fold(t, ev, inserts))
     touched = accepted_ev.select("store_id").distinct()
-    applied = accepted_ev.select("seq", "user_id", "store_id", "kind")
+    applied = _effects(ev)
     new_rows = inserts.select("seq", "user_id", "store_id", "id", F.col("ts").alias("created_at"),
                               F.col("ts").alias("updated_at"))
     return RatingMerge(table, rejected, new_rows, touched, applied, cached=tuple(cached))
 
 
-def touched_store_stats(table: DataFrame, touched: DataFrame) -> DataFrame:
-    """Fresh mean (0 when none remain) and count of every touched store in ``table``."""
-    agg = table.join(touched, "store_id", "left_semi").groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    return touched.join(agg, "store_id", "left").select(
-        "store_id",
-        F.coalesce(F.try_divide(F.col("s"), F.col("n")).cast("double"), F.lit(0.0)).alias("average_rating"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("total_ratings"),
-    )
+def _effects(ev: DataFrame) -> DataFrame:
+    """Accepted requests with what each did to its store: ``added`` ratings and ``stars``, the change of
+    their sum. An edit or a re-rating takes back the pair's former value, a delete the last one."""
+    earlier = Window.partitionBy("user_id", "store_id").orderBy("ts", "seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    valued = F.col("kind").isin("S", "E")
+    former = F.when(~F.col("is_insert"), F.coalesce(F.last(
+        F.when(F.col("accepted") & valued, F.col("value")), ignorenulls=True).over(earlier),
+        F.col("orig_rating")))
+    return ev.withColumn("former", former).filter("accepted").select(
+        "seq", "ts", "user_id", "store_id", "kind",
+        F.when(F.col("is_insert"), 1).when(valued, 0).otherwise(-1).alias("added"),
+        (F.when(valued, F.col("value")).otherwise(0) - F.coalesce("former", F.lit(0))).alias("stars"))
+
+
+def store_totals(ratings: DataFrame) -> DataFrame:
+    """Each store's number of ratings (``added``) and sum of ``stars``."""
+    return ratings.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("added"), F.sum("rating").alias("stars"))
+
+
+def refreshed_totals(totals: DataFrame, applied: DataFrame) -> DataFrame:
+    """Every store's fresh mean (0 without ratings) and count from its former ``totals`` and the
+    accepted requests alone, with the number of those ``changes``."""
+    both = totals.withColumn("changes", F.lit(0)).unionByName(
+        applied.select("store_id", "added", "stars", F.lit(1).alias("changes")))
+    return both.groupBy("store_id").agg(*[F.sum(c).alias(c) for c in ("added", "stars", "changes")]).select(
+        "store_id", mean_or("stars", "added", 0.0).alias("average_rating"),
+        F.col("added").cast("bigint").alias("total_ratings"), "changes")
+
+
+def touched_store_stats(totals: DataFrame, applied: DataFrame) -> DataFrame:
+    """Fresh mean and count of every store that an accepted request changed."""
+    return refreshed_totals(totals, applied).filter("changes > 0").drop("changes")
+
+
+def standing_by_day(totals: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each store's mean and count as they stood after each day with an accepted request. Days hold
+    sums of signed changes, so later requests never alter the rows of earlier days."""
+    daily = applied.groupBy("store_id", F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("changes"), F.sum("added").alias("added"), F.sum("stars").alias("stars"))
+    so_far = Window.partitionBy("store_id").orderBy("date")
+    former = totals.select("store_id", F.col("added").alias("had"), F.col("stars").alias("had_stars"))
+    standing = daily.join(former, "store_id", "left").withColumns({
+        "n": F.coalesce("had", F.lit(0)) + F.sum("added").over(so_far),
+        "total": F.coalesce("had_stars", F.lit(0)) + F.sum("stars").over(so_far)})
+    return standing.select("store_id", "date", "changes", F.col("n").cast("bigint").alias("total_ratings"),
+                           mean_or("total", "n", 0.0).alias("average_rating"))
 
 
 def cascade_delete(t: Tables, user_ids: DataFrame, store_ids: DataFrame,

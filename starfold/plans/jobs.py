@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.functions.measures import AS_OF
+from starfold.functions.measures import AS_OF, ts_ntz
+from starfold.operators import affinity as af
 from starfold.operators import audit as au
 from starfold.operators import changes as ch
 from starfold.operators import feed_analytics as fa
@@ -19,7 +20,9 @@ from starfold.operators import identity as idn
 from starfold.operators import imports as im
 from starfold.operators import listings as ls
 from starfold.operators import platform as pf
+from starfold.operators import prediction as pr
 from starfold.operators import recommend as rc
+from starfold.operators import snapshot as sn
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
 from starfold.operators import validation as vd
@@ -212,6 +215,27 @@ def recommend_stores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return rc.recommend_stores(load_tables(spark, root), k=k)
 
 
+def also_liked_stores(spark: SparkSession, root: str) -> DataFrame:
+    return af.also_liked_stores(load_tables(spark, root), k=10)
+
+
+def predict_ratings(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2024, 3, 2),
+                    out_dir: str | None = None) -> DataFrame:
+    """Learn from the ratings made before ``cut`` and predict the later ones. The model is saved, and
+    the predictions come from it as read back; their error is written beside a plain guess's."""
+    ratings = load_tables(spark, root).ratings
+    later = F.coalesce(F.col("created_at") >= ts_ntz(cut), F.lit(False))
+    learned = ratings.filter(~later)
+    out = _out(spark, out_dir, "predict_ratings")
+    pr.learn(learned).save(f"{out}/model")
+    predicted = pr.predict(pr.load_model(spark, f"{out}/model"), ratings.filter(later).select(
+        "id", "user_id", "store_id", "rating"))
+    path = write_table(predicted, out, "predicted_ratings")
+    predicted = read_written(spark, path, predicted)
+    write_table(pr.report_errors(learned, predicted), out, "prediction_error")
+    return predicted
+
+
 def trending_stores(spark: SparkSession, root: str) -> DataFrame:
     return rc.trending_stores(load_tables(spark, root), AS_OF, days=7, k=5)
 
@@ -293,7 +317,8 @@ def apply_rating_changes(spark: SparkSession, root: str, out_dir: str | None = N
     out = _out(spark, out_dir, "apply_rating_changes")
     table = _publish(spark, out, m.table, "ratings", m.rejected, "rating_change_rejects")
     write_table(m.inserts, out, "rating_inserts")
-    write_table(ch.touched_store_stats(table, m.touched), out, "touched_store_stats")
+    totals = ch.store_totals(load_tables(spark, root).ratings)
+    write_table(ch.touched_store_stats(totals, m.applied), out, "touched_store_stats")
     m.release()
     return table
 
@@ -315,7 +340,28 @@ def rating_change_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def touched_store_stats(spark: SparkSession, root: str) -> DataFrame:
     return _merge_output(spark, root, "touched_store_stats",
-                         lambda m, t: ch.touched_store_stats(m.table, m.touched))
+                         lambda m, t: ch.touched_store_stats(ch.store_totals(t.ratings), m.applied))
+
+
+def store_standing_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every store's mean and count at the end of each day on which its ratings changed."""
+    return _merge_output(spark, root, "store_standing_by_day",
+                         lambda m, t: ch.standing_by_day(ch.store_totals(t.ratings), m.applied))
+
+
+def advance_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all request feeds together in time order; write the three tables and the refused requests
+    of each feed, and report every store afterwards."""
+    feeds = [read_feed(spark, root, name) for name in (
+        "signups", "store_requests", "profile_changes", "rating_changes")]
+    result = sn.advance(load_tables(spark, root), *feeds)
+    out = _out(spark, out_dir, "advance_snapshot")
+    for name in ("users", "stores", "ratings"):
+        write_table(getattr(result.tables, name), out, name)
+    write_table(result.refused, out, "refused_requests")
+    path = write_table(result.figures, out, "store_figures")
+    result.merge.release()
+    return read_written(spark, path, result.figures)
 
 
 def assign_rating_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -3,37 +3,40 @@
 Requests arrive in delivery order, which is not ``(ts, seq)`` order: a late request can change
 the outcome of requests already seen (a late delete turns a later re-rating into an insert).
 Each micro-batch therefore recomputes only the (user, store) pairs its requests touch, from the
-snapshot row and the pair's whole request history, with the same merge as the batch job. Pairs
-outside the batch keep their state. The result is the batch fold of everything received so far,
-whatever the arrival order or batch boundaries.
-
-State lives in a folder (shared storage on a cluster):
-
-* ``log/batch=N``: the distinct new requests of batch N, with the pair each one targets;
-* ``v<N>/ratings.parquet`` and ``v<N>/rating_change_rejects.parquet``: the table version
-  published by batch N, with the refusals;
-* ``stats/batch=N``: the fresh mean and count of every store batch N changed (T2's emissions);
-* ``v<N>/_COMMITTED``: written last, holding the id high-water mark. A batch whose marker
-  exists is skipped when replayed, and an unfinished one is rewritten, so replays change nothing.
-
-New rows get ids above every id ever issued, so ids are never reused. Requests naming an id
-that the snapshot lacks are refused (their targets' ids are assigned per stream).
+snapshot row and the pair's whole request history, with the same merge as the batch job. People who
+named the id of a rating made in the feed are recomputed each time, as every late insert shifts those
+ids. The result is the batch fold of everything received so far, whatever the arrival order or batch
+boundaries.
+
+State lives in a folder (shared storage on a cluster). A batch writes what it touched and nothing else;
+the latest row of each key counts:
+
+* ``log``: the distinct new requests, with the pair each one targets;
+* ``pairs``: the row of each recomputed pair after the batch, null where it has none;
+* ``inserts``: when each recomputed pair's rows were inserted, the index behind the ids of new rows;
+* ``verdicts``: the reason of each recomputed request that is refused, null for accepted ones;
+* ``totals``: number and sum of ratings of each store the batch changed, worked out from the rows that
+  went and came, and whether an accepted request touched it (the emitted figures);
+* ``commits/<batch>``: written last, holding the largest id issued. A batch whose marker exists is
+  skipped when replayed, and an unfinished one is rewritten, so replays change nothing.
+
+New rows are stored with ids above every id ever issued, so ids are never reused. Requests name new rows
+by the ids that the batch job gives them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import StructType
 
+from starfold.functions.measures import mean_or
 from starfold.operators import changes as ch
 from starfold.operators.validation import distinct_requests
-from starfold.schemas import struct_type
+from starfold.schemas import SCHEMAS
+from starfold.session import materialize
 from starfold.sources.tables import Tables, empty_frame, load_tables, stream_table
 
-_MARKER = "_COMMITTED"
-
-
 class _Files:
     """Small Hadoop FileSystem helper (works for local and shared storage alike)."""
 
@@ -62,20 +65,24 @@ class _Files:
         stream.close()
         return bytes(data).decode("utf-8")
 
-    def committed_versions(self) -> list[int]:
-        p = self._path(self.root)
-        if not self.fs.exists(p):
+    def committed(self) -> list[int]:
+        path = self._path(f"{self.root}/commits")
+        if not self.fs.exists(path):
             return []
-        out = []
-        for st in self.fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and self.exists(f"{name}/{_MARKER}"):
-                out.append(int(name[1:]))
-        return sorted(out)
+        return sorted(int(found.getPath().getName()) for found in self.fs.listStatus(path)
+                      if found.getPath().getName().isdigit())
 
 
-def _version(n: int) -> str:
-    return f"v{n:012d}"
+PAIR = ["user_id", "store_id"]
+_STATE = {
+    "log": f"{SCHEMAS['rating_changes']}, pair_store BIGINT",
+    "pairs": SCHEMAS["ratings"],
+    "inserts": "user_id BIGINT, store_id BIGINT, ts TIMESTAMP_NTZ, seq BIGINT",
+    "verdicts": "seq BIGINT, reason STRING",
+    "totals": "store_id BIGINT, added BIGINT, stars BIGINT, touched BOOLEAN",
+}
+# The batch number of what the snapshot itself gives.
+_SNAPSHOT = -1
 
 
 class RatingFeedState:
@@ -91,90 +98,99 @@ class RatingFeedState:
         return load_tables(self.spark, self.snapshot_root)
 
     def latest(self) -> int | None:
-        versions = self.files.committed_versions()
-        return versions[-1] if versions else None
+        committed = self.files.committed()
+        return committed[-1] if committed else None
+
+    def _read(self, name: str, upto: int | None) -> DataFrame:
+        """All rows of a state table up to a batch, with their ``batch``."""
+        schema = StructType.fromDDL(f"{_STATE[name]}, batch BIGINT")
+        if upto is None or not self.files.exists(name):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.state_root}/{name}").filter(
+            F.col("batch") <= F.lit(upto))
 
-    def current_ratings(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            return self.snapshot().ratings
-        return self.spark.read.schema(struct_type("ratings")).parquet(
-            f"{self.state_root}/{_version(v)}/ratings.parquet")
+    def _current(self, name: str, keys: list[str], upto: int | None) -> DataFrame:
+        """The latest row of each key."""
+        rows = self._read(name, upto)
+        rest = F.struct(*[c for c in rows.columns if c not in keys])
+        return rows.groupBy(*keys).agg(F.max_by(rest, "batch").alias("row")).select(*keys, "row.*")
+
+    def _write(self, df: DataFrame, name: str, batch: int) -> DataFrame:
+        """Write a batch's part of a state table and read it back."""
+        path, schema = f"{self.state_root}/{name}/batch={batch}", StructType.fromDDL(_STATE[name])
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def current_ratings(self, version: int | None = None) -> DataFrame:
+        """The ratings table after a batch, by default the last one."""
+        changed = self._current("pairs", PAIR, self.latest() if version is None else version)
+        kept = self.snapshot().ratings.join(changed, PAIR, "left_anti")
+        return kept.unionByName(changed.filter("id is not null").select(*kept.columns))
 
     def current_rejects(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            return empty_frame(self.spark, "seq BIGINT, reason STRING")
-        return self.spark.read.schema("seq BIGINT, reason STRING").parquet(
-            f"{self.state_root}/{_version(v)}/rating_change_rejects.parquet")
+        return self._current("verdicts", ["seq"], self.latest()).filter("reason is not null").select(
+            "seq", "reason")
 
     def emitted_stats(self) -> DataFrame:
         """Every store figure emitted so far, with the batch that emitted it."""
-        schema = "store_id BIGINT, average_rating DOUBLE, total_ratings BIGINT, batch BIGINT"
-        if not self.files.exists("stats"):
-            return empty_frame(self.spark, schema)
-        committed = self.latest()
-        stats = self.spark.read.schema(schema).parquet(f"{self.state_root}/stats")
-        return stats.filter(F.col("batch") <= F.lit(committed if committed is not None else -1))
-
-    def _log(self, upto: int) -> DataFrame:
-        schema = struct_type("rating_changes").add("pair_store", LongType()).add("batch", LongType())
-        if not self.files.exists("log"):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.state_root}/log").filter(
-            F.col("batch") <= F.lit(upto))
+        return self._read("totals", self.latest()).filter("touched").select(
+            "store_id", mean_or("stars", "added", 0.0).alias("average_rating"),
+            F.col("added").alias("total_ratings"), "batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch (idempotent for a replayed ``batch_id``)."""
-        if self.files.exists(f"{_version(batch_id)}/{_MARKER}"):
+        if self.files.exists(f"commits/{batch_id}"):
             return
-        prev = self.latest()
-        snap = self.snapshot()
+        prev, snap = self.latest(), self.snapshot()
+        last_id = int(snap.ratings.agg(F.max("id")).first()[0] or 0)
+        issued = last_id if prev is None else int(self.files.read_text(f"commits/{prev}"))
         if prev is None:
-            hwm = int(snap.ratings.agg(F.max("id")).first()[0] or 0)
-        else:
-            hwm = int(self.files.read_text(f"{_version(prev)}/{_MARKER}").strip())
-        seen = self._log(batch_id - 1).select("seq")
+            self._write(ch.store_totals(snap.ratings).withColumn("touched", F.lit(False)), "totals", _SNAPSHOT)
+
         rows = snap.ratings.select(F.col("id").alias("rating_id"), F.col("user_id").alias("_ru"),
                                    F.col("store_id").alias("_rs"))
-        new = distinct_requests(batch).join(seen, "seq", "left_anti").join(rows, "rating_id", "left")
         by_id = F.col("action").isin("edit", "delete")
-        new = new.withColumn(
-            "pair_store",
-            F.when(by_id, F.when(F.col("_ru") == F.col("user_id"), F.col("_rs")))
-            .otherwise(F.col("store_id")),
-        ).drop("_ru", "_rs").withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (new.write.mode("overwrite")
-         .parquet(f"{self.state_root}/log/batch={batch_id}"))
-        new = self._log(batch_id).filter(F.col("batch") == batch_id)
-
-        affected = new.filter(F.col("pair_store").isNotNull()).select(
-            "user_id", "pair_store").distinct()
-        history = self._log(batch_id).join(affected, ["user_id", "pair_store"], "left_semi")
-        unpaired = new.filter(F.col("pair_store").isNull())
-        requests = history.unionByName(unpaired).drop("pair_store", "batch")
-        pair_rows = snap.ratings.join(
-            affected.withColumnRenamed("pair_store", "store_id"), ["user_id", "store_id"], "left_semi")
-        merged = ch.merge_rating_changes(snap.replace(ratings=pair_rows), requests,
-                                         id_base=hwm, resolve_new_ids=False)
-        recomputed = merged.table
-
-        version = f"{self.state_root}/{_version(batch_id)}"
-        current = self.current_ratings()
-        table = current.join(affected.withColumnRenamed("pair_store", "store_id"),
-                             ["user_id", "store_id"], "left_anti").unionByName(recomputed)
-        table.write.mode("overwrite").parquet(f"{version}/ratings.parquet")
-        rejects = self.current_rejects().join(requests.select("seq"), "seq", "left_anti").unionByName(
-            merged.rejected)
-        rejects.write.mode("overwrite").parquet(f"{version}/rating_change_rejects.parquet")
-
-        published = self.spark.read.schema(struct_type("ratings")).parquet(f"{version}/ratings.parquet")
-        stats = ch.touched_store_stats(published, merged.touched).withColumn(
-            "batch", F.lit(batch_id).cast("bigint"))
-        stats.write.mode("overwrite").parquet(f"{self.state_root}/stats/batch={batch_id}")
-        new_hwm = max(hwm, int(published.agg(F.max("id")).first()[0] or 0))
+        target = F.when(by_id, F.when(F.col("_ru") == F.col("user_id"), F.col("_rs"))).otherwise(F.col("store_id"))
+        new = self._write(
+            distinct_requests(batch).join(self._read("log", prev).select("seq"), "seq", "left_anti")
+            .join(rows, "rating_id", "left").withColumn("pair_store", target), "log", batch_id)
+
+        log = self._read("log", prev).drop("batch").unionByName(new)
+        naming = by_id & (F.col("rating_id") > last_id)
+        people = log.filter(naming).select("user_id").distinct()
+        targets = new.unionByName(log.join(people, "user_id", "left_semi")).filter("pair_store is not null")
+        affected = materialize(targets.select("user_id", F.col("pair_store").alias("store_id")).distinct(),
+                               "affected-pairs")
+        history = log.join(affected.withColumnRenamed("store_id", "pair_store"), ["user_id", "pair_store"], "left_semi")
+        unpaired = new.filter(F.col("pair_store").isNull() & ~F.coalesce(naming, F.lit(False)))
+        requests = history.unionByName(unpaired).unionByName(log.filter(naming)).drop("pair_store")
+
+        before = snap.ratings.join(affected, PAIR, "left_semi")
+        latest = self._current("pairs", PAIR, prev)
+        others = self._read("inserts", prev).join(latest.select(*PAIR, "batch"), [*PAIR, "batch"], "left_semi").join(
+            affected, PAIR, "left_anti").select("ts", "seq")
+        merged = ch.merge_rating_changes(snap.replace(ratings=before), requests, id_base=issued,
+                                         last_id=last_id, others=others)
+        after = self._write(affected.join(merged.table, PAIR, "left"), "pairs", batch_id)
+        inserts = self._write(merged.inserts.withColumnRenamed("created_at", "ts"), "inserts", batch_id)
+        self._write(requests.select("seq").distinct().join(merged.rejected, "seq", "left"), "verdicts", batch_id)
+
+        # What the pairs held before goes, what they hold now comes.
+        known = latest.join(affected, PAIR, "left_semi")
+        gone = before.join(known, PAIR, "left_anti").select("store_id", "rating").unionByName(
+            known.filter("id is not null").select("store_id", "rating"))
+        moved = gone.select("store_id", F.lit(-1).alias("added"), (-F.col("rating")).alias("stars")).unionByName(
+            after.filter("id is not null").select("store_id", F.lit(1).alias("added"), F.col("rating").alias("stars")))
+        moved = moved.withColumn("touched", F.lit(False)).unionByName(merged.touched.select(
+            "store_id", F.lit(0).alias("added"), F.lit(0).alias("stars"), F.lit(True).alias("touched")))
+        changed = moved.groupBy("store_id").agg(
+            F.sum("added").alias("more"), F.sum("stars").alias("more_stars"), F.max("touched").alias("touched"))
+        former = self._current("totals", ["store_id"], _SNAPSHOT if prev is None else prev).drop("touched", "batch")
+        self._write(changed.join(former, "store_id", "left").select(
+            "store_id", (F.coalesce("added", F.lit(0)) + F.col("more")).alias("added"),
+            (F.coalesce("stars", F.lit(0)) + F.col("more_stars")).alias("stars"), "touched"), "totals", batch_id)
         merged.release()
-        self.files.write_text(f"{_version(batch_id)}/{_MARKER}", str(new_hwm))
+        self.files.write_text(f"commits/{batch_id}", str(issued + inserts.count()))
 
 
 def start_rating_stream(spark: SparkSession, source_root: str, snapshot_root: str,

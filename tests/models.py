@@ -217,3 +217,102 @@ def profile_model(root: str):
             u["address"] = addr
         u["updated_at"] = q["ts"]
     return users, rejects
+
+
+FEEDS = ("signups", "store_requests", "profile_changes", "rating_changes")
+
+
+def joint_model(root: str, feeds=FEEDS):
+    """All feeds applied one request at a time by ts, then feed, then seq.
+
+    Returns the three tables by id, the refused (feed, seq, reason), and for every store and day with an
+    accepted rating request the number of those requests, of ratings left, and their sum.
+    """
+    users = {u["id"]: dict(u) for u in rows(root, "users")}
+    stores = {s["id"]: dict(s) for s in rows(root, "stores")}
+    ratings = {r["id"]: dict(r) for r in rows(root, "ratings")}
+    pairs = {(r["user_id"], r["store_id"]): i for i, r in ratings.items()}
+    taken = [{canonical(x["email"]) for x in table.values()} for table in (users, stores)]
+    last = [max(table, default=0) for table in (users, stores, ratings)]
+    refused, days = set(), {}
+
+    def change(q, store):
+        left = [r["rating"] for r in ratings.values() if r["store_id"] == store]
+        key = (store, q["ts"].date())
+        days[key] = (days.get(key, (0,))[0] + 1, len(left), sum(left))
+
+    def signup(q):
+        email = canonical(q["email"])
+        if signup_errors(q):
+            return "invalid"
+        if email in taken[0]:
+            return "email_taken"
+        taken[0].add(email)
+        last[0] += 1
+        users[last[0]] = dict(id=last[0], name=q["name"], email=email, address=q["address"],
+                              role="normal_user" if q["via"] == "self" else q["role"] or "normal_user",
+                              created_at=q["ts"], updated_at=q["ts"])
+
+    def new_store(q):
+        email, owner = canonical(q["email"]), q["owner_id"] or None
+        if (not 0 < len(q["name"] or "") <= 255 or not valid_email(q["email"]) or q["address"] is None
+                or len(q["address"]) > 400):
+            return "invalid"
+        if email in taken[1]:
+            return "email_taken"
+        if owner is not None and owner not in users:
+            return "unknown_owner"
+        if owner is not None and users[owner]["role"] != "store_owner":
+            return "owner_not_store_owner"
+        taken[1].add(email)
+        last[1] += 1
+        stores[last[1]] = dict(id=last[1], name=q["name"], email=email, address=q["address"], owner_id=owner,
+                               created_at=q["ts"], updated_at=q["ts"])
+
+    def profile(q):
+        given = {k: q[k] for k in ("name", "address") if q[k]}
+        if q["user_id"] not in users:
+            return "unknown_user"
+        if q["mode"] not in ("patch", "replace"):
+            return "unknown_mode"
+        if q["mode"] == "patch" and not given:
+            return "nothing_to_update"
+        if q["mode"] == "replace" and len(given) < 2:
+            return "missing_field"
+        if not 20 <= len(given.get("name", "x" * 20)) <= 60:
+            return "name_length"
+        if len(given.get("address", "")) > 400:
+            return "address_length"
+        users[q["user_id"]].update(given, updated_at=q["ts"])
+
+    def rating(q):
+        action, user, value = q["action"], q["user_id"], star(q["rating"])
+        if action not in ("submit", "edit", "delete", "delete_by_store"):
+            return "unknown_action"
+        if user not in users:
+            return "unknown_user"
+        if action in ("submit", "edit") and value is None:
+            return "invalid_rating"
+        if action == "submit" and q["store_id"] not in stores:
+            return "unknown_store"
+        row = ratings.get(q["rating_id"] if action in ("edit", "delete") else pairs.get((user, q["store_id"])))
+        if action != "submit" and (row is None or row["user_id"] != user):
+            return "not_found"
+        if row is None:
+            last[2] += 1
+            pairs[user, q["store_id"]] = last[2]
+            row = ratings[last[2]] = dict(id=last[2], user_id=user, store_id=q["store_id"], created_at=q["ts"])
+        if action in ("submit", "edit"):
+            row.update(rating=value, comment=q["comment"] or None, updated_at=q["ts"])
+        else:
+            del ratings[row["id"]], pairs[user, row["store_id"]]
+        change(q, row["store_id"])
+
+    apply = dict(zip(FEEDS, (signup, new_store, profile, rating)))
+    queue = sorted(((q["ts"], FEEDS.index(feed), q["seq"]), feed, i) for feed in feeds
+                   for i, q in enumerate(requests(root, feed)))
+    requested = {feed: requests(root, feed) for feed in feeds}
+    for (_, _, seq), feed, i in queue:
+        if reason := apply[feed](requested[feed][i]):
+            refused.add((feed, seq, reason))
+    return users, stores, ratings, refused, days

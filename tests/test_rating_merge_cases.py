@@ -35,7 +35,8 @@ CHANGES = pa.schema([("seq", pa.int64()), ("ts", pa.timestamp("us")),
                      ("rating", pa.string()), ("comment", pa.string())])
 
 
-def build(root):
+def build(root, late=None):
+    """Write the tables; the request ``late`` is received after all others."""
     # made-up people, stores and requests for the test
     users = [dict(id=i, name=f"Test Person Number {i:03d}", email=f"p{i}@example.com",
                   address="1 Test Road", role="normal_user", created_at=T0, updated_at=T0)
@@ -66,8 +67,8 @@ def build(root):
         (17, "submit", None, 1, 10, " 4", None),       # invalid_rating (space)
         (18, "submit", None, 1, 11, "05", ""),         # insert: id 9, empty comment stored null
     ]
-    changes = [dict(seq=s, ts=at(s), received_at=at(s), action=a, rating_id=r, user_id=u,
-                    store_id=st, rating=v, comment=c) for s, a, r, u, st, v, c in reqs]
+    changes = [dict(seq=s, ts=at(s), received_at=at(999 if s == late else s), action=a,
+                    rating_id=r, user_id=u, store_id=st, rating=v, comment=c) for s, a, r, u, st, v, c in reqs]
     changes.append(dict(changes[0]))  # a repeated delivery
     write(root, "users", users, USERS)
     write(root, "stores", stores, STORES)
@@ -86,3 +87,25 @@ def test_every_rule_matches_sequential_model(spark, scratch_dir):
     assert sorted(tuple(r) for r in m.inserts.collect()) == sorted(inserts)
     assert {r["store_id"] for r in m.touched.collect()} == touched
     assert 2 not in rejects and 3 not in rejects  # requests on a row made in this run apply
+
+
+def test_long_chains_of_requests_on_new_rows(spark, scratch_dir):
+    """One person rates a store and deletes the new rating by its id, 50 times over, while another
+    person's edits name ids that shift with those deletes."""
+    build(scratch_dir)
+    reqs, new = [], 6
+    for i in range(50):
+        reqs += [("submit", None, 2, 10, "5"), ("delete", new, 2, None, None)]
+        new += 1
+        if i % 10 == 9:
+            reqs += [("delete_by_store", None, 3, 10, None), ("submit", None, 3, 10, "3"), ("edit", new, 3, None, "4")]
+            new += 1
+    write(scratch_dir, "rating_changes", [
+        dict(seq=i, ts=at(i), received_at=at(i), action=a, rating_id=r, user_id=u, store_id=s, rating=v, comment=None)
+        for i, (a, r, u, s, v) in enumerate(reqs)], CHANGES)
+    table, rejects, inserts, _ = models.rating_model(scratch_dir)
+    m = jobs.merge_ratings(spark, scratch_dir)
+    assert len(inserts) > 40
+    assert {r["id"]: r["rating"] for r in m.table.collect()} == {i: r["rating"] for i, r in table.items()}
+    assert {r["seq"]: r["reason"] for r in m.rejected.collect()} == rejects
+    assert sorted(tuple(r) for r in m.inserts.collect()) == sorted(inserts)

@@ -10,6 +10,7 @@ from starfold.plans import jobs
 from starfold.streaming import quota as qt
 from starfold.streaming import rating_stream as rs
 from tests.conftest import data_dir, rows_of_spark
+from tests.test_rating_merge_cases import build
 
 
 def _deliver(src_root, dest_root, parts):
@@ -26,9 +27,13 @@ def _deliver(src_root, dest_root, parts):
     return files
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["linked", "sf0.001", "odd"])
 def test_stream_equals_batch_across_restart(spark, scale, scratch_dir):
     root = data_dir(scale)
+    if scale == "linked":
+        # Requests on rows made in the feed, the first of which arrives last and shifts all ids.
+        os.makedirs(root := scratch_dir + "/in")
+        build(root, late=1)
     files = _deliver(root, scratch_dir, 5)
     for path, part in files[:2]:
         pq.write_table(part, path)
@@ -42,7 +47,7 @@ def test_stream_equals_batch_across_restart(spark, scale, scratch_dir):
     q, state = rs.start_rating_stream(spark, scratch_dir, root, state_root, ckpt,
                                       max_files_per_trigger=2)
     q.awaitTermination()
-    assert len(state.files.committed_versions()) >= 3
+    assert len(state.files.committed()) >= 3
 
     batch = jobs.merge_ratings(spark, root)
     cols = ["user_id", "store_id", "rating", "comment", "created_at", "updated_at"]
