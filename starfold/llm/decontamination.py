@@ -108,5 +108,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **columns: str) -> Data
     """The documents in which no window of the evaluation set stands."""
     doc_id = columns.get("doc_id", "doc_id")
     hits = contained_windows(docs, items, **columns).filter("n_hit > 0").select(
-        F.col(doc_id).alias("_hit"))
-    return docs.join(hits, F.col(doc_id).eqNullSafe(F.col("_hit")), "left_anti")
+        F.col(doc_id).alias("hit"))
+    return docs.join(hits, docs[doc_id].eqNullSafe(hits["hit"]), "left_anti")

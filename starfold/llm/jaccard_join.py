@@ -9,8 +9,8 @@ Each band's segments are allocated by cost. Either some spare segments are added
 leaves out that many of its emptiest ones, which say least; or, for small sets, fewer and larger
 segments are used that may differ by one token, which is indexed by leaving out each token in turn.
 
-Sets with an equal segment are grouped, and inside a group all pairs are decided exactly, large
-groups in pairs of blocks. No pairs are written: results are links that span each component.
+Sets with an equal segment are grouped, and inside a group all pairs are decided exactly (see
+``set_links``). No pairs are written: results are links that span each component.
 Equal sets are one set from the start, so copies cost nothing more.
 
 A text with fewer words than a shingle is one shingle. Null texts and texts without words are linked
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import functools
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,52 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.uneven import broadcast_if_small, components, join_facts
+from starfold.llm.set_links import exact_components, mix, shingle_set, smallest_ids
+from starfold.llm.uneven import components
 from starfold.session import materialize
 
-REMEMBERED_WORDS = 500_000
-# Tokens that one task compares with as many others (8 bytes each).
-BLOCK_TOKENS = 4_000_000
 # What one accidental candidate costs, in signatures.
 CHANCE_COST = 100.0
 
 _U = np.uint64
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_WORD_HASHES = _WordHashes()
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers so that sums and ranges of them behave like random ones."""
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
-
-
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of ``size`` words, A to Z in lower case."""
-    # On bytes, lower() and split() know ASCII letters and ASCII white space only.
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_WORD_HASHES.__getitem__, words), _U, len(words))
-    size = min(size, len(words))
-    if not size:
-        return hashes
-    total = np.zeros(len(words) - size + 1, _U)
-    for i in range(size):
-        total += _mix(hashes[i:len(words) - size + 1 + i] + _U(i + 1)) * _U(2 * i + 1)
-    return np.unique(_mix(total))
-
-
 @dataclass(frozen=True)
 class Allocation:
     """Segments of a band, how many of them may differ by one token, and how many are spare."""
@@ -133,7 +96,7 @@ def signatures(tokens: np.ndarray, like: Similarity) -> np.ndarray:
     """Hashes of the segments under which a set is indexed."""
     found = []
     band = like.band(len(tokens))
-    scrambled = _mix(tokens + _U(7))
+    scrambled = mix(tokens + _U(7))
     for pair in (band - 1, band):
         plan = like.allocation(pair) if pair >= 0 else None
         if plan is None:
@@ -146,10 +109,10 @@ def signatures(tokens: np.ndarray, like: Similarity) -> np.ndarray:
         sums[filled] = np.add.reduceat(scrambled, (np.cumsum(counts) - counts)[filled])
         place = (_U(pair) << _U(32)) + np.arange(plan.segments, dtype=_U)
         chosen = np.lexsort((place, sums, counts))[plan.spare:] if plan.spare else slice(None)
-        found.append(_mix(sums[chosen] + _mix(place[chosen])))
+        found.append(mix(sums[chosen] + mix(place[chosen])))
         if plan.loose:
             inside = segment < plan.loose
-            found.append(_mix((sums[segment] - scrambled + _mix(place[segment]))[inside]))
+            found.append(mix((sums[segment] - scrambled + mix(place[segment]))[inside]))
     return np.concatenate(found) if found else np.zeros(0, _U)
 
 
@@ -161,8 +124,8 @@ def _index_sets(size: int, like: Similarity):
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py(), size)
                 n.append(len(tokens))
-                a.append(_mix(tokens).sum(dtype=_U) if len(tokens) else _U(0))
-                b.append(_mix(tokens + _U(3)).sum(dtype=_U) if len(tokens) else _U(0))
+                a.append(mix(tokens).sum(dtype=_U) if len(tokens) else _U(0))
+                b.append(mix(tokens + _U(3)).sum(dtype=_U) if len(tokens) else _U(0))
                 lists.append(signatures(tokens, like) if len(tokens) else np.zeros(0, _U))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
             flat = np.concatenate([np.zeros(0, _U), *lists]).view(np.int64)
@@ -218,66 +181,6 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
-def link_sets(sets: list[np.ndarray], sides: list[int], like: Similarity) -> list[int]:
-    """For each set, the first set of its component. Sets of one side are not compared if there
-    are two sides.
-
-    Tokens are ordered by how rare they are here. Similar sets share one of their rarest few, and
-    pairs that are connected already need no look.
-    """
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    distinct, inverse, counts = np.unique(
-        np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(distinct), np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(distinct))
-    ranked = np.split(rank[inverse], np.cumsum([len(s) for s in sets])[:-1])
-    two_sided = len(set(sides)) > 1
-    holders: dict[int, list[int]] = defaultdict(list)
-    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        n = len(sets[i])
-        prefix = np.sort(ranked[i])[:n - -(-n * like.num // like.den) + 1].tolist()
-        seen: set[int] = set()
-        for token in prefix:
-            for j in holders[token]:
-                if j in seen or len(sets[j]) * like.den < n * like.num:
-                    continue
-                seen.add(j)
-                if (two_sided and sides[i] == sides[j]) or root(i) == root(j):
-                    continue
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if like.den * both >= like.num * (n + len(sets[j]) - both):
-                    a, b = sorted((root(i), root(j)))
-                    parent[b] = a
-            holders[token].append(i)
-    return [root(i) for i in range(len(sets))]
-
-
-def _link_group(like: Similarity):
-    def run(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_pylist()
-        sets = [np.frombuffer(t.as_py(), _U) for t in table.column("tokens")]
-        first = link_sets(sets, table.column("block").to_pylist(), like)
-        return pa.table({"a": pa.array(nodes, pa.int64()),
-                         "b": pa.array([nodes[i] for i in first], pa.int64())})
-    return run
-
-
-def _token_sets(size: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(t.as_py(), size).tobytes() for t in batch.column(0)]
-            yield pa.record_batch([*batch.columns[1:], pa.array(sets, pa.binary())],
-                                  names=[*batch.schema.names[1:], "tokens"])
-    return run
-
-
 def similar_documents(docs: DataFrame, size: int = 3, num: int = 90, den: int = 100,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
@@ -301,35 +204,10 @@ def similar_documents(docs: DataFrame, size: int = 3, num: int = 90, den: int =
            .mapInArrow(_meet, "a bigint, b bigint"))
     groups = components(met)
 
-    members = classes.join(groups, "node").select("node", "first", "n", "root")
-    members = materialize(members, "candidates")
-    blocks = members.groupBy("root").agg(
-        F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("blocks"),
-        F.count(F.lit(1)).alias("members"))
-    placed = join_facts(members, materialize(blocks, "candidate-groups"), ["root"], "members")
-    placed = materialize(placed.withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "candidates")
-    sets = source.join(broadcast_if_small(placed), source["doc"] == placed["first"]).select(
-        "text", "node", "root", "block", "blocks").mapInArrow(
-            _token_sets(size), "node bigint, root bigint, block int, blocks int, tokens binary")
-    # Every block meets every other one, and itself, in one task each.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = sets.withColumn("other", other).select(
-        "node", "root", "block", "tokens", F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"))
-    links = paired.groupBy("root", "low", "high").applyInArrow(
-        _link_group(like), "a bigint, b bigint")
-    linked = components(links)
-
-    known = classes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    known = materialize(known, "linked-sets")
-    smallest = known.groupBy("root").agg(F.min("first").alias("component_id"),
-                                         F.count(F.lit(1)).alias("sets"))
-    named = join_facts(known.select("node", "check", "copies", "root"),
-                       materialize(smallest, "components"), ["root"], "sets").drop("root")
-    found = join_facts(filled, materialize(named, "components"), ["node", "check"], "copies")
+    members = materialize(classes.join(groups, "node").select("node", "first", "n", "root"), "candidates")
+    linked = exact_components(source, members, size, num, den)
     alone = indexed.filter("n = 0").select("doc", "n", F.col("doc").alias("component_id"))
-    return found.select("doc", "n", "component_id").unionByName(alone).select(
+    return smallest_ids(filled, classes, linked).unionByName(alone).select(
         F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), "component_id")
 
 
@@ -337,5 +215,5 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, num: int = 80, den: int = 1
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of linked documents, the one of smallest id stays."""
     later = similar_documents(docs, size, num, den, doc_id, text).filter(
-        F.col(doc_id) > F.col("component_id")).select(F.col(doc_id).alias("_later"))
-    return docs.join(later, F.col(doc_id) == F.col("_later"), "left_anti")
+        F.col(doc_id) > F.col("component_id")).select(F.col(doc_id).alias("later"))
+    return docs.join(later, docs[doc_id] == later["later"], "left_anti")

@@ -26,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.jaccard_join import shingle_set
-from starfold.llm.set_links import exact_components, smallest_ids
+from starfold.llm.set_links import exact_components, mix, shingle_set, smallest_ids
 from starfold.llm.uneven import components
 from starfold.session import materialize
 
@@ -47,12 +46,6 @@ _SHIFTS = _RANDOM.integers(0, 1 << 32, (HASHES, 1), np.uint32)
 _BAND_FACTORS = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), _U) * _U(2) + _U(1)
 
 
-def _scramble(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> _U(33))) * _U(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> _U(33))) * _U(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> _U(33))
-
-
 def minima(tokens: np.ndarray) -> np.ndarray:
     """The smallest hash of a set that is not empty under each of ``HASHES`` random orders."""
     codes, least = (tokens >> _U(32)).astype(np.uint32), None
@@ -64,13 +57,13 @@ def minima(tokens: np.ndarray) -> np.ndarray:
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of minima."""
-    mixed = (_scramble(least.astype(_U) + _U(1)).reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1)
-    return _scramble(mixed + np.arange(BANDS, dtype=_U))
+    mixed = (mix(least.astype(_U) + _U(1)).reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1)
+    return mix(mixed + np.arange(BANDS, dtype=_U))
 
 
 def pack_bits(least: np.ndarray) -> np.ndarray:
     """The low bits of the scrambled minima, 32 pairs in each 64-bit number."""
-    bits = _scramble(least.astype(_U)) & _U((1 << KEPT_BITS) - 1)
+    bits = mix(least.astype(_U)) & _U((1 << KEPT_BITS) - 1)
     places = np.arange(32, dtype=_U) * _U(KEPT_BITS)
     return (bits.reshape(-1, 32) << places).sum(axis=1, dtype=_U)
 
@@ -102,7 +95,7 @@ def _sign_sets(size: int):
                 if len(tokens):
                     least = minima(tokens)
                     n[i], bands[i], bits[i] = len(tokens), band_keys(least), pack_bits(least)
-                    sums[:, i] = [_scramble(tokens + _U(k)).sum(dtype=_U) for k in (1, 2)]
+                    sums[:, i] = [mix(tokens + _U(k)).sum(dtype=_U) for k in (1, 2)]
             yield pa.record_batch(
                 [batch.column(0), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums),
                  *(pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(

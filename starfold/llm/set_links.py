@@ -1,4 +1,4 @@
-"""Exact links between word-shingle sets inside groups of candidates, and the components they form.
+"""Word-shingle sets, exact links between them inside groups of candidates, and their components.
 
 A group may be large and its sets nearly equal, so pairs are not visited one by one. The tokens that
 many sets of a group share become columns of a matrix, and one product counts them for all pairs of a
@@ -16,15 +16,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.jaccard_join import shingle_set
 from starfold.llm.uneven import broadcast_if_small, components, join_facts
 from starfold.session import materialize
 
+REMEMBERED_WORDS = 500_000
 BLOCK_TOKENS = 2_000_000
 BLOCK_SETS = 4_000
 # Cells of a matrix of sets by frequent tokens, and of sets by sets.
 CELLS = 8_000_000
 
+_U = np.uint64
+
+
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        import xxhash
+
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
+_WORD_HASHES = _WordHashes()
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers so that sums and ranges of them behave like random ones."""
+    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
+    return x ^ (x >> _U(31))
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct runs of ``size`` words, A to Z in lower case."""
+    # On bytes, lower() and split() know ASCII letters and ASCII white space only.
+    words = (text or "").encode().lower().split()
+    hashes = np.fromiter(map(_WORD_HASHES.__getitem__, words), _U, len(words))
+    size = min(size, len(words))
+    if not size:
+        return hashes
+    total = np.zeros(len(words) - size + 1, _U)
+    for i in range(size):
+        total += mix(hashes[i:len(words) - size + 1 + i] + _U(i + 1)) * _U(2 * i + 1)
+    return np.unique(mix(total))
+
 
 class _Overlaps:
     """Sizes of the intersections of many sets at a time."""
@@ -99,7 +135,7 @@ def link_sets(sets: list[np.ndarray], sides: np.ndarray, num: int, den: int) ->
 def _link_group(num: int, den: int):
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        sets = [np.frombuffer(t.as_py(), np.uint64) for t in table.column("tokens")]
+        sets = [np.frombuffer(t.as_py(), _U) for t in table.column("tokens")]
         first = link_sets(sets, table.column("block").to_numpy(), num, den)
         return pa.table({"a": nodes, "b": nodes[first]})
     return run

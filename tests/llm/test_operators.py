@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from starfold.llm import html_text, jaccard_join, licenses, line_dedup, quality_rules, secrets, token_files
+from starfold.llm import decontamination, html_text, jaccard_join, licenses, line_dedup, quality_rules, secrets, token_files
 from tests.llm.conftest import PASSAGE
 
 
@@ -193,6 +193,16 @@ def test_similar_sets_share_a_signature(num):
     assert linked > 300
 
 
+def test_filters_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i % 2}x{k}" for k in range(30)), 7, 8) for i in range(4)],
+                                 "doc_id int, text string, _later int, hit int")
+    kept = jaccard_join.keep_one_of_each(docs)
+    assert sorted(tuple(r)[0::2] for r in kept.collect()) == [(0, 7), (1, 7)]
+    items = spark.createDataFrame([(1, "w0x3 w0x4")], "item_id int, text string")
+    clean = decontamination.drop_contaminated(docs.withColumnRenamed("_later", "later"), items)
+    assert {r["doc_id"] for r in clean.collect()} == {1, 3} and clean.columns[2:] == ["later", "hit"]
+
+
 def test_ablations_count_what_one_rule_alone_rejects(docs):
     ledger = quality_rules.rule_ledger(docs)
     mask = quality_rules.POLICIES["v2"]
