@@ -15,9 +15,11 @@ from starfold.schemas import ROLES
 from starfold.sources.tables import Tables
 
 
-def _rows(df: DataFrame, table: str, rule: str, breach: Column) -> DataFrame:
-    return df.filter(F.coalesce(breach, F.lit(True))).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("id"))
+def _broken(df: DataFrame, table: str, **rules: Column) -> DataFrame:
+    """Rows that break rules about a row's own values, once for each; all rules share one scan."""
+    names = F.array_compact(F.array(*[
+        F.when(F.coalesce(breach, F.lit(True)), F.lit(rule)) for rule, breach in rules.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(names).alias("rule"), F.col("id"))
 
 
 def _repeated(df: DataFrame, table: str, rule: str, keys: list[str]) -> DataFrame:
@@ -40,23 +42,20 @@ def audit_constraints(t: Tables) -> DataFrame:
     user_ids = u.select(F.col("id").alias("_uid")).distinct()
     store_ids = s.select(F.col("id").alias("_sid")).distinct()
     parts = [
+        _broken(u, "users", name_length=_length_over("name", 60, 20), email_length=_length_over("email", 255),
+                address_length=_length_over("address", 400), role_invalid=~F.col("role").isin(*ROLES)),
         _repeated(u, "users", "id_repeated", ["id"]),
-        _rows(u, "users", "name_length", _length_over("name", 60, 20)),
         _repeated(u, "users", "email_repeated", ["email"]),
-        _rows(u, "users", "email_length", _length_over("email", 255)),
-        _rows(u, "users", "address_length", _length_over("address", 400)),
-        _rows(u, "users", "role_invalid", ~F.col("role").isin(*ROLES)),
+        _broken(s, "stores", name_length=_length_over("name", 255), email_length=_length_over("email", 255),
+                address_length=_length_over("address", 400)),
         _repeated(s, "stores", "id_repeated", ["id"]),
-        _rows(s, "stores", "name_length", _length_over("name", 255)),
         _repeated(s, "stores", "email_repeated", ["email"]),
-        _rows(s, "stores", "email_length", _length_over("email", 255)),
-        _rows(s, "stores", "address_length", _length_over("address", 400)),
         s.filter(F.col("owner_id").isNotNull()).join(
             user_ids, F.col("owner_id") == F.col("_uid"), "left_anti").select(
             F.lit("stores").alias("table_name"), F.lit("owner_missing").alias("rule"), "id"),
+        _broken(r, "ratings", rating_range=~F.col("rating").between(1, 5)),
         _repeated(r, "ratings", "id_repeated", ["id"]),
         _repeated(r, "ratings", "pair_repeated", ["user_id", "store_id"]),
-        _rows(r, "ratings", "rating_range", ~F.col("rating").between(1, 5)),
         r.join(user_ids, F.col("user_id") == F.col("_uid"), "left_anti").select(
             F.lit("ratings").alias("table_name"), F.lit("user_missing").alias("rule"), "id"),
         r.join(store_ids, F.col("store_id") == F.col("_sid"), "left_anti").select(

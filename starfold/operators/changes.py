@@ -30,7 +30,6 @@ from starfold.operators.validation import (
     store_rule_checks,
     with_signup_errors,
 )
-from starfold.session import materialize
 from starfold.sources.tables import Tables
 
 
