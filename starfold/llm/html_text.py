@@ -6,10 +6,11 @@ over menus and lists of links. The lines above the page's threshold show which r
 article; all lines of these regions and of the regions beside them are kept, short ones too. On pages
 without regions the text is all of the innermost container around the lines above the threshold.
 
-Elements that never hold article text (navigation, forms, scripts and so on) are left out wherever
-they stand. So are elements whose class, id or role names an advert, reader comments or the like,
-unless an article stands inside: then the name belongs to the layout. Comments and teasers that are
-articles themselves are therefore kept, since nothing tells them from the page's own for sure.
+Elements that never hold article text (navigation, scripts and so on) are left out wherever they
+stand. So are forms and elements whose class, id or role names an advert, a menu or the like, unless an
+article stands inside: then the form or name belongs to the layout. Reader comments and teasers are often
+articles themselves, so inside an element that is named as such only a main region counts. Ids of headings
+and paragraphs are made from their text and say nothing.
 
 Null and empty pages have an empty text. Pages are read one by one: repeated rows and repeated or
 null ids give a row each. Unclosed and misnested tags are closed by the elements around them.
@@ -33,7 +34,7 @@ INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr".split())
 # Never part of an article.
 SKIPPED = frozenset(
-    "aside button canvas datalist dialog embed footer form head iframe menu nav noscript object "
+    "aside button canvas datalist dialog embed footer head iframe menu nav noscript object "
     "option script select style svg template textarea title".split())
 # An element that a new element of the same kind closes if it was left open.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -41,11 +42,17 @@ REGIONS = frozenset(("article", "main"))
 CONTAINERS = frozenset(("body", "div", "section"))
 # Words in class, id or role that mark an element as something beside the article.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|"
     r"footer|masthead|cookies?|consent|notice|alert|pop-?up|modal|newsletter|subscri\w*|share|"
     r"sharing|social|related|recommend\w*|comments?|disqus|repl(?:y|ies)|toolbar|pagination|widget|"
     r"contentinfo|complementary|search|login|signup)(?:$|[\s_-])", re.IGNORECASE)
 
+# Whole names of reader comments and of teasers for other articles.
+OTHERS = re.compile(
+    r"(?:reader-|user-)?(?:comments?|repl(?:y|ies)|related|recommended|teasers?)"
+    r"(?:-(?:list|section|area|body|item|posts|articles|stories|block))*", re.IGNORECASE)
+TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre figcaption".split())
+
 SIGMA = 1.0
 _OFFSETS = np.arange(-3, 4)
 GAUSSIAN = np.exp(-_OFFSETS ** 2 / (2 * SIGMA ** 2))
@@ -62,8 +69,9 @@ class PageLines(HTMLParser):
         self.region = 0  # depth of the outermost open region, or 0
         self.n_regions = 0
         self.skip = 0  # depth of the skipped element that is open, or 0
-        # Open marked elements: depth, lines and containers before them, and the text they interrupt.
-        self.marked: list[tuple[int, int, int, list[str]]] = []
+        # Open marked elements: depth, lines and containers before them, the text they interrupt, and
+        # whether articles inside belong to others.
+        self.marked: list[tuple[int, int, int, list[str], bool]] = []
         self.around: list[list[int]] = []  # open containers: depth, first line, lines of their own
         self.containers: list[tuple[int, int]] = []  # first line and end of each closed container
         self.text: list[str] = []
@@ -92,13 +100,13 @@ class PageLines(HTMLParser):
             if len(self.lines) - first > own or own > 1:
                 self.containers.append((first, len(self.lines)))
         while self.marked and self.marked[-1][0] > depth:
-            _, n_lines, n_containers, self.text = self.marked.pop()
+            _, n_lines, n_containers, self.text, _ = self.marked.pop()
             self.tags += sum(tags for _, tags, _ in self.lines[n_lines:])
             del self.lines[n_lines:], self.containers[n_containers:]
 
     def keep_marked(self) -> None:
         """An article begins: the marked elements around it are layout."""
-        self.text = [piece for *_, text in self.marked for piece in text]
+        self.text = [piece for *_, text, _ in self.marked for piece in text]
         self.marked.clear()
         self.end_line()
 
@@ -117,26 +125,30 @@ class PageLines(HTMLParser):
         self.open.append(tag)
         if self.skip:
             return
+        main = tag == "main" or ("role", "main") in attrs
+        names = [value for name, value in attrs
+                 if value and tag not in ("html", "body") and (name in ("class", "role") or name == "id" and tag not in TEXT_BLOCKS)]
+        others = not main and any(OTHERS.fullmatch(word) for value in names for word in value.split())
+        article = tag == "article" or ("role", "article") in attrs
         if tag in SKIPPED:
             self.skip = len(self.open)
-        elif tag in REGIONS or ("role", "main") in attrs or ("role", "article") in attrs:
+        elif main or (article and not others and not any(m[-1] for m in self.marked)):
             if self.marked:
                 self.keep_marked()
             if not self.region:
                 self.n_regions += 1
                 self.region = len(self.open)
-        elif (tag == "header" and not self.region) or (
-                tag not in ("html", "body") and self.is_marked(attrs)):
-            self.marked.append((len(self.open), len(self.lines), len(self.containers), self.text))
+        elif tag not in ("html", "body") and (
+                others or tag == "form" or (tag == "header" and not self.region) or self.is_hidden(attrs)
+                or any(MARKS.search(value) for value in names)):
+            self.marked.append((len(self.open), len(self.lines), len(self.containers), self.text, others))
             self.text = []
         if tag in CONTAINERS and not self.region:
             self.around.append([len(self.open), len(self.lines), 0])
 
     @staticmethod
-    def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(name == "hidden" or (name == "aria-hidden" and value == "true")
-                   or (name in ("class", "id", "role") and value and MARKS.search(value))
-                   for name, value in attrs)
+    def is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1

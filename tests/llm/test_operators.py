@@ -73,6 +73,26 @@ def test_html_layout_names_do_not_hide_an_article(page):
     assert html_text.main_text(f"<body>{page}<footer>Us</footer></body>") == WHOLE
 
 
+COMMENT = f'<article class="comment"><p>{LONG.replace("running", "angry")}</p></article>'
+
+
+@pytest.mark.parametrize("page", [
+    f'<form action="/page"><div>{MENU}</div><article>{BODY}</article></form>',
+    f'<article>{BODY}</article>{COMMENT}{COMMENT}',
+    f'<main>{BODY}<section id="comments">{COMMENT}</section></main>',
+    f'<article>{BODY}<form><p>Mail us</p></form></article><div class="related"><article>{LONG}</article></div>',
+    f'<div class="comments-open"><article>{BODY}</article></div>',
+])
+def test_html_forms_around_articles_and_articles_of_others(page):
+    assert html_text.main_text(f"<body>{page}<footer>Us</footer></body>") == WHOLE
+
+
+def test_html_names_made_from_text_do_not_hide_it():
+    page = (f'<article><h2 id="related-work">Related work</h2><p class="text-navy">{LONG}</p>'
+            '<h2 id="search">Search</h2><p id="comments">On comments.</p></article>')
+    assert html_text.main_text(page) == f"Related work\n{LONG.strip()}\nSearch\nOn comments."
+
+
 PARTS = "".join(f"<p>Part {i}.</p>" for i in range(9))
 
 
