@@ -126,8 +126,9 @@ class PageLines(HTMLParser):
         if self.skip:
             return
         main = tag == "main" or ("role", "main") in attrs
-        names = [value for name, value in attrs
-                 if value and tag not in ("html", "body") and (name in ("class", "role") or name == "id" and tag not in TEXT_BLOCKS)]
+        named = [] if tag in ("html", "body") else attrs
+        names = [value for name, value in named if value and (
+            name in ("class", "role") or (name == "id" and tag not in TEXT_BLOCKS))]
         others = not main and any(OTHERS.fullmatch(word) for value in names for word in value.split())
         article = tag == "article" or ("role", "article") in attrs
         if tag in SKIPPED:
