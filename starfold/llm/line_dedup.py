@@ -1,15 +1,16 @@
 """Line dedup: passages of whole lines that stand elsewhere already are deleted.
 
-A document is a sequence of line ids, and the corpus's suffixes are compared by prefix doubling: the
-name of a run of 2k lines is made from the names of its two halves, so names of all runs of 1, 2, 4,
-... lines need no communication. Two overlapping runs name any run between those lengths. Suffixes
-whose first lines have equal names form one interval of the suffix array with that common prefix;
-the intervals need only be as deep as the shortest passage worth deleting, which bounds the number
-of doublings whatever the length of the documents.
+The corpus is a set of sequences of line ids, and its suffixes are sorted by distributed prefix
+doubling. First every line gets a rank, then every run of 2, 4, 8, ... lines gets one from the ranks of
+its two halves; ranks follow the sorted order of the runs. Suffixes of equal rank form one interval
+of the suffix array and have that many lines as common prefix. Two overlapping runs of known rank name
+any run between two powers of two, which gives the intervals for every other common length. A run
+that stands only once has no interval; it leaves the work at once, so later steps see repeated text only.
 
 A maximal repeated passage of at least ``min_words`` words is exactly the union of its shortest runs
-of that many words, taken forward from each line and backward from each line. Every such run is
-shuffled once by name; all but its first place in the corpus, by document id and line, is deleted.
+of that many words, taken forward from each line and backward from each line. Doubling therefore ends
+at the longest of these, which has at most ``min_words`` lines whatever the length of the documents. In
+each interval all runs but the first in the corpus, by document id and line, are deleted.
 
 Lines without words belong to no passage, but go if they stand inside one. Null texts have no lines.
 Documents of which nothing is left are dropped; those that were empty before stay. Rows that repeat
@@ -19,6 +20,7 @@ both id and text are one document and are treated alike. An empty table stays em
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +32,14 @@ from starfold.session import materialize
 
 MIN_WORDS = 50
 
-_U = np.uint64
 
+def line_sequence(text: str | None, min_words: int) -> dict[str, np.ndarray]:
+    """The lines with words of a text that has ``min_words`` words or more, as columns.
 
-def _join_names(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Name of a run of lines from the names of its parts; 128 bits as two columns."""
-    x = a * _U(0x9E3779B97F4A7C15) + (b ^ (b >> _U(29))) * _U(0xBF58476D1CE4E5B9)
-    return x ^ (x >> _U(32))
-
-
-def passages(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, end and name (two columns) of each shortest run of ``min_words`` words."""
+    ``line`` is a line's number in the text and ``name``, ``check`` its id. The runs that start there
+    and have just enough words, seen from their first or last line, are ``least`` to ``most`` lines long
+    (0: none). ``depth`` is the length of the longest such run that holds the line.
+    """
     import xxhash
 
     lines = (text or "").split("\n")
@@ -48,64 +47,83 @@ def passages(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray,
     at = np.flatnonzero(words)
     upto = np.concatenate([[0], np.cumsum(words[at])])
     if upto[-1] < min_words:
-        none = np.zeros(0, np.int64)
-        return none, none, np.zeros((0, 2), _U)
-    # Forward from each line while enough words follow, backward from each line likewise.
-    ends = np.searchsorted(upto, upto[:-1] + min_words)
-    forward = np.flatnonzero(ends <= len(at))
-    starts = np.searchsorted(upto, upto[1:] - min_words, "right") - 1
-    backward = np.flatnonzero(starts >= 0)
-    runs = np.unique(np.concatenate([
-        np.stack([forward, ends[forward]], 1), np.stack([starts[backward], backward + 1], 1)]),
-        axis=0)
-    digests = [xxhash.xxh3_128_intdigest(lines[i]) for i in at]
-    names = np.array([(d >> 64, d & 0xFFFFFFFFFFFFFFFF) for d in digests], _U)
-    length, found = runs[:, 1] - runs[:, 0], np.zeros((len(runs), 2), _U)
-    half = 1
-    while True:
-        here = (length >= half) & (length < 2 * half)
-        if here.any():
-            start, end = runs[here, 0], runs[here, 1]
-            found[here] = _join_names(_join_names(names[start], names[end - half]),
-                                      length[here, None].astype(_U))
-        if length.max() < 2 * half:
-            break
-        names = _join_names(names[:-half], names[half:])
-        half *= 2
-    return at[runs[:, 0]], at[runs[:, 1] - 1] + 1, found
-
-
-def _find_passages(min_words: int):
+        at = at[:0]
+    n = len(at)
+    first = np.arange(n)
+    ends = np.searchsorted(upto, upto[:n] + min_words)
+    following = np.minimum(np.append(ends[1:], n + 1), n + 1) - 1
+    enough = ends <= n
+    least = np.where(enough, ends - first, 0)
+    most = np.where(enough, np.maximum(ends, following) - first, 0)
+    depth = most.copy()
+    for back in range(1, int(most.max(initial=0))):
+        np.maximum(depth[back:], np.where(most[:-back] > back, most[:-back], 0), out=depth[back:])
+    ids = b"".join(xxhash.xxh3_128_digest(lines[i]) for i in at)
+    ids = np.frombuffer(ids, np.int64).reshape(n, 2)
+    return {"at": first, "line": at, "least": least, "most": most, "depth": depth,
+            "name": ids[:, 0], "check": ids[:, 1]}
+
+
+def _sequences(min_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [passages(text.as_py(), min_words) for text in batch.column(1)]
-            rows = np.repeat(np.arange(len(found)), [len(start) for start, _, _ in found])
-            if not len(rows):
+            found = [line_sequence(text.as_py(), min_words) for text in batch.column(1)]
+            if not found:
                 continue
-            start, end, names = (np.concatenate(part) for part in zip(*found))
-            names = names.view(np.int64)
-            yield pa.record_batch(
-                [batch.column(0).take(pa.array(rows)), pa.array(start), pa.array(end),
-                 pa.array(names[:, 0].copy()), pa.array(names[:, 1].copy())],
-                names=["doc", "start", "end", "name", "check"])
+            rows = np.repeat(np.arange(len(found)), [len(f["at"]) for f in found])
+            columns = {c: pa.array(np.concatenate([f[c] for f in found]).astype(
+                np.int64 if c in ("name", "check") else np.int32)) for c in found[0]}
+            yield pa.record_batch({"doc": batch.column(0).take(pa.array(rows)), **columns})
     return run
 
 
+def _intervals(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The runs of ``keys`` that stand at two places or more: their ``rank`` in sorted order, their
+    ``first`` place and the number ``n`` of rows."""
+    place = F.struct("doc", "at")
+    found = runs.groupBy(*keys).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+    # Numbers that grow along a sorted table, with gaps, are ranks; storing the table fixes them.
+    return materialize(found.filter("first <> last").drop("last").orderBy(*keys).withColumn(
+        "rank", F.monotonically_increasing_id()), "intervals")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Lines to delete: ``doc`` (id and hash of the text), ``start`` and ``end`` (exclusive)."""
     source = docs.select(
         F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text")).alias("doc"),
         F.col(text).alias("text"))
-    schema = f"doc {source.schema['doc'].dataType.simpleString()}, start bigint, end bigint, " \
-             "name bigint, check bigint"
-    runs = materialize(source.mapInArrow(_find_passages(min_words), schema), "passages")
-    place = F.struct("doc", "start")
-    first = runs.groupBy("name", "check").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
-    repeated = materialize(first.filter("first <> last").drop("last"), "repeated-passages")
-    return join_facts(runs, repeated, ["name", "check"], "n").filter(
-        place != F.col("first")).select("doc", "start", "end")
+    schema = f"doc {source.schema['doc'].dataType.simpleString()}, at int, line int, least int, " \
+             "most int, depth int, name bigint, check bigint"
+    lines = materialize(source.mapInArrow(_sequences(min_words), schema), "lines")
+    sizes = ["least", "most", "depth"]
+    ranked = join_facts(lines, _intervals(lines, ["name", "check"]).drop("first"),
+                        ["name", "check"], "n")
+    suffixes = materialize(ranked.select(
+        "doc", "at", F.col("line").alias("start"), (F.col("line") + 1).alias("end"), *sizes, "rank",
+    ).distinct(), "suffixes")
+    found, half = [], 1
+    while True:
+        # Runs of half to twice as many lines: those asked for, and the next power of two.
+        low, high = F.greatest("least", F.lit(half)), F.least("most", F.lit(2 * half - 1))
+        none = F.array().cast("array<int>")
+        lengths = F.concat(F.when(low <= high, F.sequence(low, high)).otherwise(none),
+                           F.when(F.col("depth") >= 2 * half, F.array(F.lit(2 * half))).otherwise(none))
+        left = suffixes.select("doc", "at", "start", *sizes, F.col("rank").alias("left"),
+                               F.explode(lengths).alias("length")).withColumn(
+                                   "second", F.col("at") + F.col("length") - half)
+        right = suffixes.select("doc", F.col("at").alias("second"), "end", F.col("rank").alias("right"))
+        runs = materialize(left.join(right, ["doc", "second"]).drop("second"), "runs")
+        keys = ["length", "left", "right"]
+        known = materialize(join_facts(runs, _intervals(runs, keys), keys, "n").filter(
+            (F.col("length") == 2 * half) | (F.struct("doc", "at") != F.col("first"))), "known-runs")
+        found.append(known.filter(F.col("length") < 2 * half).select("doc", "start", "end"))
+        suffixes = known.filter(F.col("length") == 2 * half).select(
+            "doc", "at", "start", "end", *sizes, "rank")
+        if suffixes.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        half *= 2
 
 
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
