@@ -5,7 +5,8 @@ a document is contaminated where a whole window stands in it. The join is prefix
 are ordered by how rare they are in the corpus, and since a window must be contained completely,
 its single rarest word is a sufficient prefix. Only documents' occurrences of those rarest words
 are looked at; the word's place in the window gives the one position where the window can start,
-the window's length bounds it, and the words there are then compared exactly.
+the window's length bounds it, and the words there are then compared exactly. Whose windows they are
+is looked up for the matches only, so a passage that all items share is compared once.
 
 Null text has no words. Rows of one (id, text) count as one document. Items without words have no
 window. An empty table of either kind gives no hits.
@@ -18,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfold.llm.uneven import broadcast_if_small
 from starfold.llm.words import fold_case, split_words
 from starfold.session import materialize
 
@@ -30,14 +32,14 @@ END = " "
 
 
 def _windows(items: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
-    """Distinct windows with the ids of the items they come from."""
+    """Each item's windows, with a digest as their ``name``."""
     words = items.select(F.col(item_id).alias("item"),
                          split_words(fold_case(F.col(text))).alias("words"))
     count = F.size("words")
     cut = F.when(count <= size, F.array("words")).otherwise(F.transform(
         F.sequence(F.lit(1), count - F.lit(size - 1)), lambda i: F.slice("words", i, F.lit(size))))
-    return (words.filter(count > 0).select("item", F.explode(cut).alias("window"))
-            .groupBy("window").agg(F.collect_set("item").alias("items")))
+    return words.filter(count > 0).select("item", F.explode(cut).alias("window")).withColumn(
+        "name", F.unhex(F.sha2(F.array_join("window", " "), 256)))
 
 
 def _exploded(docs: DataFrame, words) -> DataFrame:
@@ -59,8 +61,10 @@ def contained_windows(
     ``items`` (sorted ids, as strings, of the items whose windows occur)."""
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text"))
     corpus = docs.select(key.alias("doc"), split_words(fold_case(F.col(text))).alias("words"))
-    windows = materialize(_windows(items, item_id, item_text, size), "windows")
-    placed = windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
+    owned = materialize(_windows(items, item_id, item_text, size), "windows")
+    owners = materialize(owned.select("name", "item").distinct(), "window-owners")
+    placed = owned.select("name", "window").distinct().select(
+        "name", "window", F.posexplode("window").alias("offset", "word"))
     vocabulary = materialize(placed.select("word").distinct(), "window-words")
     n_words = vocabulary.count()
     seen = reduce(DataFrame.unionByName, [
@@ -68,9 +72,8 @@ def contained_windows(
         .agg(F.count(F.lit(1)).alias("seen")) for part in _blocks(vocabulary, n_words, "word")])
     rarest = F.min_by(F.struct("word", "offset"), F.struct(F.coalesce("seen", F.lit(0)), "offset"))
     prefixes = materialize(
-        placed.join(seen, "word", "left").groupBy("window")
-        .agg(rarest.alias("first"), F.first("items").alias("items"))
-        .select("first.*", "window", "items"), "window-prefixes")
+        placed.join(seen, "word", "left").groupBy("name", "window").agg(rarest.alias("first"))
+        .select("first.*", "window", "name"), "window-prefixes")
     start = F.col("at") - F.col("offset")
     contained = F.when(start >= 0, F.slice("words", start + 1, F.size("window"))
                        == F.col("window")).otherwise(F.lit(False))
@@ -79,18 +82,21 @@ def contained_windows(
         mark = docs.sparkSession.range(1 if i == 0 else 0).select(
             F.lit(END).alias("word"), F.lit(None).cast("int").alias("offset"),
             F.lit(None).cast("array<string>").alias("window"),
-            F.lit(None).cast(prefixes.schema["items"].dataType).alias("items"))
+            F.lit(None).cast("binary").alias("name"))
         ended = _exploded(corpus, F.array_append("words", F.lit(END)))
         found.append(ended.join(F.broadcast(part.unionByName(mark)), "word")
                      .filter(F.col("window").isNull() | contained)
                      .select("doc", F.when(F.col("window").isNull(), F.size("words")).alias("n"),
                              F.when(F.col("window").isNotNull(), F.struct(
                                  start.alias("start"), (start + F.size("window")).alias("end"))
-                             ).alias("span"), "items"))
-    per_doc = reduce(DataFrame.unionByName, found).groupBy("doc").agg(
+                             ).alias("span"), "name"))
+    matched = materialize(reduce(DataFrame.unionByName, found).groupBy("doc").agg(
         F.max("n").cast("bigint").alias("n_words"),
         F.sort_array(F.collect_set("span")).alias("spans"),
-        F.flatten(F.collect_set("items")).alias("items"))
+        F.collect_set("name").alias("names")), "window-matches")
+    holders = matched.select("doc", F.explode("names").alias("name")).join(
+        broadcast_if_small(owners), "name").groupBy("doc").agg(F.collect_set("item").alias("items"))
+    per_doc = matched.join(holders, "doc", "left")
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
         lambda acc, s: F.struct(
@@ -100,8 +106,8 @@ def contained_windows(
         lambda acc: acc["total"])
     return per_doc.select(
         F.col("doc.id").alias(doc_id), "n_words", covered.cast("bigint").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.transform(
-            "items", lambda x: x.cast("string")))).alias("items"))
+        F.sort_array(F.transform(F.coalesce("items", F.array()), lambda x: x.cast("string")))
+        .alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **columns: str) -> DataFrame:

@@ -240,3 +240,15 @@ def test_pipeline_keeps_one_clean_copy(spark, corpus):
         kept = stage(spark, docs, corpus)
         assert kept.columns == docs.columns, name
     assert set(corpus_pipeline.run(spark, corpus).columns) == {"doc_id", "ids"}
+
+
+def test_a_passage_of_all_items_names_each_of_them(spark):
+    template = "answer the question below with one of the four letters given"
+    items = spark.createDataFrame(
+        [(i, f"{template} item{i}") for i in range(500)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, f"So {template}."), (2, "nothing of that"), (None, template)],
+                                 "doc_id int, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["items"])
+             for r in decontamination.contained_windows(docs, items).collect()}
+    everyone = sorted(str(i) for i in range(500))
+    assert found == {1: (11, everyone), 2: (0, []), None: (11, everyone)}
