@@ -1,9 +1,10 @@
 """License scan: ordered signature rules over a document's words.
 
-A document is first tested for a few keywords; only the rules behind keywords that occur are tried.
-Each detection is an interval of words with the priority of its rule. A detection that lies inside
-one of higher priority is suppressed, so "licensed under the gnu general public license v3" is one
-grant and not also a mention. Base phrases are always reported.
+A document is first tested for a few keywords. Where one occurs, a single pattern tells whether any rule
+behind it matches; only then are these rules tried one by one. Each detection is an interval of words
+with the priority of its rule. A detection that lies inside one of higher priority, or inside a longer
+one of its own, is suppressed, so "licensed under the gnu general public license v3" is one grant and
+not also a mention. Base phrases are always reported.
 
 Null text has no words. Rows of one (id, text) count as one document; ids may be null. Documents
 without any license text get no detections.
@@ -45,6 +46,9 @@ FAMILIES = {
     "gpl-2.0": r"(?:gnu )?(?:general public license|gpl)(?: version)? ?v?2(?: 0)?",
     "gpl-3.0": r"(?:gnu )?(?:general public license|gpl)(?: version)? ?v?3(?: 0)?",
     "gpl": r"(?:gnu )?(?:general public license|gpl)",
+    "cc-by-nc-sa": r"(?:creative commons attribution non ?commercial share ?alike|cc by nc sa)(?: [1-4] [05])?",
+    "cc-by-nc-nd": r"(?:creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd)"
+                   r"(?: [1-4] [05])?",
     "cc-by-sa": r"(?:creative commons attribution share ?alike|cc by sa)(?: [1-4] [05])?",
     "cc-by-nc": r"(?:creative commons attribution non ?commercial|cc by nc)(?: [1-4] [05])?",
     "cc-by-nd": r"(?:creative commons attribution no ?deriv(?:ative)?s|cc by nd)(?: [1-4] [05])?",
@@ -85,18 +89,29 @@ PHRASES = (
     (r"subject to (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}", "subject to", 2, 0.7),
     (r"see (?:the )?{} (?:for|file|text)", "see", 2, 0.6),
 )
+# Words that end and begin license names; a family joined to one is part of a choice of licenses.
+LAST_WORDS = ("0", "1", "apache", "mit", "bsd", "isc", "zlib", "cc0", "unlicense", "gplv2", "gplv3", "lgplv3",
+              "later", "only", "clause", "license", "licence")
+FIRST_WORDS = r"(?:apache|mit|bsd|isc|zlib|cc0|unlicense|gnu|[al]?gpl(?:v[23])?|mpl|epl|mozilla|eclipse|boost)"
+CHOICES = tuple(choice for word in ("or", "and") for choice in (
+    ("(?:" + "|".join(f"(?<= {last} {word} )" for last in LAST_WORDS) + "){}", f" {word} ", 2, 0.7),
+    (rf"{{}}(?: or later| only)?(?= {word} {FIRST_WORDS} )", f" {word} ", 2, 0.7)))
 # Families whose name alone is a title, and the words that spell it out.
-TITLES = {
-    "apache-2.0": "apache", "mpl-1.1": "mozilla public", "mpl-2.0": "mozilla public",
-    "epl-1.0": "eclipse public", "epl-2.0": "eclipse public", "agpl-3.0": "affero general public",
-    "lgpl-2.1": "lesser general public", "lgpl-3.0": "lesser general public",
-    "gpl-2.0": "general public", "gpl-3.0": "general public", "cc-by-sa": "creative commons",
-    "cc-by-nc": "creative commons", "cc-by-nd": "creative commons", "cc-by": "creative commons",
-    "cc0": "cc0", "artistic-2.0": "artistic license", "boost-1.0": "boost software",
-    "wtfpl": "public license", "ofl-1.1": "open font license", "odbl": "open database license",
-    "eupl": "european union public", "postgresql": "postgresql licen",
-    "python-2.0": "python software foundation", "cddl": "common development",
-}
+TITLES = (
+    ("apache-2.0", "apache"), ("mpl-1.1", "mozilla public"), ("mpl-2.0", "mozilla public"),
+    ("mpl-1.1", "mpl"), ("mpl-2.0", "mpl"), ("epl-1.0", "eclipse public"), ("epl-2.0", "eclipse public"),
+    ("agpl-3.0", "affero general public"), ("agpl-3.0", "agpl"), ("lgpl-2.1", "lesser general public"),
+    ("lgpl-2.1", "lgpl"), ("lgpl-3.0", "lesser general public"), ("lgpl-3.0", "lgpl"),
+    ("gpl-2.0", "general public"), ("gpl-2.0", "gpl"), ("gpl-3.0", "general public"), ("gpl-3.0", "gpl"),
+    ("cc-by-nc-sa", "creative commons"), ("cc-by-nc-sa", "cc by nc"), ("cc-by-nc-nd", "creative commons"),
+    ("cc-by-nc-nd", "cc by nc"), ("cc-by-sa", "creative commons"), ("cc-by-sa", "cc by sa"),
+    ("cc-by-nc", "creative commons"), ("cc-by-nc", "cc by nc"), ("cc-by-nd", "creative commons"),
+    ("cc-by-nd", "cc by nd"), ("cc-by", "creative commons"), ("cc0", "cc0"),
+    ("artistic-2.0", "artistic license"), ("boost-1.0", "boost software"), ("wtfpl", "public license"),
+    ("ofl-1.1", "open font license"), ("odbl", "open database license"), ("eupl", "european union public"),
+    ("postgresql", "postgresql licen"), ("python-2.0", "python software foundation"),
+    ("cddl", "common development"),
+)
 # The general license's name also ends the names of its sisters.
 NOT_SISTER = r"(?<!lesser )(?<!library )(?<!affero )"
 PUBLISHED = r" general public license as published by the free software foundation(?: inc)? "
@@ -108,6 +123,7 @@ NOTICES = (
     (r"apache(?: software)? licen[cs]e", "apache", "apache", 1, 0.5),
     (r"mozilla public licen[cs]e", "mozilla public", "mpl", 1, 0.5),
     (r"eclipse public licen[cs]e", "eclipse public", "epl", 1, 0.5),
+    (r"(?:gnu )?(?:lesser|library) general public licen[cs]e", "general public", "lgpl", 1, 0.5),
     (r"permission to use copy modify and(?: or)? distribute this software for any purpose",
      "permission", "isc", 4, 0.9),
     (r"permission is hereby granted free of charge to any person or organization", "permission",
@@ -136,19 +152,34 @@ class Signature:
     base: bool = False
 
 
+def _own_rules() -> list[Signature]:
+    """Titles, notices and base phrases."""
+    rules = [Signature(word, (NOT_SISTER if label.startswith("gpl") else "") + FAMILIES[label],
+                       label, 2, 0.7) for label, word in TITLES]
+    rules += [Signature(word, pattern, label, rank, sure)
+              for pattern, word, label, rank, sure in NOTICES]
+    return rules + [Signature(phrase, phrase, label, 0, 0.5, True)
+                    for phrase, label in BASE_PHRASES.items()]
+
+
 def signatures() -> list[Signature]:
-    """Every rule in order of priority: each family in each phrase, titles, notices and base phrases."""
+    """Every rule in order of priority: each family in each phrase and choice, and the rules of their own."""
     rules = [Signature(word, phrase.format(family), label, rank, sure)
-             for label, family in FAMILIES.items() for phrase, word, rank, sure in PHRASES]
+             for label, family in FAMILIES.items() for phrase, word, rank, sure in PHRASES + CHOICES]
     rules += [Signature(word, phrase.format(family), label, 1, min(sure, 0.6))
-              for label, family in UNVERSIONED.items() for phrase, word, _, sure in PHRASES]
-    rules += [Signature(word, (NOT_SISTER if label.startswith("gpl") else "") + FAMILIES[label],
-                        label, 2, 0.7) for label, word in TITLES.items()]
-    rules += [Signature(word, pattern, label, rank, sure)
-              for pattern, word, label, rank, sure in NOTICES]
-    rules += [Signature(phrase, phrase, label, 0, 0.5, True)
-              for phrase, label in BASE_PHRASES.items()]
-    return sorted(rules, key=lambda r: -r.priority)
+              for label, family in UNVERSIONED.items() for phrase, word, _, sure in PHRASES + CHOICES]
+    return sorted(rules + _own_rules(), key=lambda r: -r.priority)
+
+
+def trials() -> dict[str, str]:
+    """For each keyword the pattern that matches wherever some rule behind it does."""
+    anyone = "(?:" + "|".join([*FAMILIES.values(), *UNVERSIONED.values()]) + ")"
+    found: dict[str, list[str]] = {}
+    for phrase, word, _, _ in PHRASES + CHOICES:
+        found.setdefault(word, []).append(phrase.format(anyone))
+    for rule in _own_rules():
+        found.setdefault(rule.keyword, []).append(rule.pattern)
+    return {word: rf"(?<= )(?:{'|'.join(patterns)})(?= )" for word, patterns in found.items()}
 
 
 RULE_SCHEMA = StructType([
@@ -175,7 +206,6 @@ def detect(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     table = spark.createDataFrame(
         [(r.keyword, rf"(?<= ){r.pattern}(?= )", r.label, r.priority, r.confidence,
           "base" if r.base else None) for r in rules], RULE_SCHEMA)
-    keywords = F.array(*[F.lit(k) for k in sorted({r.keyword for r in rules})])
     joined = docs.select(
         F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text")).alias("doc"),
         F.concat(F.lit(" "), F.trim(F.regexp_replace(
@@ -185,9 +215,13 @@ def detect(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
         "doc", "body",
         F.when(F.col("body") == "  ", 0).otherwise(_spaces(F.col("body")) - 1).alias("n_words"))
     # The empty keyword stands for the document itself, so that each one yields a row.
+    body = F.col("body")
+    keywords = F.array_compact(F.array(*[
+        F.when(body.contains(word) & body.rlike(pattern), F.lit(word))
+        for word, pattern in trials().items()]))
     hinted = counted.select("doc", "body", "n_words", F.explode(F.array_append(
-        F.when(F.col("body").rlike(GATE), F.filter(keywords, lambda k: F.col("body").contains(k)))
-        .otherwise(F.array().cast("array<string>")), F.lit(""))).alias("keyword"))
+        F.when(body.rlike(GATE), keywords).otherwise(F.array().cast("array<string>")),
+        F.lit(""))).alias("keyword"))
     own = spark.range(1).select(F.lit("").alias("keyword"), *[
         F.lit(None).cast(f.dataType).alias(f.name) for f in RULE_SCHEMA.fields[1:]])
     tried = hinted.join(F.broadcast(table.unionByName(own)), "keyword")
@@ -213,17 +247,20 @@ def detect(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
 
 def _suppress(spans: DataFrame) -> DataFrame:
-    """Drop detections that lie inside one of higher priority; base phrases stay.
+    """Drop detections that lie inside one of higher priority or a longer one of their own; base
+    phrases stay.
 
     In order of start, a detection lies inside an earlier one exactly if the furthest end so far
-    reaches its own end, so one running maximum for each priority suffices.
+    reaches its own end, so running maxima for each priority suffice.
     """
-    order = Window.partitionBy("doc").orderBy("start").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy("doc").orderBy("start")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rangeBetween(Window.unboundedPreceding, -1)
     inside = F.lit(False)
     for rank in range(1, 6):
-        furthest = F.max(F.when(F.col("priority") == rank, F.col("end"))).over(order)
-        inside = inside | ((F.col("priority") < rank) & (F.coalesce(furthest, F.lit(-1))
-                                                         >= F.col("end")))
+        end = F.when(F.col("priority") == rank, F.col("end"))
+        furthest, earlier = (F.coalesce(F.max(end).over(w), F.lit(-1)) for w in (upto, before))
+        inside = inside | ((F.col("priority") < rank) & (furthest >= F.col("end"))) | (
+            (F.col("priority") == rank) & ((furthest > F.col("end")) | (earlier >= F.col("end"))))
     return spans.withColumn("inside", inside).filter(
         F.col("start").isNull() | F.col("base") | ~F.col("inside")).drop("inside")

@@ -111,6 +111,7 @@ def test_html_keeps_every_part_of_the_text(page):
 def example(pattern, rng):
     """A text that ``pattern`` matches, with its options and alternatives drawn at random."""
     pattern = re.sub(r"\(\?<!.*?\)", "", pattern)
+    pattern = re.sub(r"\(\?<?=", "(?:", pattern)
     pattern = re.sub(r"\[0-9\]\{2\}", "11", pattern)
     pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern)
     while group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
@@ -122,15 +123,15 @@ def example(pattern, rng):
 
 
 def test_every_license_rule_is_tried_on_its_own_examples():
-    rng = random.Random(3)
+    rng, trials = random.Random(3), licenses.trials()
     for rule in licenses.signatures():
         for _ in range(20):
             text = f" {example(rule.pattern, rng)} "
             assert re.search(rf"(?<= ){rule.pattern}(?= )", text), (rule, text)
             assert re.search(licenses.GATE, text), (rule, text)
             # Titles are tried only where the name is spelled out.
-            title = rule.label in licenses.TITLES and rule.keyword == licenses.TITLES[rule.label]
-            assert title or rule.keyword in text, (rule, text)
+            assert (rule.label, rule.keyword) in licenses.TITLES or rule.keyword in text, (rule, text)
+            assert re.search(trials[rule.keyword], text), (rule, text)
 
 
 def test_license_headers_and_titles(spark):
@@ -145,11 +146,16 @@ def test_license_headers_and_titles(spark):
         "GNU General Public License as published by the Free Software Foundation; either version 2":
             "gpl-2.0",
         "Apache helicopters fly; see the map for more.": None,
+        "Apache-2.0 OR MIT": "apache-2.0 mit", "MIT OR Apache-2.0": "apache-2.0 mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause": "bsd-3-clause gpl-2.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "This text: CC BY-NC-SA": "cc-by-nc-sa",
+        "GPLv2+": "gpl-2.0", "You should have a copy of the GNU Lesser General Public License": "lgpl",
+        "Er kam mit dem Rad or with a bus and mit einem Freund.": None,
     }
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")
     found = {r["doc_id"]: {d["label"] for d in r["detections"] if not d["base"]}
              for r in licenses.detect(docs).collect()}
-    assert found == {i: {label} - {None} for i, label in enumerate(notices.values())}
+    assert found == {i: set((labels or "").split()) for i, labels in enumerate(notices.values())}
 
 
 def test_secrets_tell_how_many_repositories_and_owners_hold_them(spark):
