@@ -67,12 +67,12 @@ def contained_windows(
         "name", "window", F.posexplode("window").alias("offset", "word"))
     vocabulary = materialize(placed.select("word").distinct(), "window-words")
     n_words = vocabulary.count()
-    seen = reduce(DataFrame.unionByName, [
+    seen = materialize(reduce(DataFrame.unionByName, [
         _exploded(corpus, F.col("words")).join(F.broadcast(part), "word").groupBy("word")
-        .agg(F.count(F.lit(1)).alias("seen")) for part in _blocks(vocabulary, n_words, "word")])
+        .agg(F.count(F.lit(1)).alias("seen")) for part in _blocks(vocabulary, n_words, "word")]), "seen-words")
     rarest = F.min_by(F.struct("word", "offset"), F.struct(F.coalesce("seen", F.lit(0)), "offset"))
     prefixes = materialize(
-        placed.join(seen, "word", "left").groupBy("name", "window").agg(rarest.alias("first"))
+        placed.join(broadcast_if_small(seen), "word", "left").groupBy("name", "window").agg(rarest.alias("first"))
         .select("first.*", "window", "name"), "window-prefixes")
     start = F.col("at") - F.col("offset")
     contained = F.when(start >= 0, F.slice("words", start + 1, F.size("window"))
