@@ -7,7 +7,7 @@ requests is spread over the tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.measures import ratio
@@ -21,10 +21,17 @@ def _route() -> Column:
     return F.substring_index("path", "?", 1)
 
 
+def _is_view() -> Column:
+    return (F.col("method") == "GET") & F.startswith(_route(), F.lit("/api/stores/"))
+
+
+def _is_rating() -> Column:
+    return (F.col("method") == "POST") & F.startswith(_route(), F.lit("/api/ratings/"))
+
+
 def store_conversion(stores: DataFrame, request_log: DataFrame) -> DataFrame:
     """Each store's page views and visitors, and the visitors who rated it after their first view."""
-    view = (F.col("method") == "GET") & F.startswith(_route(), F.lit("/api/stores/"))
-    rate = (F.col("method") == "POST") & F.startswith(_route(), F.lit("/api/ratings/"))
+    view, rate = _is_view(), _is_rating()
     requests = request_log.filter(view | rate).dropDuplicates(["request_id"]).select(
         "client", "ts", view.alias("view"), F.substring_index(_route(), "/", -1).alias("store"),
         F.size(F.split(_route(), "/")).alias("depth")).filter("depth = 4")
@@ -59,6 +66,15 @@ FROM stores s LEFT JOIN f ON f.id = s.id
 """
 
 
+def _search_value() -> Column:
+    query = F.when(F.instr("path", "?") > 0, F.expr("substr(path, instr(path, '?') + 1)"))
+    return F.regexp_extract(query, r"(?s)(?:^|&)search=([^&]*)", 1)
+
+
+def _is_search() -> Column:
+    return (F.col("method") == "GET") & (_route() == "/api/stores") & (_search_value() != "")
+
+
 def decode_parameter(value: Column) -> Column:
     """A query parameter's text: ``+`` is a space and escapes are UTF-8 bytes. If one of the
     escapes cannot be decoded, all of them stay as written."""
@@ -111,14 +127,66 @@ def matching_stores(stores: DataFrame, terms: DataFrame) -> DataFrame:
 
 def search_demand(stores: DataFrame, request_log: DataFrame) -> DataFrame:
     """Every search term with its searches, its clients and the number of stores it finds."""
-    query = F.when(F.instr("path", "?") > 0, F.expr("substr(path, instr(path, '?') + 1)"))
-    value = F.regexp_extract(query, r"(?s)(?:^|&)search=([^&]*)", 1)
-    searches = request_log.filter((F.col("method") == "GET") & (_route() == "/api/stores")
-                                  & (value != "")).dropDuplicates(["request_id"])
-    by_client = searches.groupBy(decode_parameter(value).alias("term"), "client").agg(
+    searches = request_log.filter(_is_search()).dropDuplicates(["request_id"])
+    by_client = searches.groupBy(decode_parameter(_search_value()).alias("term"), "client").agg(
         F.count(F.lit(1)).alias("n"))
     demand = by_client.groupBy("term").agg(F.sum("n").alias("searches"),
                                            F.count(F.lit(1)).alias("clients"))
     return demand.join(matching_stores(stores, demand.select("term")), "term", "left").select(
         "term", "searches", "clients",
         F.coalesce("matching_stores", F.lit(0)).alias("matching_stores"))
+
+
+def visitor_sessions(stores: DataFrame, request_log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each client's visits: runs of requests that follow one another within ``gap``, with the number
+    of requests and searches and of the different stores viewed and rated.
+
+    Requests in one period as long as the gap always belong together, so they are summed by client
+    and period first. Visits are runs of periods; a client behind a large share of all requests has
+    no more rows there than there are periods. Requests without a time belong to no visit.
+    """
+    requests = request_log.dropDuplicates(["request_id"]).withColumn(
+        "period", F.window("ts", gap)["start"])
+    periods = requests.groupBy("client", "period").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(_is_search()).alias("searches"))
+    order = Window.partitionBy("client").orderBy("period")
+    before = F.lag("last").over(order)
+    begins = before.isNull() | (F.col("first") > before + F.expr(f"interval {gap}"))
+    placed = periods.withColumn("begins", F.when(begins, F.col("first"))).withColumn(
+        "started_at", F.last("begins", ignorenulls=True).over(order))
+    visits = placed.groupBy("client", "started_at").agg(
+        F.max("last").alias("ended_at"), F.sum("requests").alias("requests"),
+        F.sum("searches").alias("searches"))
+    # The same store in one period counts once before periods are put together.
+    touched = requests.filter((_is_view() | _is_rating()) & (F.size(F.split(_route(), "/")) == 4)).groupBy(
+        "client", "period", F.substring_index(_route(), "/", -1).alias("store")).agg(
+            F.max(_is_view()).alias("viewed"), F.max(_is_rating()).alias("rated")).join(
+                stores.select(F.col("id").cast("string").alias("store")).distinct(), "store").alias("t")
+    seen = touched.join(placed.select("client", "period", "started_at").alias("p"), F.expr(
+        "t.client <=> p.client and t.period = p.period")).groupBy(
+            F.col("t.client").alias("client"), "started_at", "store").agg(
+                F.max("viewed").alias("viewed"), F.max("rated").alias("rated")).groupBy(
+                    "client", "started_at").agg(F.count_if("viewed").alias("viewed"),
+                                                F.count_if("rated").alias("rated")).alias("s")
+    return visits.alias("v").join(
+        seen, F.expr("v.client <=> s.client and v.started_at = s.started_at"), "left").select(
+            "v.client", "v.started_at", "ended_at", "requests", "searches",
+            F.coalesce("viewed", F.lit(0)).alias("stores_viewed"),
+            F.coalesce("rated", F.lit(0)).alias("stores_rated"))
+
+
+VISITOR_SESSIONS_SQL = """
+WITH q AS (SELECT DISTINCT ON (request_id) *, split_part(path, '?', 1) AS route FROM request_log),
+b AS (SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true) AS begins FROM q
+      WINDOW w AS (PARTITION BY client ORDER BY ts, request_id)),
+n AS (SELECT *, sum(begins::INT) OVER (PARTITION BY client ORDER BY ts, request_id) AS visit FROM b)
+SELECT n.client, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS requests,
+       count(*) FILTER (WHERE method = 'GET' AND route = '/api/stores' AND
+         regexp_extract(substr(path, length(route) + 2), '(?:^|&)search=([^&]*)', 1) <> '') AS searches,
+       count(DISTINCT s.id) FILTER (WHERE method = 'GET' AND route LIKE '/api/stores/%') AS stores_viewed,
+       count(DISTINCT s.id) FILTER (WHERE method = 'POST' AND route LIKE '/api/ratings/%') AS stores_rated
+FROM n LEFT JOIN (SELECT DISTINCT id FROM stores) s
+  ON n.route IN ('/api/stores/' || s.id, '/api/ratings/' || s.id)
+GROUP BY n.client, visit
+"""

@@ -22,6 +22,7 @@ from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import prediction as pr
 from starfold.operators import recommend as rc
+from starfold.operators import reviews as rv
 from starfold.operators import snapshot as sn
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
@@ -515,6 +516,18 @@ def search_demand(spark: SparkSession, root: str) -> DataFrame:
     return vs.search_demand(load_tables(spark, root).stores, read_feed(spark, root, "request_log"))
 
 
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return vs.visitor_sessions(load_tables(spark, root).stores, read_feed(spark, root, "request_log"))
+
+
+def store_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    return rv.store_turning_points(load_tables(spark, root))
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return rv.complaint_words(load_tables(spark, root), k=10)
+
+
 def user_ratings_page(spark: SparkSession, root: str) -> DataFrame:
     """Second page of every user's history by store name."""
     return ls.user_ratings_page(load_tables(spark, root), "store_name", "asc", page=2, limit=20)
