@@ -35,6 +35,17 @@ def _length_over(col: str, hi: int, lo: int | None = None) -> Column:
     return F.col(col).isNull() | (n > hi) | ((n < lo) if lo is not None else F.lit(False))
 
 
+def own_rules(table: str) -> dict[str, Column]:
+    """The rules about a row's own values: where each is broken. Null breaks a rule too."""
+    if table == "users":
+        return {"name_length": _length_over("name", 60, 20), "email_length": _length_over("email", 255),
+                "address_length": _length_over("address", 400), "role_invalid": ~F.col("role").isin(*ROLES)}
+    if table == "stores":
+        return {"name_length": _length_over("name", 255), "email_length": _length_over("email", 255),
+                "address_length": _length_over("address", 400)}
+    return {"rating_range": ~F.col("rating").between(1, 5)}
+
+
 def audit_constraints(t: Tables) -> DataFrame:
     """(table_name, rule, id) for every breach of the declared keys, uniqueness, lengths,
     allowed values and references; identical triples appear once."""
@@ -42,18 +53,16 @@ def audit_constraints(t: Tables) -> DataFrame:
     user_ids = u.select(F.col("id").alias("_uid")).distinct()
     store_ids = s.select(F.col("id").alias("_sid")).distinct()
     parts = [
-        _broken(u, "users", name_length=_length_over("name", 60, 20), email_length=_length_over("email", 255),
-                address_length=_length_over("address", 400), role_invalid=~F.col("role").isin(*ROLES)),
+        _broken(u, "users", **own_rules("users")),
         _repeated(u, "users", "id_repeated", ["id"]),
         _repeated(u, "users", "email_repeated", ["email"]),
-        _broken(s, "stores", name_length=_length_over("name", 255), email_length=_length_over("email", 255),
-                address_length=_length_over("address", 400)),
+        _broken(s, "stores", **own_rules("stores")),
         _repeated(s, "stores", "id_repeated", ["id"]),
         _repeated(s, "stores", "email_repeated", ["email"]),
         s.filter(F.col("owner_id").isNotNull()).join(
             user_ids, F.col("owner_id") == F.col("_uid"), "left_anti").select(
             F.lit("stores").alias("table_name"), F.lit("owner_missing").alias("rule"), "id"),
-        _broken(r, "ratings", rating_range=~F.col("rating").between(1, 5)),
+        _broken(r, "ratings", **own_rules("ratings")),
         _repeated(r, "ratings", "id_repeated", ["id"]),
         _repeated(r, "ratings", "pair_repeated", ["user_id", "store_id"]),
         r.join(user_ids, F.col("user_id") == F.col("_uid"), "left_anti").select(

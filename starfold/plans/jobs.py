@@ -22,6 +22,7 @@ from starfold.operators import listings as ls
 from starfold.operators import platform as pf
 from starfold.operators import prediction as pr
 from starfold.operators import recommend as rc
+from starfold.operators import restore as rst
 from starfold.operators import reviews as rv
 from starfold.operators import snapshot as sn
 from starfold.operators import store_analytics as sa
@@ -448,6 +449,17 @@ def ingest_snapshot(spark: SparkSession, root: str, out_dir: str | None = None)
     return counts
 
 
+def restore_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the exports into empty tables under ``restored``, write what they refuse under
+    ``quarantine``, and list refused and added rows."""
+    out = _out(spark, out_dir, "restore_snapshot")
+    restored = rst.restore_snapshot(load_tables(spark, root))
+    for name in ("users", "stores", "ratings"):
+        write_table(getattr(restored.tables, name), out + "/restored", name)
+        write_table(restored.refused[name], out + "/quarantine", "refused_" + name)
+    return restored.report
+
+
 def export_store_summary_json(spark: SparkSession, root: str, out_dir: str | None = None
                               ) -> DataFrame:
     """Every store's summary written as JSON documents (nulls kept) and read back."""
