@@ -15,6 +15,7 @@ from starfold.functions.measures import AS_OF, ts_ntz
 from starfold.operators import affinity as af
 from starfold.operators import audit as au
 from starfold.operators import changes as ch
+from starfold.operators import fair_scores as fs
 from starfold.operators import feed_analytics as fa
 from starfold.operators import identity as idn
 from starfold.operators import imports as im
@@ -536,6 +537,10 @@ def store_turning_points(spark: SparkSession, root: str) -> DataFrame:
     return rv.store_turning_points(load_tables(spark, root))
 
 
+def fair_store_scores(spark: SparkSession, root: str) -> DataFrame:
+    return fs.fair_store_scores(load_tables(spark, root))
+
+
 def complaint_words(spark: SparkSession, root: str) -> DataFrame:
     return rv.complaint_words(load_tables(spark, root), k=10)
 
