@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.functions.measures import AS_OF, ts_ntz
+from starfold.operators import account_data as ad
 from starfold.operators import affinity as af
 from starfold.operators import audit as au
 from starfold.operators import changes as ch
@@ -34,7 +35,7 @@ from starfold.plans import reports as rp
 from starfold.schemas import SCHEMAS
 from starfold.session import materialize, scratch_path
 from starfold.sources import ingest as ig
-from starfold.sources.sinks import read_written, write_table
+from starfold.sources.sinks import export_json, read_json, read_written, write_table
 from starfold.sources.tables import load_tables, read_feed, read_table
 from starfold.streaming import quota as qt
 from starfold.streaming import rating_stream as rs
@@ -468,6 +469,16 @@ def export_store_summary_json(spark: SparkSession, root: str, out_dir: str | Non
     return ig.export_store_summary_json(sa.store_summary(load_tables(spark, root)), path)
 
 
+def user_data_export(spark: SparkSession, root: str, out_dir: str | None = None,
+                     user_id: int | None = None) -> DataFrame:
+    """Everything held under every user's account, or one user's, written as a JSON document each
+    (nulls kept) and read back."""
+    feeds = [read_feed(spark, root, name) for name in ("rating_changes", "profile_changes", "request_log")]
+    held = ad.user_data_export(load_tables(spark, root), *feeds, user_id=user_id)
+    path = export_json(held, _out(spark, out_dir, "user_data_export") + "/accounts.json")
+    return read_json(spark, path, held)
+
+
 def audit_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Constraint breaches of the snapshot, written as a table and read back."""
     out = _out(spark, out_dir, "audit_snapshot")

@@ -12,7 +12,8 @@ from tests.conftest import data_dir
 # jobs that write tables or run streams are exercised by their own tests
 SKIP_PREFIXES = ("apply_", "stream_", "ingest_", "export_", "audit_", "cascade_", "merge_",
                  "rating_change_rejects", "touched_store_stats", "assign_rating_ids",
-                 "refreshed_", "store_standing_by_day", "advance_", "predict_", "restore_", "_")
+                 "refreshed_", "store_standing_by_day", "advance_", "predict_", "restore_",
+                 "user_data_export", "_")
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith(SKIP_PREFIXES)
