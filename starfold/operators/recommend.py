@@ -9,7 +9,11 @@ most ``2 (k + d)`` candidates, equi-joined on position, so the work is ``O(k * u
 Positions are generated in bounded chunks that are shuffled before expansion, so a user who
 rated a large share of all stores is expanded by many tasks.
 
-``trending_stores`` has one order for all users; the first ``k + d`` positions suffice.
+Users without ratings all get the same stores, so they are answered once, together. Names and
+addresses are joined to the chosen stores only.
+
+``trending_stores`` has one order for all users; the first ``k + d`` positions suffice. Every user
+needs the first ones, so these are broadcast; only users with very many ratings need others.
 
 Means are compared as doubles of exact integer ratios, so equal fractions are equal keys.
 """
@@ -33,6 +37,9 @@ NEUTRAL_NUM, NEUTRAL_DEN = 7, 2
 # share of all stores never builds one huge array in one task.
 POSITION_CHUNK = 4096
 
+# Stores at the top of the common order that every executor holds.
+BROADCAST_POSITIONS = 1000
+
 
 def _positions(lo: Column, hi: Column) -> Column:
     """Positions lo..hi, empty when lo > hi."""
@@ -60,10 +67,8 @@ def _store_figures(t: Tables) -> DataFrame:
     agg = t.ratings.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
-    return t.stores.select(F.col("id").alias("store_id"), "name", "address").join(
-        agg, "store_id", "left"
-    ).select(
-        "store_id", "name", "address",
+    return t.stores.select(F.col("id").alias("store_id")).join(agg, "store_id", "left").select(
+        "store_id",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("total_ratings"),
         F.coalesce("s", F.lit(0)).cast("bigint").alias("s"),
     ).withColumn(
@@ -91,6 +96,25 @@ def _rated_pairs(t: Tables) -> DataFrame:
     return t.ratings.select("user_id", "store_id").distinct()
 
 
+def _asking(users: DataFrame) -> DataFrame:
+    """Users with ratings (``d`` > 0), and one without an id who stands for all others."""
+    newcomer = users.filter("d = 0").withColumn("user_id", F.lit(None).cast("bigint")).distinct()
+    return users.filter("d > 0").unionByName(newcomer)
+
+
+def _answer_everyone(top: DataFrame, users: DataFrame, t: Tables, figures: list[str]) -> DataFrame:
+    """``top`` with its rows without a user given to every user without ratings, and store names."""
+    fields = ["rank", "store_id", *figures]
+    # At most k rows, so their list is one short row.
+    shared = top.filter("user_id is null").agg(F.collect_list(F.struct(*fields)).alias("_shared"))
+    newcomers = with_one_row(users.filter("d = 0").select("user_id"), shared).select(
+        "user_id", F.inline("_shared"))
+    names = t.stores.select(F.col("id").alias("store_id"), "name", "address")
+    everyone = top.filter("user_id is not null").select("user_id", *fields).unionByName(newcomers)
+    return everyone.join(names, "store_id").select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "store_id", "name", "address", *figures)
+
+
 def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10,
                      chunk: int = POSITION_CHUNK) -> DataFrame:
     """Per user, the k unrated stores whose mean is closest to the user's mean (3.5 if none);
@@ -115,7 +139,8 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10,
     # e = number of stores whose mean is at or below each distinct user preference: number the
     # union of store means and preferences (stores first on equal values) and subtract the
     # preference's own rank among preferences.
-    prefs = users.select("preference").distinct()
+    asking = _asking(users)
+    prefs = asking.select("preference").distinct()
     union = stores.select(F.col("average_rating").alias("v"), F.lit(0).alias("kind")).unionByName(
         prefs.select(F.col("preference").alias("v"), F.lit(1).alias("kind"))
     )
@@ -128,7 +153,7 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10,
     )
 
     span = F.lit(k) + F.col("d")
-    windows = with_one_row(users.join(below, "preference"), total)
+    windows = with_one_row(asking.join(below, "preference"), total)
     keep = windows.select("user_id", "un_num", "un_den", "n_stores", "e", "d")
     down_cands = explode_positions(
         keep, F.col("n_stores") - F.col("e") + 1,
@@ -139,8 +164,7 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10,
         keep, F.col("e") + 1, F.least(F.col("n_stores"), F.col("e") + span), "up_pos",
         chunk=chunk,
     ).join(ranked_stores, "up_pos")
-    cols = ["user_id", "un_num", "un_den", "store_id", "name", "address", "average_rating",
-            "total_ratings", "s", "den"]
+    cols = ["user_id", "un_num", "un_den", "store_id", "average_rating", "total_ratings", "s", "den"]
     cands = down_cands.select(*cols).unionByName(up_cands.select(*cols)).join(
         _rated_pairs(t), ["user_id", "store_id"], "left_anti"
     )
@@ -152,8 +176,7 @@ def recommend_stores(t: Tables, user_id: int | None = None, k: int = 10,
     top = top_k_per_key(scored, ["user_id"], [F.col("rating_similarity").asc(),
                                               F.col("total_ratings").desc(),
                                               F.col("store_id").asc()], k)
-    out = top.select("user_id", F.col("rank").cast("int").alias("rank"), "store_id", "name",
-                     "address", "average_rating", "total_ratings", "rating_similarity")
+    out = _answer_everyone(top, users, t, ["average_rating", "total_ratings", "rating_similarity"])
     return out if user_id is None else out.filter(F.col("user_id") == F.lit(user_id))
 
 
@@ -182,7 +205,7 @@ FROM r WHERE rk <= 10
 
 def trending_stores(
     t: Tables, as_of: dt.datetime = AS_OF, user_id: int | None = None, days: int = 7, k: int = 5,
-    chunk: int = POSITION_CHUNK,
+    chunk: int = POSITION_CHUNK, broadcast: int = BROADCAST_POSITIONS,
 ) -> DataFrame:
     """Per user, the k stores with the most ratings in the last N days that the user has not
     rated; ties by all-time mean descending, then lower id."""
@@ -192,22 +215,24 @@ def trending_stores(
         F.count(F.lit(1)).alias("total_ratings"), F.sum("rating").alias("s"),
         count_if(in_last_days("created_at", as_of, days)).alias("recent_ratings"),
     ).filter(F.col("recent_ratings") > 0)
-    stores = t.stores.select(F.col("id").alias("store_id"), "name", "address").join(
-        agg, "store_id"
-    ).withColumn("average_rating", (F.col("s") / F.col("total_ratings")).cast("double"))
+    stores = t.stores.select(F.col("id").alias("store_id")).join(agg, "store_id").withColumn("average_rating", (F.col("s") / F.col("total_ratings")).cast("double"))
     order = [F.col("recent_ratings").desc(), F.col("average_rating").desc(),
              F.col("store_id").asc()]
     numbered = number_rows(stores, order, "tpos")
     total = stores.agg(F.count(F.lit(1)).alias("T"))
-    users = with_one_row(_user_figures(t).select("user_id", "d"), total)
-    cands = explode_positions(
-        users, F.lit(1).cast("bigint"), F.least(F.col("T"), F.lit(k) + F.col("d")), "tpos",
-        chunk=chunk,
-    ).select("user_id", "tpos").join(numbered, "tpos").join(
+    users = _user_figures(t).select("user_id", "d")
+    asking = with_one_row(_asking(users), total)
+    last = F.least(F.col("T"), F.lit(k) + F.col("d"))
+    first = asking.withColumn("tpos", F.explode(_positions(
+        F.lit(1).cast("bigint"), F.least(last, F.lit(broadcast))))).join(
+            F.broadcast(numbered.filter(F.col("tpos") <= broadcast)), "tpos")
+    later = explode_positions(asking, F.lit(broadcast + 1).cast("bigint"), last, "tpos", chunk=chunk).join(
+        numbered, "tpos")
+    cols = ["user_id", "tpos", "store_id", "average_rating", "total_ratings", "recent_ratings"]
+    cands = first.select(*cols).unionByName(later.select(*cols)).join(
         _rated_pairs(t), ["user_id", "store_id"], "left_anti")
     top = top_k_per_key(cands, ["user_id"], [F.col("tpos").asc()], k)
-    out = top.select("user_id", F.col("rank").cast("int").alias("rank"), "store_id", "name",
-                     "address", "average_rating", "total_ratings", "recent_ratings")
+    out = _answer_everyone(top, users, t, ["average_rating", "total_ratings", "recent_ratings"])
     return out if user_id is None else out.filter(F.col("user_id") == F.lit(user_id))
 
 

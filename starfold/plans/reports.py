@@ -129,25 +129,35 @@ def _histogram_map(t: Tables) -> DataFrame:
             "histogram"))
 
 
+def _owned_only(t: Tables, owner_id: int | None) -> Tables:
+    """The tables with only the stores of store owners (or of one), and only their ratings."""
+    owners = t.users.filter(F.col("role") == "store_owner").select(F.col("id").alias("owner_id"))
+    if owner_id is not None:
+        owners = owners.filter(F.col("owner_id") == F.lit(owner_id))
+    stores = t.stores.join(owners, "owner_id", "left_semi")
+    ratings = t.ratings.join(stores.select(F.col("id").alias("store_id")), "store_id", "left_semi")
+    return t.replace(stores=stores, ratings=ratings)
+
+
 def owner_dashboard(t: Tables, as_of: dt.datetime = AS_OF, owner_id: int | None = None
                     ) -> DataFrame:
     """Per store owned by a store owner: details, statistics, 30-day trend, 15 newest ratings
     (with rater email), histogram, top 10 customers and scorecard. All of an owner's stores
-    appear, not only the first."""
+    appear, not only the first. Other stores' ratings are left out before anything is summed."""
+    t = _owned_only(t, owner_id)
     stores = ls.owner_stores(t).withColumnRenamed("id", "store_id")
-    store_ids = stores.select("store_id")
-    stats = sa.store_statistics(t).join(store_ids, "store_id", "left_semi")
+    stats = sa.store_statistics(t)
     stats = _struct_of(stats, "store_id", [c for c in stats.columns if c != "store_id"], "statistics")
-    trend = ordered_list(sa.store_daily_trend(t, as_of, 30).join(store_ids, "store_id", "left_semi"),
-                         "store_id", ["date"], ["date", "avg_rating", "daily_ratings"], "trend")
+    trend = ordered_list(sa.store_daily_trend(t, as_of, 30), "store_id", ["date"],
+                         ["date", "avg_rating", "daily_ratings"], "trend")
     recent = ordered_list(
-        sa_recent(t, store_ids, 15), "store_id", ["rank"],
+        ls.recent_store_ratings(t, k=15, with_email=True), "store_id", ["rank"],
         ["rank", "id", "rating", "comment", "created_at", "user_name", "user_email"], "recent_ratings")
     customers = ordered_list(
-        sa.top_customers(t, k=10).join(store_ids, "store_id", "left_semi"), "store_id", ["rank"],
+        sa.top_customers(t, k=10), "store_id", ["rank"],
         ["rank", "user_id", "customer_name", "customer_email", "total_ratings", "avg_rating",
          "last_rating_date"], "top_customers")
-    card = sa.store_scorecard(t, as_of).join(store_ids, "store_id", "left_semi")
+    card = sa.store_scorecard(t, as_of)
     card = _struct_of(card, "store_id", [c for c in card.columns if c != "store_id"], "scorecard")
     details = stores.select(
         "owner_id", "store_id",
@@ -157,14 +167,8 @@ def owner_dashboard(t: Tables, as_of: dt.datetime = AS_OF, owner_id: int | None
         _histogram_map(t), "store_id", "left").join(card, "store_id", "left")
     for name, lst in (("trend", trend), ("recent_ratings", recent), ("top_customers", customers)):
         out = attach_list(out, "store_id", lst, name)
-    out = out.select("owner_id", "store_id", "store", "statistics", "trend", "recent_ratings",
-                     "histogram", "top_customers", "scorecard")
-    return out if owner_id is None else out.filter(F.col("owner_id") == F.lit(owner_id))
-
-
-def sa_recent(t: Tables, store_ids: DataFrame, k: int) -> DataFrame:
-    """The k newest ratings (with rater name and email) of the given stores."""
-    return ls.recent_store_ratings(t, k=k, with_email=True).join(store_ids, "store_id", "left_semi")
+    return out.select("owner_id", "store_id", "store", "statistics", "trend", "recent_ratings",
+                      "histogram", "top_customers", "scorecard")
 
 
 def owner_analytics(t: Tables, as_of: dt.datetime = AS_OF, days: int = 30,

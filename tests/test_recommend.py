@@ -4,7 +4,8 @@ import pytest
 
 from starfold.operators import recommend as rc
 from starfold.plans import jobs
-from tests.conftest import assert_same_rows, data_dir, duck
+from starfold.sources.tables import load_tables
+from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
@@ -20,8 +21,16 @@ def test_trending_equals_brute_force(spark, scale):
 
 
 def test_small_chunks_give_the_same_answer(spark):
-    from starfold.sources.tables import load_tables
-    from tests.conftest import rows_of_spark
     t = load_tables(spark, data_dir("sf0.001"))
     assert rows_of_spark(rc.recommend_stores(t, chunk=3)) == rows_of_spark(rc.recommend_stores(t))
-    assert rows_of_spark(rc.trending_stores(t, chunk=2)) == rows_of_spark(rc.trending_stores(t))
+    assert rows_of_spark(rc.trending_stores(t, chunk=2, broadcast=3)) == rows_of_spark(rc.trending_stores(t))
+
+
+@pytest.mark.parametrize("job,sql", [(rc.recommend_stores, rc.RECOMMEND_STORES_SQL),
+                                     (rc.trending_stores, rc.TRENDING_STORES_SQL)])
+def test_users_without_ratings_share_an_answer(spark, job, sql):
+    t = load_tables(spark, data_dir("sf0.001"))
+    con = duck(data_dir("sf0.001"))
+    con.execute("CREATE TABLE fewer AS SELECT * FROM ratings WHERE user_id % 3 = 0")
+    con.execute("CREATE OR REPLACE VIEW ratings AS SELECT * FROM fewer")
+    assert_same_rows(job(t.replace(ratings=t.ratings.filter("user_id % 3 = 0"))), con, sql)
