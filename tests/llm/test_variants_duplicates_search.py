@@ -148,3 +148,14 @@ def test_ranked_search_equals_brute_force(spark, docs, texts, monkeypatch, first
 @pytest.mark.parametrize("job", [jobs.minhash_duplicates, jobs.benchmark_search, jobs.spelling_variants])
 def test_empty_tables(spark, empty_corpus, job):
     assert job(spark, empty_corpus).count() == 0
+
+
+def test_a_quoted_passage_does_not_keep_sets_in_one_group(spark):
+    # Sets of 40 tokens: 12 of a passage that all of them quote, the others their own.
+    sets = {node: {*range(12), *range(1000 * node, 1000 * node + 28)} for node in range(1, 9)}
+    sets[20] = sets[3] - {5, 3001} | {7}
+    sets[21] = sets[3] - {3000, 3004, 3005} | {99_999}
+    tokens = spark.createDataFrame([(node, len(s), 1, token) for node, s in sets.items() for token in s],
+                                   "node long, n long, root long, token long")
+    links = {(r["a"], r["b"]) for r in set_links.rare_token_links(tokens, 80, 100).filter("a <> b").collect()}
+    assert links == {(20, 3), (21, 3)}
