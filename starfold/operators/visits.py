@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from starfold.functions.measures import ratio
 from starfold.functions.text import small_letters
+from starfold.session import materialize
 
 # Letters of a search term by which stores are looked up before the whole term is compared.
 GRAM = 3
+# Search terms up to this number are sent to the stores; beyond it, stores and terms are shuffled.
+BROADCAST_TERMS = 100_000
 
 
 def _route() -> Column:
@@ -108,7 +111,9 @@ def _patterns(terms: DataFrame) -> DataFrame:
 def matching_stores(stores: DataFrame, terms: DataFrame) -> DataFrame:
     """For each ``term``, how many stores a search for it finds; terms that find none are absent.
 
-    Stores are looked up by short runs of letters, so terms and stores are never all paired.
+    Stores are looked up by short runs of letters, so terms and stores are never all paired. The runs
+    of all stores are many times as large as the stores and are never held in one place. ``terms`` is
+    read several times and should be stored.
     """
     texts = stores.select("id", F.explode(F.array(
         small_letters("name"), small_letters("address"))).alias("body")).filter("body is not null")
@@ -119,8 +124,14 @@ def matching_stores(stores: DataFrame, terms: DataFrame) -> DataFrame:
         for size in range(1, GRAM + 1)]
     none = F.array().cast("array<string>")
     grams = F.array_distinct(F.concat(F.array(F.lit("")), *[F.coalesce(r, none) for r in runs]))
-    found = texts.withColumn("gram", F.explode(grams)).join(_patterns(terms), "gram").filter(
-        F.expr("body rlike regex"))
+    places, patterns = texts.withColumn("gram", F.explode(grams)), _patterns(terms)
+    if terms.count() <= BROADCAST_TERMS:
+        patterns = F.broadcast(patterns)
+    else:
+        # Runs that no term asks for stay out of the shuffle.
+        places = places.join(F.broadcast(patterns.select("gram").distinct()), "gram", "left_semi")
+        patterns = patterns.hint("merge")
+    found = places.join(patterns, "gram").filter(F.expr("body rlike regex"))
     return found.select("term", "id").distinct().groupBy("term").agg(
         F.count(F.lit(1)).alias("matching_stores"))
 
@@ -130,8 +141,8 @@ def search_demand(stores: DataFrame, request_log: DataFrame) -> DataFrame:
     searches = request_log.filter(_is_search()).dropDuplicates(["request_id"])
     by_client = searches.groupBy(decode_parameter(_search_value()).alias("term"), "client").agg(
         F.count(F.lit(1)).alias("n"))
-    demand = by_client.groupBy("term").agg(F.sum("n").alias("searches"),
-                                           F.count(F.lit(1)).alias("clients"))
+    demand = materialize(by_client.groupBy("term").agg(
+        F.sum("n").alias("searches"), F.count(F.lit(1)).alias("clients")), "search-terms")
     return demand.join(matching_stores(stores, demand.select("term")), "term", "left").select(
         "term", "searches", "clients",
         F.coalesce("matching_stores", F.lit(0)).alias("matching_stores"))

@@ -51,7 +51,9 @@ def test_search_demand_counts_every_term(spark, scale):
         assert row["matching_stores"] == sum(any(map(pattern.fullmatch, x)) for x in texts), term
 
 
-def test_search_demand_wildcards_and_escapes(spark):
+@pytest.mark.parametrize("most", [vs.BROADCAST_TERMS, 0])
+def test_search_demand_wildcards_and_escapes(spark, monkeypatch, most):
+    monkeypatch.setattr(vs, "BROADCAST_TERMS", most)
     stores = spark.createDataFrame([(1, "50% Off", "A"), (2, "Ab", None), (3, "x_y", "Straße 5")],
                                    "id long, name string, address string")
     values = ["%25", "a_", "50%5C%25", "x%5C_y", "stra%C3%9Fe+5", "%FF", "b%", "zz", "%EF%BF%BD", "_"]
@@ -63,6 +65,22 @@ def test_search_demand_wildcards_and_escapes(spark):
                    "�": 0, "_": 3}
 
 
+@pytest.mark.parametrize("most", [vs.BROADCAST_TERMS, 0])
+def test_search_terms_go_to_the_stores(spark, monkeypatch, scratch_dir, most):
+    """The letter runs of all stores are never broadcast, however small the stores' file is."""
+    monkeypatch.setattr(vs, "BROADCAST_TERMS", most)
+    spark.range(50).selectExpr("id", "'Corner Market' name", "'Main Street' address").write.parquet(
+        scratch_dir + "/stores")
+    spark.range(5000).selectExpr("'market ' || id || repeat('x', 5000) term").write.parquet(scratch_dir + "/terms")
+    plan = vs.matching_stores(spark.read.parquet(scratch_dir + "/stores"), spark.read.parquet(
+        scratch_dir + "/terms"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [re.search(r"[A-Za-z]", line).start() if line.strip() else 0 for line in plan]
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            assert not any("Generate explode" in x for x in plan[i:below])
+
+
 @pytest.mark.parametrize("sort", ls.USER_RATING_SORTS)
 @pytest.mark.parametrize("direction", ["asc", "desc"])
 def test_pages_of_one_user_hold_each_rating_once(spark, sort, direction):
