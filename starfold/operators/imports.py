@@ -6,7 +6,7 @@ or is sent again can simply be run again: the second run inserts nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.text import parse_star
@@ -20,20 +20,24 @@ PAIR = ["user_id", "store_id"]
 def judge_lines(t: Tables, lines: DataFrame) -> DataFrame:
     """The lines (``seq``, ``ts``, ``user_email``, ``store_email``, ``rating``, ``comment``) with the
     ids they stand for and an ``outcome``: unknown, invalid, exists or inserted."""
-    resolved = resolve_natural_keys(t, distinct_requests(lines), {
+    resolved = resolve_natural_keys(t, lines, {
         "user_email": ("users", "user_id"), "store_email": ("stores", "store_id")})
-    stars = resolved.withColumn("stars", parse_star("rating"))
     known = F.col("user_id").isNotNull() & F.col("store_id").isNotNull()
-    # Lines without a pair stay out of the joins by pair, where all of them would meet in one task.
-    unknown = stars.filter(~known).withColumn("outcome", F.lit("unknown"))
+    loadable = known & F.col("stars").isNotNull()
+    # Lines that cannot be loaded are spread; those without a pair would all meet in one task.
+    placed = resolved.withColumn("stars", parse_star("rating")).withColumn(
+        "apart", F.when(loadable, F.lit(0)).otherwise(F.col("seq")).cast("bigint"))
+    # Copies, rivals and the existing rating of a line all have its pair, so one shuffle serves them.
+    place = [*PAIR, "apart"]
+    once = distinct_requests(placed.repartition(*place), *place, "seq")
+    held = t.ratings.select(*PAIR).distinct().select(
+        *PAIR, F.lit(0).cast("bigint").alias("apart"), F.lit(True).alias("held"))
     order = F.struct("ts", "seq")
-    first = stars.filter(known & F.col("stars").isNotNull()).groupBy(*PAIR).agg(
-        F.min(order).alias("first"))
-    fresh = first.join(t.ratings.select(*PAIR), PAIR, "left_anti")
-    judged = stars.filter(known).join(fresh, PAIR, "left").withColumn(
-        "outcome", F.when(F.col("stars").isNull(), "invalid")
-        .when(F.col("first") == order, "inserted").otherwise("exists")).drop("first")
-    return judged.unionByName(unknown)
+    first = F.min(F.when(loadable, order)).over(Window.partitionBy(*place))
+    return once.join(held, place, "left").withColumn("first", first).withColumn(
+        "outcome", F.when(~known, "unknown").when(F.col("stars").isNull(), "invalid")
+        .when(F.col("held").isNull() & (F.col("first") == order), "inserted").otherwise("exists")).drop(
+            "first", "held", "apart")
 
 
 def with_imported(t: Tables, judged: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from starfold.schemas import ROLES
 PASSWORD_SPECIALS = "!@#$%^&*"
 
 
-def distinct_requests(requests: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per request: repeated deliveries share ``key`` and are identical copies."""
-    return requests.dropDuplicates([key])
+def distinct_requests(requests: DataFrame, *keys: str) -> DataFrame:
+    """One row per request: repeated deliveries share ``keys``, by default ``seq``, and are identical
+    copies."""
+    return requests.dropDuplicates(list(keys) or ["seq"])
 
 
 def _rules(*pairs: tuple[str, Column]) -> Column:

@@ -118,3 +118,13 @@ def test_a_repeated_import_inserts_nothing(spark):
         (5, 1, 3, None), (6, 2, 4, None)]
     again = im.judge_lines(Tables(users=people, stores=shops, ratings=after), lines)
     assert again.filter("outcome = 'inserted'").count() == 0
+
+
+def test_lines_of_an_import_are_shuffled_once_by_pair(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    t = load_tables(spark, root)
+    lines = spark.range(10).selectExpr("id seq", "timestamp_ntz'2024-04-01' ts", "'a' user_email", "'b' store_email",
+                                       "'5' rating", "'' comment")
+    lines.write.parquet(scratch_dir + "/lines")
+    plan = im.judge_lines(t, spark.read.parquet(scratch_dir + "/lines"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[seq", plan)) == 1
