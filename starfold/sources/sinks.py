@@ -30,11 +30,12 @@ def read_written(spark: SparkSession, path: str, like: DataFrame, fmt: str = "pa
     return spark.read.schema(like.schema).format(fmt).load(path)
 
 
-def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> str:
     """Write one JSON document per row; null fields are written as JSON null, not dropped.
-    Timestamps keep microseconds."""
+    Timestamps keep microseconds. ``compression`` may be ``gzip`` for large exports."""
     (df.write.mode(mode)
      .option("ignoreNullFields", "false")
+     .option("compression", compression)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .json(path))
     return path

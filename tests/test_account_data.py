@@ -1,5 +1,6 @@
 """The export of everything under a user's account."""
 
+import gzip
 import json
 import os
 
@@ -32,8 +33,8 @@ def test_one_json_document_per_user_keeps_nulls(spark, scratch_dir):
     root = data_dir("sf0.001")
     exported = jobs.user_data_export(spark, root, scratch_dir)
     folder = next(path for path, _, files in os.walk(scratch_dir) if "_SUCCESS" in files)
-    documents = [json.loads(line) for name in os.listdir(folder) if name.endswith(".json")
-                 for line in open(os.path.join(folder, name), encoding="utf-8")]
+    documents = [json.loads(line) for name in os.listdir(folder) if name.endswith(".json.gz")
+                 for line in gzip.open(os.path.join(folder, name), "rt", encoding="utf-8")]
     assert len(documents) == load_tables(spark, root).users.count()
     assert all(list(d) == exported.columns for d in documents)
     assert any(r["comment"] is None for d in documents for r in d["ratings"])
