@@ -238,7 +238,8 @@ def _classify(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, int,
     # Repeated deliveries are identical rows, so they classify alike and target the same pair;
     # they are dropped inside the pair window (adjacent in (ts, seq) order) rather than by a
     # separate shuffle of the whole feed on seq. Only the refused subset is deduplicated here.
-    reqs = changes.withColumn("value", parse_star(F.col("rating")))
+    reqs = changes.select("seq", "ts", "action", "rating_id", "user_id", "store_id", "comment",
+                          parse_star("rating").alias("value"))
     users = _known_since(t.users, "user_id", "user_since")
     stores = _known_since(t.stores, "store_id", "store_since")
     rows = t.ratings.select(F.col("id").alias("rating_id"), F.col("user_id").alias("row_user"),
@@ -344,16 +345,17 @@ def _fold(t: Tables, ev: DataFrame, inserts: DataFrame) -> DataFrame:
     last = ok.groupBy("user_id", "store_id").agg(
         F.max_by(F.col("setter"), F.when(F.col("setter").isNotNull(), order)).alias("last_setter"),
         F.max_by(F.struct("value", "comment", "ts"), F.when(valued, order)).alias("val"),
-        F.max_by(F.col("seq"), F.when(F.col("is_insert"), order)).alias("insert_seq"),
     )
-    new_ids = inserts.select(F.col("seq").alias("insert_seq"), F.col("id").alias("new_id"),
-                             F.col("ts").alias("inserted_at"))
+    # A pair's last insert made its row; looked up by pair, like the row before, it costs no shuffle.
+    new_ids = inserts.groupBy("user_id", "store_id").agg(
+        F.max(F.struct("ts", "seq", "id")).alias("new")).select(
+            "user_id", "store_id", F.col("new.id").alias("new_id"), F.col("new.ts").alias("inserted_at"))
     snap = t.ratings.select("user_id", "store_id", F.col("id").alias("orig_id"),
                             F.col("rating").alias("orig_rating"),
                             F.col("comment").alias("orig_comment"),
                             F.col("created_at").alias("orig_created"),
                             F.col("updated_at").alias("orig_updated"))
-    j = last.join(new_ids, "insert_seq", "left").join(snap, ["user_id", "store_id"], "left")
+    j = last.join(new_ids, ["user_id", "store_id"], "left").join(snap, ["user_id", "store_id"], "left")
     present = F.when(F.col("last_setter").isNull(), F.col("orig_id").isNotNull()).otherwise(
         F.col("last_setter") == "S")
     has_val = F.col("val").isNotNull()

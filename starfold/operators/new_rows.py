@@ -73,7 +73,8 @@ def find_targets(judged: DataFrame, refs: DataFrame, last_id: int, others: DataF
     # Every submission may become an insert; ids beyond their number are never given.
     most = last_id + judged.filter("kind = 'S'").count() + (others.count() if others is not None else 0)
     asked = refs.filter((F.col("rating_id") > last_id) & (F.col("rating_id") <= most))
-    people = asked.select("user_id").distinct()
+    # Stored, they are known to be few, and all other requests stay where they are.
+    people = materialize(asked.select("user_id").distinct(), "asking-people")
     linked = judged.join(people, "user_id", "left_semi").withColumn("inserts", F.col("is_insert")).unionByName(
         asked.withColumn("inserts", F.lit(False)), allowMissingColumns=True).select(
             "seq", "ts", "user_id", "store_id", "kind", "rating_id", "orig_id", "new_ref", "inserts")

@@ -150,10 +150,12 @@ class RatingFeedState:
         rows = snap.ratings.select(F.col("id").alias("rating_id"), F.col("user_id").alias("_ru"),
                                    F.col("store_id").alias("_rs"))
         by_id = F.col("action").isin("edit", "delete")
-        target = F.when(by_id, F.when(F.col("_ru") == F.col("user_id"), F.col("_rs"))).otherwise(F.col("store_id"))
-        new = self._write(
-            distinct_requests(batch).join(self._read("log", prev).select("seq"), "seq", "left_anti")
-            .join(rows, "rating_id", "left").withColumn("pair_store", target), "log", batch_id)
+        fresh = distinct_requests(batch).join(self._read("log", prev).select("seq"), "seq", "left_anti")
+        # Only requests that name a rating look for it.
+        named = fresh.filter(by_id).join(rows, "rating_id", "left").withColumn(
+            "pair_store", F.when(F.col("_ru") == F.col("user_id"), F.col("_rs"))).drop("_ru", "_rs")
+        others = fresh.filter(~F.coalesce(by_id, F.lit(False))).withColumn("pair_store", F.col("store_id"))
+        new = self._write(named.unionByName(others), "log", batch_id)
 
         log = self._read("log", prev).drop("batch").unionByName(new)
         naming = by_id & (F.col("rating_id") > last_id)
@@ -161,16 +163,19 @@ class RatingFeedState:
         targets = new.unionByName(log.join(people, "user_id", "left_semi")).filter("pair_store is not null")
         affected = materialize(targets.select("user_id", F.col("pair_store").alias("store_id")).distinct(),
                                "affected-pairs")
-        history = log.join(affected.withColumnRenamed("store_id", "pair_store"), ["user_id", "pair_store"], "left_semi")
+        # The pairs of new requests are affected; only earlier requests have to be looked up.
+        history = self._read("log", prev).drop("batch").join(
+            affected.withColumnRenamed("store_id", "pair_store"), ["user_id", "pair_store"], "left_semi").unionByName(
+                new.filter("user_id is not null and pair_store is not null"))
         unpaired = new.filter(F.col("pair_store").isNull() & ~F.coalesce(naming, F.lit(False)))
         requests = history.unionByName(unpaired).unionByName(log.filter(naming)).drop("pair_store")
 
         before = snap.ratings.join(affected, PAIR, "left_semi")
         latest = self._current("pairs", PAIR, prev)
-        others = self._read("inserts", prev).join(latest.select(*PAIR, "batch"), [*PAIR, "batch"], "left_semi").join(
+        elsewhere = self._read("inserts", prev).join(latest.select(*PAIR, "batch"), [*PAIR, "batch"], "left_semi").join(
             affected, PAIR, "left_anti").select("ts", "seq")
         merged = ch.merge_rating_changes(snap.replace(ratings=before), requests, id_base=issued,
-                                         last_id=last_id, others=others)
+                                         last_id=last_id, others=elsewhere)
         after = self._write(affected.join(merged.table, PAIR, "left"), "pairs", batch_id)
         inserts = self._write(merged.inserts.withColumnRenamed("created_at", "ts"), "inserts", batch_id)
         self._write(requests.select("seq").distinct().join(merged.rejected, "seq", "left"), "verdicts", batch_id)

@@ -6,8 +6,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starfold.operators import changes as ch
 from starfold.plans import jobs
+from starfold.sources.tables import load_tables, read_feed
 from tests import models
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2024, 4, 1, 0, 0, 0)
 
@@ -109,3 +112,17 @@ def test_long_chains_of_requests_on_new_rows(spark, scratch_dir):
     assert {r["id"]: r["rating"] for r in m.table.collect()} == {i: r["rating"] for i, r in table.items()}
     assert {r["seq"]: r["reason"] for r in m.rejected.collect()} == rejects
     assert sorted(tuple(r) for r in m.inserts.collect()) == sorted(inserts)
+
+
+def test_new_rows_are_looked_up_by_pair(spark):
+    """Requests are in place by pair; the ids of new rows come to them, not the other way round."""
+    root = data_dir("sf0.001")
+    former = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = ch.merge_rating_changes(load_tables(spark, root), read_feed(spark, root, "rating_changes"))
+        plan = merged.table._jdf.queryExecution().executedPlan().toString()
+        merged.release()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", former)
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(insert_seq" not in plan
