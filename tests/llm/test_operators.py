@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -189,6 +190,19 @@ def test_marks_after_any_letter_are_encoded_like_the_library():
     assert [words.encode(t) for t in texts] == [np.array(w.ids, "<u4").tobytes() for w in want]
 
 
+def test_marks_after_a_word_do_not_make_it_a_new_word():
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = words.tokenizer
+    words.tokenizer = mock.Mock(wraps=plain)
+    heads = ["made", "don't", "a1b", "caf\u00e9", "\u00c9t\u00e9", "x-ray", "'s"]
+    marks = ["", ".", "$$$", "'", ",\"", "...)", "&&&", "'_"]
+    for head in heads:
+        for mark in marks:
+            want = np.array(plain.encode(head + mark, add_special_tokens=False).ids, "<u4").tobytes()
+            assert words.encode(head + mark) == want
+    assert words.tokenizer.encode.call_count == len(heads) + len(marks) - 1
+
+
 def test_token_files_keep_the_type_of_ids_and_read_single_documents(spark):
     docs = spark.createDataFrame([("b", "two words"), ("a", "one"), ("c", None)],
                                  "doc_id string, text string")
