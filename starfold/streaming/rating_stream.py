@@ -22,6 +22,9 @@ the latest row of each key counts:
 
 New rows are stored with ids above every id ever issued, so ids are never reused. Requests name new rows
 by the ids that the batch job gives them.
+
+Comments decide nothing. A stream that is run for the stores' figures alone can leave their text out of its
+state (``comments=False``), which is then of no use for the ratings table.
 """
 
 from __future__ import annotations
@@ -88,14 +91,19 @@ _SNAPSHOT = -1
 class RatingFeedState:
     """Applies micro-batches of rating requests on top of a snapshot (see module docstring)."""
 
-    def __init__(self, spark: SparkSession, snapshot_root: str, state_root: str):
+    def __init__(self, spark: SparkSession, snapshot_root: str, state_root: str, comments: bool = True):
         self.spark = spark
+        self.comments = comments
         self.snapshot_root = snapshot_root
         self.state_root = state_root.rstrip("/")
         self.files = _Files(spark, self.state_root)
 
     def snapshot(self) -> Tables:
-        return load_tables(self.spark, self.snapshot_root)
+        t = load_tables(self.spark, self.snapshot_root)
+        return t.replace(ratings=self._kept(t.ratings))
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return rows if self.comments else rows.withColumn("comment", F.lit(None).cast("string"))
 
     def latest(self) -> int | None:
         committed = self.files.committed()
@@ -123,6 +131,8 @@ class RatingFeedState:
 
     def current_ratings(self, version: int | None = None) -> DataFrame:
         """The ratings table after a batch, by default the last one."""
+        if not self.comments:
+            raise ValueError("this stream keeps no comments, so it cannot give the ratings table")
         changed = self._current("pairs", PAIR, self.latest() if version is None else version)
         kept = self.snapshot().ratings.join(changed, PAIR, "left_anti")
         return kept.unionByName(changed.filter("id is not null").select(*kept.columns))
@@ -150,7 +160,7 @@ class RatingFeedState:
         rows = snap.ratings.select(F.col("id").alias("rating_id"), F.col("user_id").alias("_ru"),
                                    F.col("store_id").alias("_rs"))
         by_id = F.col("action").isin("edit", "delete")
-        fresh = distinct_requests(batch).join(self._read("log", prev).select("seq"), "seq", "left_anti")
+        fresh = distinct_requests(self._kept(batch)).join(self._read("log", prev).select("seq"), "seq", "left_anti")
         # Only requests that name a rating look for it.
         named = fresh.filter(by_id).join(rows, "rating_id", "left").withColumn(
             "pair_store", F.when(F.col("_ru") == F.col("user_id"), F.col("_rs"))).drop("_ru", "_rs")
@@ -200,10 +210,10 @@ class RatingFeedState:
 
 def start_rating_stream(spark: SparkSession, source_root: str, snapshot_root: str,
                         state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
+                        available_now: bool = True, comments: bool = True):
     """Start the stream over ``{source_root}/rating_changes.parquet`` (a folder of files that
     grows as requests are delivered). Returns ``(StreamingQuery, RatingFeedState)``."""
-    state = RatingFeedState(spark, snapshot_root, state_root)
+    state = RatingFeedState(spark, snapshot_root, state_root, comments)
     options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     stream = stream_table(spark, source_root, "rating_changes", **options)
     writer = (stream.writeStream.foreachBatch(state.process)

@@ -82,3 +82,15 @@ def test_stream_quota_equals_batch_with_late_files(spark, scratch_dir):
     streamed = jobs.stream_request_quota(spark, scratch_dir, scratch_dir + "/out")
     batch = qt.request_quota(spark.read.parquet(folder))
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_store_figures_are_kept_without_comments(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    got = jobs.stream_store_stats(spark, root, scratch_dir)
+    assert rows_of_spark(got) == rows_of_spark(jobs.touched_store_stats(spark, root))
+    state = scratch_dir + "/store-stats/state"
+    for name in ("log", "pairs"):
+        table = spark.read.parquet(f"{state}/{name}")
+        assert table.count() > 0 and table.filter("comment is not null").count() == 0
+    with pytest.raises(ValueError, match="keeps no comments"):
+        rs.RatingFeedState(spark, root, state, comments=False).current_ratings()
