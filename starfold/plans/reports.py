@@ -20,6 +20,7 @@ from starfold.operators import platform as pf
 from starfold.operators import recommend as rc
 from starfold.operators import store_analytics as sa
 from starfold.operators import user_analytics as ua
+from starfold.session import materialize
 from starfold.sources.tables import Tables
 
 
@@ -69,14 +70,9 @@ def recommendation_report(t: Tables, as_of: dt.datetime = AS_OF, user_id: int |
     """Per user: preference, the k closest unrated stores and the 5 trending unrated stores."""
     prefs = _struct_of(ua.user_preferences(t), "user_id", ["average_rating", "total_ratings"],
                        "preference")
-    recs = ordered_list(rc.recommend_stores(t, k=k), "user_id", ["rank"],
-                        ["rank", "store_id", "name", "address", "average_rating", "total_ratings",
-                         "rating_similarity"], "recommendations")
-    trending = ordered_list(rc.trending_stores(t, as_of, days=7, k=5), "user_id", ["rank"],
-                            ["rank", "store_id", "name", "address", "average_rating",
-                             "total_ratings", "recent_ratings"], "trending")
-    out = attach_list(attach_list(prefs, "user_id", recs, "recommendations"), "user_id",
-                      trending, "trending")
+    # The lists are added to each user's row last: they are never shuffled or sorted.
+    users = materialize(rc.raters(t).join(prefs, "user_id"), "raters")
+    out = rc.recommend_stores(t, k=k, users=rc.trending_stores(t, as_of, days=7, k=5, users=users))
     out = out.select("user_id", "preference", "recommendations", "trending")
     return out if user_id is None else out.filter(F.col("user_id") == F.lit(user_id))
 

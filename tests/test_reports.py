@@ -1,5 +1,7 @@
 """Each section of a nested report equals the flat operator it comes from."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,12 @@ def test_recommendation_report_sections(spark, scale):
     assert rows_of_spark(flat(rep, "user_id", "trending")) == rows_of_spark(rc.trending_stores(t, AS_OF))
 
 
+def test_recommendation_report_gathers_no_list_per_user(spark):
+    """Stores are added to a user's row as finished lists, not sorted row by row for every user."""
+    with mock.patch.object(rp, "ordered_list", side_effect=AssertionError):
+        assert rp.recommendation_report(load_tables(spark, data_dir("sf0.001")), AS_OF).count() > 0
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_user_and_rating_stats_reports(spark, scale):
     t = load_tables(spark, data_dir(scale))
